@@ -182,4 +182,6 @@ def resize_bilinear(img: np.ndarray, height: int, width: int) -> np.ndarray:
     """Bilinear resize of an (h, w, c) image to (height, width, c)."""
     my = _bilinear_matrix(img.shape[0], height)
     mx = _bilinear_matrix(img.shape[1], width)
-    return np.einsum("ij,jkc,lk->ilc", my, img.astype(np.float64), mx).astype(np.float32)
+    src = img.astype(np.float64)
+    out = np.stack([my @ src[:, :, c] @ mx.T for c in range(src.shape[2])], axis=2)
+    return out.astype(np.float32)
