@@ -83,7 +83,7 @@ def _preprocess_batches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterato
                 if flip:
                     img = img[:, ::-1, :]
                 img = (np.clip(img, 0.0, 1.0) - mean) / std
-                pixels.append(np.ascontiguousarray(img.transpose(2, 0, 1)).ravel().astype(np.float32))
+                pixels.append(np.ascontiguousarray(img.transpose(2, 0, 1), dtype="<f4").tobytes())
             out = pdf.drop(columns=["content"]).copy()
             out["pixels"] = pixels
             yield out
@@ -92,11 +92,12 @@ def _preprocess_batches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterato
 
 def preprocess_images(files_with_index: DataFrame, size: int = SIZE, flip_seed: int = 42) -> DataFrame:
     """Decode, resize to size x size (bilinear), flip about half of the training images,
-    scale to [0, 1] and normalise per channel. pixels is channel-first, flattened;
-    files that do not decode are left out."""
+    scale to [0, 1] and normalise per channel. pixels holds the channel-first image as
+    little-endian float32 bytes (3 * size * size values), which moves through Arrow as
+    one buffer per image; files that do not decode are left out."""
     rows = (files_with_index.where(F.col("decodable"))
             .select("image_id", "split", "label", "content", flip_flag("path", "split", flip_seed).alias("flipped")))
-    schema = "image_id bigint, split string, label int, flipped boolean, pixels array<float>"
+    schema = "image_id bigint, split string, label int, flipped boolean, pixels binary"
     return rows.mapInPandas(_preprocess_batches(size), schema).where(F.col("pixels").isNotNull())
 
 
@@ -114,14 +115,28 @@ def frozen_feature_network(size: int = SIZE, grid: int = 8, dims: int = 128, see
     return forward
 
 
+def pixel_array(pixels: bytes, size: int = SIZE) -> np.ndarray:
+    """The (3, size, size) float32 image held in a ``pixels`` value."""
+    return np.frombuffer(pixels, dtype="<f4").reshape(3, size, size)
+
+
 def embed_images(pre: DataFrame, make_model: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
                  batch_size: int = 32, size: int = SIZE) -> DataFrame:
     """Run a frozen network over every preprocessed image: one feature vector per image.
-    ``make_model`` is called once per Python worker and returns the batch function."""
-    from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql.types import ArrayType, FloatType
-
+    ``make_model`` is called once per task and returns a function from an
+    (n, 3 * size * size) float32 batch to (n, dims) features; images go through it in
+    batches of ``batch_size``."""
     make = make_model or (lambda: frozen_feature_network(size))
-    embed = predict_batch_udf(make, return_type=ArrayType(FloatType()), batch_size=batch_size,
-                              input_tensor_shapes=[[3 * size * size]])
-    return pre.select("image_id", "split", "label", embed(F.col("pixels")).alias("features"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = make()
+        for pdf in batches:
+            feats = []
+            for start in range(0, len(pdf), batch_size):
+                chunk = pdf["pixels"].iloc[start:start + batch_size]
+                x = np.stack([np.frombuffer(bytes(v), dtype="<f4") for v in chunk])
+                feats.extend(list(np.asarray(model(x), dtype=np.float32)))
+            yield pd.DataFrame({"image_id": pdf["image_id"], "split": pdf["split"], "label": pdf["label"],
+                                "features": feats})
+    return pre.select("image_id", "split", "label", "pixels").mapInPandas(
+        run, "image_id bigint, split string, label int, features array<float>")

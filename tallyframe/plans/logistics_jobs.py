@@ -4,6 +4,7 @@ checking their constraints, and running the twenty reports into CSV folders."""
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,23 +66,28 @@ def load_logistics_tables(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/constraint_report")
 
 
+def _run_one(name: str, build: Callable[[], DataFrame], out_dir: str) -> tuple:
+    df = None
+    try:
+        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        write_csv(df, f"{out_dir}/{name}")
+        return (name, "ok", int(df.count()), None)
+    except Exception as exc:  # a report's failure is data for the status table
+        return (name, "error", None, f"{type(exc).__name__}: {exc}"[:2000])
+    finally:
+        if df is not None:
+            df.unpersist()
+
+
 def run_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]],
-                out_dir: str) -> DataFrame:
+                out_dir: str, parallel: int = 4) -> DataFrame:
     """Run each named report, save it as ``out_dir/<name>`` CSV, and return one status
-    row per report. A failing report is recorded with its error and the rest still run.
-    """
-    status = []
-    for name, build in reports.items():
-        df = None
-        try:
-            df = build().persist(StorageLevel.MEMORY_AND_DISK)
-            write_csv(df, f"{out_dir}/{name}")
-            status.append((name, "ok", int(df.count()), None))
-        except Exception as exc:  # a report's failure is data for the status table
-            status.append((name, "error", None, f"{type(exc).__name__}: {exc}"[:2000]))
-        finally:
-            if df is not None:
-                df.unpersist()
+    row per report. Reports are submitted as concurrent Spark jobs (``parallel`` at a
+    time) so small reports overlap; a failing report is recorded with its error and the
+    rest still run."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_run_one, name, build, out_dir) for name, build in reports.items()]
+        status = [f.result() for f in futures]
     return spark.createDataFrame(status, REPORT_STATUS_SCHEMA)
 
 

@@ -82,3 +82,22 @@ def test_training_history_and_best_epoch(spark, tmp_path):
     top = max(r.accuracy for r in val)
     assert best == min(r.epoch for r in val if r.accuracy == top)
     assert CL.best_epoch([(1, "val", 1.0, 0.0), (2, "val", 1.0, 0.0)]) == 0
+
+
+def test_preprocess_and_embed(spark):
+    px = np.zeros((2, 2, 3), dtype=np.uint8)
+    px[:, 0] = (255, 255, 255)
+    data = _png(2, 2, px)
+    rows = [(i, f"{'train' if i % 2 else 'val'}/a/img_{i}.png", data) for i in range(1, 9)]
+    files = spark.createDataFrame(rows, "image_id bigint, path string, content binary")
+    indexed = IM.index_images(files).join(files.select("image_id", "content"), "image_id")
+    pre = IM.preprocess_images(indexed, size=8).collect()
+    assert len(pre) == 8
+    for r in pre:
+        img = IM.pixel_array(r.pixels, 8)
+        white_left = img[0, 0, 0] > img[0, 0, 7]
+        assert white_left != r.flipped
+        assert np.isclose(img[0, 0, 0 if not r.flipped else 7], (1.0 - 0.485) / 0.229)
+        assert not (r.flipped and r.split == "val")
+    feats = IM.embed_images(IM.preprocess_images(indexed, size=8), lambda: (lambda x: x[:, :4] * 2), size=8).collect()
+    assert len(feats) == 8 and all(len(r.features) == 4 for r in feats)
