@@ -21,8 +21,10 @@ DRONE_COLS = ["report_id", "series", "observed_on", "reported_at", "sector", "va
 
 
 def dedupe_reports(reports: DataFrame) -> DataFrame:
-    """One row per report_id (copies are exact, so any copy will do)."""
-    return reports.dropDuplicates(["report_id"])
+    """One row per report_id. Re-sent copies are exact, so de-duplicating whole rows
+    is the same thing; grouping on the row itself runs as a hash aggregation with
+    map-side combining (a copy sent many times collapses before the shuffle)."""
+    return reports.distinct()
 
 
 def drone_reports_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +33,7 @@ def drone_reports_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter totals per series; the year rows are rolled up from this small table."""
     rows = read_table(spark, folder, "drone_reports").select("report_id", "series", "observed_on", "value")
     return quarter_totals(dedupe_reports(rows), "observed_on", "series", "value")
 
