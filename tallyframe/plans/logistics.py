@@ -203,3 +203,21 @@ REPORTS = {
     "employees_in_low_supply_units": employees_in_low_supply_units,
     "units_without_employees": units_without_employees,
 }
+
+
+def assignment_date_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit id of the personnel table (null and unknown ids included, with a flag
+    for whether the unit exists): personnel rows, rows with a valid assignment date,
+    rows whose date text is present but invalid, and rows with no date. A data-quality
+    view of the text dates the date reports silently skip."""
+    people = _personnel(spark, folder)
+    day = _assigned_day()
+    per_unit = people.groupBy(UNIT_KEY).agg(
+        F.count(F.lit(1)).alias("personnel"),
+        F.count_if(day.isNotNull()).cast("bigint").alias("valid_dates"),
+        F.count_if(F.col("Date_Assigned").isNotNull() & day.isNull()).cast("bigint").alias("invalid_dates"),
+        F.count_if(F.col("Date_Assigned").isNull()).cast("bigint").alias("missing_dates"))
+    known = _units(spark, folder).select(UNIT_KEY, F.lit(True).alias("unit_exists"))
+    return (per_unit.join(known, UNIT_KEY, "left")
+            .select(UNIT_KEY, F.coalesce(F.col("unit_exists"), F.lit(False)).alias("unit_exists"),
+                    "personnel", "valid_dates", "invalid_dates", "missing_dates"))

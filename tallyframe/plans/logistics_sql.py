@@ -139,3 +139,13 @@ LOGISTICS_REPORT_RUN_SQL = " UNION ALL ".join(
         ("employees_in_low_supply_units", EMPLOYEES_IN_LOW_SUPPLY_UNITS_SQL),
         ("units_without_employees", UNITS_WITHOUT_EMPLOYEES_SQL),
     ])
+
+ASSIGNMENT_DATE_QUALITY_SQL = f"""
+SELECT p.Logistics_Unit_ID,
+       EXISTS (SELECT 1 FROM logistics_units u WHERE u.Logistics_Unit_ID = p.Logistics_Unit_ID) AS unit_exists,
+       count(*) AS personnel,
+       count(*) FILTER (WHERE {_VALID_DAY} IS NOT NULL) AS valid_dates,
+       count(*) FILTER (WHERE Date_Assigned IS NOT NULL AND {_VALID_DAY} IS NULL) AS invalid_dates,
+       count(*) FILTER (WHERE Date_Assigned IS NULL) AS missing_dates
+FROM logistics_personnel p GROUP BY p.Logistics_Unit_ID
+"""

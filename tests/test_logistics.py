@@ -7,7 +7,8 @@ from tallyframe.operators import relational as rel
 from tallyframe.plans import logistics, logistics_jobs, logistics_sql
 
 CASES = [(name, getattr(logistics_sql, f"{name.upper()}_SQL")) for name in logistics.REPORTS] + [
-    ("location_staffing_summary", logistics_sql.LOCATION_STAFFING_SUMMARY_SQL)]
+    ("location_staffing_summary", logistics_sql.LOCATION_STAFFING_SUMMARY_SQL),
+    ("assignment_date_quality", logistics_sql.ASSIGNMENT_DATE_QUALITY_SQL)]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
