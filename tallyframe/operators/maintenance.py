@@ -40,7 +40,7 @@ def sequential_ids(df: DataFrame, order_cols: Sequence[Column | str], start: int
     from tallyframe.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    n_parts = partitions or spark.sparkContext.defaultParallelism
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     placed = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.periods import pivot_series, quarter_totals, with_grains
+from tallyframe.operators.periods import pivot_series, quarter_label, quarter_start, quarter_totals, with_grains
 from tallyframe.session import work_dir
 from tallyframe.sources.tables import read_table
 
@@ -69,3 +69,19 @@ def drone_dashboard_feed(spark: SparkSession, folder: str, out_dir: str | None =
         (table.where(F.col("grain") == grain).orderBy("period_start").coalesce(1)
          .write.mode("overwrite").json(f"{out_dir}/{grain}"))
     return table
+
+
+def drone_sector_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series, quarter and sector (null a group): total of values, reports, and
+    the sector's share of its series' quarter total. The hot sector is just a larger
+    partial sum; the per-quarter denominators are a table of series x quarters."""
+    rows = dedupe_reports(read_table(spark, folder, "drone_reports")
+                          .select("report_id", "series", "observed_on", "sector", "value"))
+    per_sector = (rows.groupBy("series", quarter_start(F.col("observed_on")).alias("period_start"), "sector")
+                  .agg(F.sum("value").cast("bigint").alias("total"), F.count(F.lit(1)).alias("reports")))
+    per_quarter = per_sector.groupBy("series", "period_start").agg(F.sum("total").alias("_q"))
+    return (per_sector.join(per_quarter, ["series", "period_start"])
+            .select("series", quarter_label(F.col("period_start")).alias("period"), "period_start", "sector",
+                    "total", "reports",
+                    F.try_divide(F.col("total").cast("double"), F.nullif(F.col("_q"), F.lit(0)).cast("double"))
+                    .alias("share")))

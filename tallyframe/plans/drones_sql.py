@@ -51,3 +51,15 @@ SELECT series, 'Q' || quarter(observed_on) || ' ' || year(observed_on) AS period
        sum(value)::BIGINT AS total, count(*) AS reports
 FROM {_DEDUPED} GROUP BY ALL
 """
+
+DRONE_SECTOR_TOTALS_SQL = f"""
+WITH s AS (
+  SELECT series, make_date(year(observed_on), (quarter(observed_on) - 1) * 3 + 1, 1) AS period_start,
+         'Q' || quarter(observed_on) || ' ' || year(observed_on) AS period, sector,
+         sum(value)::BIGINT AS total, count(*) AS reports
+  FROM {_DEDUPED} GROUP BY ALL)
+SELECT series, period, period_start, sector, total, reports,
+       CASE WHEN sum(total) OVER (PARTITION BY series, period_start) <> 0
+            THEN total::DOUBLE / sum(total) OVER (PARTITION BY series, period_start) END AS share
+FROM s
+"""

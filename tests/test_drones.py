@@ -6,7 +6,8 @@ from oracle import assert_same, duck_rows, normalise, spark_rows
 from tallyframe.plans import drones, drones_sql
 from tallyframe.streaming import drone_totals
 
-CASES = ["drone_reports_dedupe", "drone_period_totals", "drone_series_pivot", "drone_dashboard_feed"]
+CASES = ["drone_reports_dedupe", "drone_period_totals", "drone_series_pivot", "drone_dashboard_feed",
+         "drone_sector_totals"]
 
 
 @pytest.mark.parametrize("name", CASES)
