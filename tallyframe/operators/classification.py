@@ -62,63 +62,75 @@ def cross_entropy(scores: Column, label_pos: Column) -> Column:
     return lse - F.element_at(scores, label_pos + 1)
 
 
-def softmax_pass(rows: DataFrame, w: np.ndarray, b: np.ndarray, with_grad: bool) -> dict:
-    """One pass: summed cross-entropy, correct count, n and (optionally) the gradient
-    of the summed loss, per task with numpy and added by Spark."""
+def softmax_pass(rows: DataFrame, w: np.ndarray, b: np.ndarray) -> dict:
+    """One pass over rows tagged with ``phase`` (0 train, 1 validation): per phase the
+    summed cross-entropy, correct count and n, and the gradient of the summed training
+    loss. Each task works with numpy; Spark adds the per-task partial sums."""
     k, d = w.shape
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gw = np.zeros((k, d))
         gb = np.zeros(k)
-        loss = 0.0
-        correct = 0
-        n = 0
+        stats = np.zeros((2, 3))
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
             y = pdf["y"].to_numpy().astype(np.int64)
+            phase = pdf["phase"].to_numpy().astype(np.int64)
             z = x @ w.T + b
             z -= z.max(axis=1, keepdims=True)
             p = np.exp(z)
             p /= p.sum(axis=1, keepdims=True)
-            loss += float(-np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None)).sum())
-            correct += int((np.argmax(z, axis=1) == y).sum())
-            n += len(y)
-            if with_grad:
-                p[np.arange(len(y)), y] -= 1.0
-                gw += p.T @ x
-                gb += p.sum(axis=0)
-        yield pd.DataFrame({"loss": [loss], "correct": [correct], "n": [n],
-                            "g": [np.concatenate([gw.ravel(), gb]).tolist()]})
-
-    parts = rows.mapInPandas(run, "loss double, correct bigint, n bigint, g array<double>")
-    # Element-wise sum of the per-task gradients (one row per task).
-    agg = parts.agg(F.sum("loss").alias("loss"), F.sum("correct").alias("correct"), F.sum("n").alias("n"),
-                    F.aggregate(F.collect_list("g"), F.array_repeat(F.lit(0.0), k * d + k),
-                                lambda acc, g: F.zip_with(acc, g, lambda a, v: a + v)).alias("g")).first()
-    g = np.array(agg["g"]) if agg["g"] is not None else np.zeros(k * d + k)
-    return {"loss": agg["loss"] or 0.0, "correct": agg["correct"] or 0, "n": agg["n"] or 0,
-            "gw": g[:k * d].reshape(k, d), "gb": g[k * d:]}
+            nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
+            hit = np.argmax(z, axis=1) == y
+            for ph in (0, 1):
+                m = phase == ph
+                stats[ph] += (nll[m].sum(), hit[m].sum(), m.sum())
+            t = phase == 0
+            pt = p[t]
+            pt[np.arange(t.sum()), y[t]] -= 1.0
+            gw += pt.T @ x[t]
+            gb += pt.sum(axis=0)
+        yield pd.DataFrame({"s": [stats.ravel().tolist()], "g": [np.concatenate([gw.ravel(), gb]).tolist()]})
+
+    parts = rows.mapInPandas(run, "s array<double>, g array<double>")
+
+    def add(col: str, width: int):
+        return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), width),
+                           lambda acc, v: F.zip_with(acc, v, lambda a, c: a + c))
+    # Element-wise sums over the per-task rows (one row per task).
+    agg = parts.agg(add("s", 6).alias("s"), add("g", k * d + k).alias("g")).first()
+    st = np.array(agg["s"]).reshape(2, 3)
+    g = np.array(agg["g"])
+    return {"train": tuple(st[0]), "val": tuple(st[1]), "gw": g[:k * d].reshape(k, d), "gb": g[k * d:]}
 
 
 def train_softmax_adam(train: DataFrame, val: DataFrame, features: str, label: str, n_classes: int,
                        epochs: int = 25, lr: float = 0.001, betas=(0.9, 0.999), eps: float = 1e-8):
     """Full-batch Adam on the mean cross-entropy from zero weights. Returns the history
     rows (epoch, phase, loss, accuracy) and the weights after each epoch (epoch 0 is
-    the initial weights). Train metrics are measured at the weights the epoch starts
-    from; validation metrics at the weights it ends with."""
-    tr = train.select(F.col(features).alias("features"), F.col(label).alias("y")).persist()
-    va = val.select(F.col(features).alias("features"), F.col(label).alias("y")).persist()
-    dim = len(tr.select("features").first()[0])
+    the initial weights). Train metrics are measured at the weights an epoch starts
+    from, validation metrics at the weights it ends with; since epoch e's validation
+    and epoch e + 1's training use the same weights, one pass serves both."""
+    rows = (train.select(F.col(features).alias("features"), F.col(label).alias("y"), F.lit(0).alias("phase"))
+            .unionByName(val.select(F.col(features).alias("features"), F.col(label).alias("y"),
+                                    F.lit(1).alias("phase")))
+            .persist())
+    dim = len(rows.select("features").first()[0])
     w = np.zeros((n_classes, dim))
     b = np.zeros(n_classes)
     mw, vw, mb, vb = np.zeros_like(w), np.zeros_like(w), np.zeros_like(b), np.zeros_like(b)
     history, weights = [], [(0, w.copy(), b.copy())]
+
+    def rate(total):
+        loss, correct, n = total
+        return (float(loss / n), float(correct / n)) if n else (0.0, 0.0)
+
+    s = softmax_pass(rows, w, b)
     for epoch in range(1, epochs + 1):
-        s = softmax_pass(tr, w, b, with_grad=True)
-        n = max(s["n"], 1)
-        history.append((epoch, "train", s["loss"] / n, s["correct"] / n))
+        history.append((epoch, "train", *rate(s["train"])))
+        n = max(s["train"][2], 1)
         gw, gb = s["gw"] / n, s["gb"] / n
         mw = betas[0] * mw + (1 - betas[0]) * gw
         vw = betas[1] * vw + (1 - betas[1]) * gw ** 2
@@ -127,12 +139,10 @@ def train_softmax_adam(train: DataFrame, val: DataFrame, features: str, label: s
         c1, c2 = 1 - betas[0] ** epoch, 1 - betas[1] ** epoch
         w = w - lr * (mw / c1) / (np.sqrt(vw / c2) + eps)
         b = b - lr * (mb / c1) / (np.sqrt(vb / c2) + eps)
-        v = softmax_pass(va, w, b, with_grad=False)
-        nv = max(v["n"], 1)
-        history.append((epoch, "val", v["loss"] / nv, v["correct"] / nv))
+        s = softmax_pass(rows, w, b)
+        history.append((epoch, "val", *rate(s["val"])))
         weights.append((epoch, w.copy(), b.copy()))
-    tr.unpersist()
-    va.unpersist()
+    rows.unpersist()
     return history, weights
 
 
