@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyframe.llm import decontamination, line_dedup, simhash_tiles, source_mix, toxicity
+from tallyframe.llm import decontamination, line_dedup, simhash_tiles, source_mix, suffix_dedup, toxicity
 from tallyframe.sources.tables import read_table
 
 
@@ -42,3 +42,12 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the three-line passages that occurred before it."""
     return line_dedup.drop_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document keeps once the byte passages of earlier documents are gone."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = suffix_dedup.remove_repeated_bytes(docs, digest=True)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["to"] - s["from"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                        F.lower(F.hex("kept")).alias("kept_sha256"))
