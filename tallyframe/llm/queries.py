@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyframe.llm import decontamination, line_dedup, simhash_tiles, source_mix, suffix_dedup, toxicity
+from tallyframe.llm import decontamination, line_dedup, permutation_index, pii_field, secret_scan
+from tallyframe.llm import simhash_tiles, source_mix, suffix_dedup, text_spans, toxicity
 from tallyframe.sources.tables import read_table
 
 
@@ -51,3 +54,26 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["to"] - s["from"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                         F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    return permutation_index.nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    base = F.sha2(text_spans.listed(F.filter("spans", lambda s: s["base"])), 256)
+    return found.select("doc_id", *(text_spans.count_kind(k).alias(f"n_{k}") for k in kinds),
+                        base.alias("base_sha256"), text_spans.listed(F.col("spans")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places."""
+    return _span_report(pii_field.find_personal_data(read_table(spark, sf_dir, "documents")), ["email", "ip", "card", "phone"])
+
+
+def leaked_secrets(spark: SparkSession, sf_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind and the places. The tokenizer's vocabulary
+    is byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names, unless given."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return _span_report(secret_scan.find_secrets(read_table(spark, sf_dir, "documents"), path), ["assign", "access", "hex"])

@@ -92,25 +92,33 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * _powers(len(sums))[1][start])
 
 
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs where ``inside`` holds, cut at the row ``bounds``."""
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    full = bounds[:-1] < bounds[1:]
+    heads, tails = bounds[:-1][full], bounds[1:][full] - 1
+    opens[heads], closes[tails] = inside[heads], inside[tails]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def rows_with_run(chunk: Chunk, characters: str, least: int) -> np.ndarray:
+    """Rows that hold at least ``least`` of the given ASCII characters in a row."""
+    table = np.zeros(256, bool)
+    table[list(characters.encode())] = True
+    start, end = runs(table[chunk.data], chunk.bounds)
+    return np.unique(np.searchsorted(chunk.bounds, start[end - start >= least], side="right") - 1)
+
+
 def hashed_words(chunk: Chunk, table: np.ndarray) -> Words:
     """Words of the chunk: runs of bytes that ``table`` maps to a non-zero byte.
 
     ``table`` also folds case, as the hash covers the mapped bytes. Words end at row ends.
     """
-    bounds, size = chunk.bounds, len(chunk.data)
-    if size == 0:
-        none = np.zeros(0, np.int64)
-        return Words(none, none, none, np.zeros(0, np.uint64))
     mapped = table[chunk.data]
-    inside = mapped != 0
-    opens, closes = inside.copy(), inside.copy()
-    opens[1:] &= ~inside[:-1]
-    closes[:-1] &= ~inside[1:]
-    heads = bounds[:-1][bounds[:-1] < bounds[1:]]
-    tails = bounds[1:][bounds[:-1] < bounds[1:]] - 1
-    opens[heads], closes[tails] = inside[heads], inside[tails]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(start, bounds)))
+    start, end = runs(mapped != 0, chunk.bounds)
+    row = np.repeat(np.arange(len(chunk.bounds) - 1), np.diff(np.searchsorted(start, chunk.bounds)))
     return Words(row, start, end, span_hashes(prefix_hashes(mapped), start, end))
 
 

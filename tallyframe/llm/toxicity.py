@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tallyframe.llm.text_arrays import Chunk, text_chunks
+from tallyframe.llm.text_arrays import Chunk, runs, text_chunks
 
 #: About this many labelled texts at most are used to learn from.
 TRAINING_TEXTS = 20_000
@@ -128,14 +128,7 @@ def _features(chunk: Chunk, table: np.ndarray, machine: Automaton) -> np.ndarray
     codes = table[points]
     heads = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])
     bounds = heads[chunk.bounds]
-    inside = codes != 0
-    opens, closes = inside.copy(), inside.copy()
-    opens[1:] &= ~inside[:-1]
-    closes[:-1] &= ~inside[1:]
-    full = bounds[:-1] < bounds[1:]
-    opens[bounds[:-1][full]] = inside[bounds[:-1][full]]
-    closes[bounds[1:][full] - 1] = inside[bounds[1:][full] - 1]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    start, end = runs(codes != 0, bounds)
     edges = np.searchsorted(start, bounds)
     kind = match_words(codes, start, end - start, machine)
     hit = np.flatnonzero(kind)
