@@ -121,7 +121,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             found = search_block(*unpack(index), *unpack(queries), k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found), strict=True)))
 
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
     index = packed(usable, blocks).withColumnRenamed("part", "a").withColumn("b", every(batches))
     queries = packed(asked, batches).withColumnRenamed("part", "b").withColumn("a", every(blocks))
     found = index.groupBy("a", "b").cogroup(queries.groupBy("a", "b")).applyInArrow(search, schema)
