@@ -24,9 +24,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """All documents, less the lines of passages that an earlier one has. A document of
     nothing else goes; one that had no text before stays."""
     clean = line_dedup.drop_repeated_lines(docs).select("doc_id", F.col("text").alias("clean"), "n_lines", "n_removed")
-    return (docs.join(clean, "doc_id").where("n_removed < n_lines or n_lines = 0")
+    return (docs.join(clean.where("doc_id is not null"), "doc_id", "left")
+            .where("n_removed is null or n_removed < n_lines or n_lines = 0")
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("clean").cast("bigint")).otherwise(F.col("n_chars")))
-            .withColumn("text", F.col("clean")).select(docs.columns))
+            .withColumn("text", F.when(F.col("n_removed") > 0, F.col("clean")).otherwise(F.col("text"))).select(docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
