@@ -65,11 +65,37 @@ class _Extractor(HTMLParser):
         self.title_done = False
         self.og_title: str | None = None
         self.og_done = False
+        self.text: list[str] = []
+
+    def _end_text(self):
+        """Close the current text node. The parser may hand one over in several pieces."""
+        text = "".join(self.text).strip()
+        self.text = []
+        if text:
+            for b in self._open_blocks():
+                b.parts.append(text)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def handle_decl(self, decl):
+        self._end_text()
+
+    def unknown_decl(self, data):
+        self._end_text()
+
+    def handle_pi(self, data):
+        self._end_text()
+
+    def close(self):
+        super().close()
+        self._end_text()
 
     def _open_blocks(self):
         return [self.blocks[i] for _, i in self.stack if i is not None]
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         a = {}
         for k, v in attrs:
             a[k] = v
@@ -98,6 +124,7 @@ class _Extractor(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self._end_text()
         for pos in range(len(self.stack) - 1, -1, -1):
             if self.stack[pos][0] == tag:
                 del self.stack[pos:]
@@ -111,10 +138,7 @@ class _Extractor(HTMLParser):
             self.title_parts.append(data)
         if self.stack and self.stack[-1][0] in RAW_TEXT_ELEMENTS:
             return
-        text = data.strip()
-        if text:
-            for b in self._open_blocks():
-                b.parts.append(text)
+        self.text.append(data)
 
 
 def extract_page(html: str, block_tag: str = "div", block_class: str = "post__title",

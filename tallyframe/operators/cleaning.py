@@ -84,6 +84,7 @@ RECIPE_B_COLUMNS: dict[str, Callable[[Column | str], Column]] = {
     "screen_size": P.screen_b,
 }
 PRICE_PREFIX = "launched_price_"
+ABBREVIATED_COUNTRIES = {"usa": "USA", "us": "US", "uae": "UAE", "uk": "UK", "eu": "EU"}
 TEXT_COLUMNS = ["company_name", "model_name", "processor"]
 
 
@@ -92,9 +93,9 @@ def price_columns(df: DataFrame) -> list[str]:
 
 
 def price_country(col: str) -> str:
-    """launched_price_usa gives USA; other countries are capitalised (Pakistan)."""
+    """launched_price_usa gives USA; names that are no abbreviation are capitalised (Pakistan)."""
     suffix = col[len(PRICE_PREFIX):]
-    return suffix.upper() if len(suffix) <= 3 else suffix.capitalize()
+    return ABBREVIATED_COUNTRIES.get(suffix, suffix.capitalize())
 
 
 def recipe_a_features(df: DataFrame) -> DataFrame:

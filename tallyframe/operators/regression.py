@@ -50,22 +50,23 @@ def _design(pdf: pd.DataFrame, numeric: Sequence[str], categorical: dict[str, li
 def _min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rel_tol: float = 1e-10) -> np.ndarray:
     """Minimum-norm solution of gram @ b = rhs for a symmetric positive semi-definite
     gram, robust to features on very different scales."""
-    diag = np.sqrt(np.clip(np.diag(gram), 0, None))
-    scale = np.where(diag > 0, 1.0 / np.where(diag > 0, diag, 1.0), 0.0)
+    varies = np.diag(gram) > 0
+    if not varies.all():
+        # A constant feature has coefficient 0 and takes no part.
+        full = np.zeros(len(gram))
+        if varies.any():
+            full[varies] = _min_norm_solve(gram[np.ix_(varies, varies)], rhs[varies], rel_tol)
+        return full
+    diag = np.sqrt(np.diag(gram))
+    scale = 1.0 / diag
     eq = gram * scale[:, None] * scale[None, :]
     w, v = np.linalg.eigh(eq)
     keep = w > rel_tol * max(w.max(initial=0.0), 1e-300)
     inv = (v[:, keep] / w[keep]) @ v[:, keep].T
     b0 = scale * (inv @ (scale * rhs))
-    # Null space of the original matrix: zero-variance columns, and D u for null u.
-    null_vecs = [v[:, ~keep] * scale[:, None]]
-    null_vecs.append(np.eye(len(diag))[:, diag == 0])
-    basis = np.concatenate(null_vecs, axis=1)
-    if basis.shape[1]:
-        q, r = np.linalg.qr(basis)
-        q = q[:, np.abs(np.diag(r)) > 1e-12] if r.size else q
-        b0 = b0 - q @ (q.T @ b0)
-    return b0
+    # D u for every null u spans the null space of the original matrix.
+    q, _ = np.linalg.qr(v[:, ~keep] * scale[:, None])
+    return b0 - q @ (q.T @ b0)
 
 
 def fit_linear(train: DataFrame, numeric: Sequence[str], categorical: dict[str, list[str]],

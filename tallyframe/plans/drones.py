@@ -67,7 +67,7 @@ def drone_dashboard_feed(spark: SparkSession, folder: str, out_dir: str | None =
     table = spark.read.parquet(f"{out_dir}/table")
     for grain in ("year", "quarter"):
         (table.where(F.col("grain") == grain).orderBy("period_start").coalesce(1)
-         .write.mode("overwrite").json(f"{out_dir}/{grain}"))
+         .write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out_dir}/{grain}"))
     return table
 
 

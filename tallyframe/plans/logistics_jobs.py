@@ -73,7 +73,7 @@ def _run_one(name: str, build: Callable[[], DataFrame], out_dir: str) -> tuple:
         write_csv(df, f"{out_dir}/{name}")
         return (name, "ok", int(df.count()), None)
     except Exception as exc:  # a report's failure is data for the status table
-        return (name, "error", None, f"{type(exc).__name__}: {exc}"[:2000])
+        return (name, "error", None, f"{type(exc).__name__}: {exc}")
     finally:
         if df is not None:
             df.unpersist()

@@ -97,12 +97,13 @@ def apply_requests(table: DataFrame, reqs: DataFrame, start: int) -> tuple[DataF
     deletes = delete_targets(reqs)
     kept_old = delete_by_key(table.select(*STUDENT_COLS), deletes.select(F.col("target").alias("student_id")),
                              "student_id")
-    later = deletes.alias("d")
-    kept_new = added.alias("a").join(
+    # Both sides come from the same requests, so the deletes' columns get names of their own.
+    later = deletes.select("target", F.col("received_at").alias("deleted_at"), F.col("request_id").alias("delete_id"))
+    kept_new = added.join(
         later,
-        (F.col("a.student_id") == F.col("d.target"))
-        & ((F.col("d.received_at") > F.col("a.received_at"))
-           | ((F.col("d.received_at") == F.col("a.received_at")) & (F.col("d.request_id") > F.col("a.request_id")))),
+        (F.col("student_id") == F.col("target"))
+        & ((F.col("deleted_at") > F.col("received_at"))
+           | ((F.col("deleted_at") == F.col("received_at")) & (F.col("delete_id") > F.col("request_id")))),
         "left_anti")
     return kept_old.unionByName(kept_new.select(*STUDENT_COLS)), added
 

@@ -15,13 +15,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only if unset."""
+    """The session's checkpoint folder. Unset, it becomes a fresh local one in a local
+    session and is an error on a cluster, whose executors could not share such a folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tallyframe-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

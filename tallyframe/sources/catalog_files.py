@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,7 @@ CATALOG_COLUMNS = ["company_name", "model_name", "mobile_weight", "ram", "front_
                    "launched_price_india", "launched_price_china", "launched_price_usa",
                    "launched_price_dubai", "launched_year"]
 ROWS_SCHEMA = "file_id bigint, line bigint, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
+LONE_CR = re.compile(r"\r(?!\n)")
 UTF8_BOM = b"\xef\xbb\xbf"
 
 
@@ -43,7 +45,11 @@ def decode_file(content: bytes) -> str:
 
 def parse_file(file_id: int, content: bytes) -> list[tuple]:
     """Records of one file as (file_id, line, *catalogue columns); empty fields null."""
-    records = csv.reader(io.StringIO(decode_file(content), newline=""))
+    text = decode_file(content)
+    # Records end at LF or CRLF only; the reader would also end one at a lone CR.
+    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    records = csv.reader(io.StringIO(LONE_CR.sub(mark, text), newline=""))
     header = next(records, None)
     if header is None:
         return []
@@ -58,7 +64,7 @@ def parse_file(file_id: int, content: bytes) -> list[tuple]:
         for col in CATALOG_COLUMNS:
             i = where.get(col)
             v = rec[i] if i is not None and i < len(rec) else None
-            values.append(v if v else None)
+            values.append(v.replace(mark, "\r") if v else None)
         out.append((file_id, line, *values))
     return out
 

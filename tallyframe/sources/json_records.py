@@ -21,8 +21,12 @@ def to_json_records(df: DataFrame, cols: Sequence[str], date_format: str = "yyyy
 
 def parse_object(text: Column) -> Column:
     """The JSON value of text when it is one complete JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    # The parser ignores what follows a value, so the text is parsed as the first of two
+    # array elements: anything left over breaks the array or moves the second one.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    first, second = F.try_variant_get(pair, "$[0]", "variant"), F.try_variant_get(pair, "$[1]", "variant")
+    alone = F.schema_of_variant(second) == "BIGINT"
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def string_member(obj: Column, name: str) -> Column:

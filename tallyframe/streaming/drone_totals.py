@@ -1,11 +1,9 @@
 """Quarterly drone totals per series, kept current from reports read as a stream.
 
-Reports arrive in reported_at order; a re-sent copy repeats an earlier report exactly,
-reported_at included, and may come much later. De-duplication keys on report_id under a
-watermark on reported_at: a copy within the watermark delay is caught by the
-de-duplication state, and a copy older than the watermark is dropped as late, so each
-report counts once while the state stays bounded by the delay. Late *observations*
-(an old observed_on) are ordinary rows and update their past quarter.
+A report or a re-sent copy of one may come at any time, however late. De-duplication
+keys on report_id with no watermark, so that lateness never drops a report; the ids seen
+are kept in RocksDB state, on disk rather than in executor memory. Late observations
+update their past quarter.
 
 The running totals live in Spark's state store (checkpointed); each micro-batch emits
 the quarters it changed (update mode), and the sink upserts them into a snapshot of the
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.periods import quarter_label, quarter_start
 from tallyframe.session import work_dir
-from tallyframe.streaming.snapshots import latest_snapshot, read_latest, snapshot_path
+from tallyframe.streaming.snapshots import latest_snapshot, read_latest, snapshot_path, start_with_disk_state
 
 DRONE_SCHEMA = ("report_id bigint, series string, observed_on date, reported_at timestamp, "
                 "sector string, value bigint, source string")
@@ -28,10 +26,9 @@ TOTALS_SCHEMA = "series string, period_start date, total bigint, reports bigint"
 KEYS = ["series", "period_start"]
 
 
-def quarter_totals_stream(reports: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
+def quarter_totals_stream(reports: DataFrame) -> DataFrame:
     """Streaming per-(series, quarter) totals over de-duplicated reports."""
-    deduped = (reports.withWatermark("reported_at", dedupe_delay)
-               .dropDuplicatesWithinWatermark(["report_id"]))
+    deduped = reports.dropDuplicates(["report_id"])
     return (deduped.groupBy(F.col("series"), quarter_start(F.col("observed_on")).alias("period_start"))
             .agg(F.sum("value").cast("bigint").alias("total"),
                  F.count(F.lit(1)).alias("reports")))
@@ -65,7 +62,7 @@ def start_drone_totals(spark: SparkSession, source: str, out_dir: str, glob: str
               .option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(_upsert_sink(f"{out_dir}/totals")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_disk_state(writer)
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:

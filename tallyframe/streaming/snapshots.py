@@ -9,10 +9,24 @@ repeats input, and readers only ever open complete snapshots (marked by _SUCCESS
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.session import list_names, path_exists
 
 PREFIX = "snap_"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_disk_state(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state lives in RocksDB; the session's own setting is put back."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_PROVIDER)
+    conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_PROVIDER, before)
 
 
 def snapshot_path(root: str, batch_id: int) -> str:

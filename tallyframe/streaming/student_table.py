@@ -4,10 +4,9 @@ Requests must take effect in (received_at, request_id) order, but a request may
 up to ``lateness`` after later-stamped ones, and copies of a request may arrive again.
 Each micro-batch therefore:
 
-1. drops copies: Spark's de-duplication on request_id under a watermark on
-   received_at (a copy inside the watermark is caught by the state; a copy older than
-   the watermark is dropped as late, which is right because it is a copy);
-2. adds the batch to the pending requests;
+1. drops copies by request_id, however late they come (the ids seen are RocksDB state);
+2. adds the batch to the pending requests, except those that come later than promised,
+   after their time was applied: these go to the quarantine with that reason;
 3. applies, in order, the pending requests stamped before (latest stamp seen -
    lateness): nothing that can still arrive sorts before them, so their keys and
    delete outcomes are final;
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans.students import STUDENT_COLS, apply_requests, max_key, rejected_requests, students
 from tallyframe.session import read_text, work_dir, write_text
-from tallyframe.streaming.snapshots import latest_snapshot, snapshot_path
+from tallyframe.streaming.snapshots import latest_snapshot, snapshot_path, start_with_disk_state
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, method string, path string, body string"
 TABLE_SCHEMA = "student_id bigint, name string, enrollment_date date"
@@ -50,11 +49,14 @@ def _sink(root: str, initial_folder: str, lateness: dt.timedelta):
         spark = batch.sparkSession
         table, pending, hwm, seen = _read_state(spark, latest_snapshot(spark, root, before=batch_id),
                                                 students(spark, initial_folder))
-        batch = batch.select("request_id", "received_at", "method", "path", "body")
+        applied = None if seen is None else F.lit(seen - lateness).cast("timestamp")
+        batch = batch.select("request_id", "received_at", "method", "path", "body").persist()
+        overdue = batch.where(F.lit(False) if applied is None else F.col("received_at") < applied)
         batch_max = batch.agg(F.max("received_at")).first()[0]
         if batch_max is not None and (seen is None or batch_max > seen):
             seen = batch_max
-        everything = pending.unionByName(batch)
+        in_time = batch if applied is None else batch.where(F.col("received_at") >= applied)
+        everything = pending.unionByName(in_time)
         if seen is None:
             release, keep = everything.limit(0), everything
         else:
@@ -65,11 +67,13 @@ def _sink(root: str, initial_folder: str, lateness: dt.timedelta):
         out = snapshot_path(root, batch_id)
         new_table.write.mode("overwrite").parquet(f"{out}/table")
         keep.write.mode("overwrite").parquet(f"{out}/pending")
-        rejected_requests(release).write.mode("overwrite").parquet(f"{out}/quarantine")
+        late = overdue.withColumn("reason", F.lit("arrived after its time was applied"))
+        rejected_requests(release).unionByName(late).write.mode("overwrite").parquet(f"{out}/quarantine")
         high = added.agg(F.max("student_id")).first()[0]
         meta = {"high_water_mark": max(hwm, high or 0), "max_seen": seen.isoformat() if seen else None}
         write_text(spark, f"{out}/meta.json", json.dumps(meta))
         write_text(spark, f"{out}/_SUCCESS", "")
+        batch.unpersist()
     return sink
 
 
@@ -83,13 +87,11 @@ def start_student_stream(spark: SparkSession, source: str, initial_folder: str,
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    delay = f"{int(lateness.total_seconds())} seconds"
-    deduped = (reader.parquet(source).withWatermark("received_at", delay)
-               .dropDuplicatesWithinWatermark(["request_id"]))
+    deduped = reader.parquet(source).dropDuplicates(["request_id"])
     writer = (deduped.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(_sink(f"{out_dir}/state", initial_folder, lateness)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_disk_state(writer)
 
 
 def current_students(spark: SparkSession, out_dir: str, initial_folder: str) -> DataFrame:
