@@ -111,3 +111,33 @@ def constraint_report(df: DataFrame, table_name: str, primary_key: str | None =
             .select(F.lit(table_name).alias("table_name"), "_r.rule", "_r.column_name",
                     F.col("_r.violations").cast("bigint").alias("violations"),
                     F.col("rows").cast("bigint").alias("rows")))
+
+
+def enforce_rules(table: DataFrame, key: str, required: Sequence[str],
+                  parent: tuple[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split ``table`` into the rows that satisfy its declared rules and the rest.
+
+    ``key`` must be present and unique, ``required`` columns are never null, and
+    ``parent`` names a column that is null or a key of the given one-column table. Of the
+    rows that share a key and break nothing else one is kept. Rejected rows carry
+    ``broken_rules``, a list of text. Copies are combined before any shuffle on the key.
+    """
+    cols = table.columns
+    rows = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    tests = [F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in dict.fromkeys([key, *required])]
+    if parent:
+        column, keys = parent
+        known = keys.toDF("_parent").distinct()
+        rows = rows.join(known, F.col(column) == F.col("_parent"), "left")
+        tests.append(F.when(F.col(column).isNotNull() & F.col("_parent").isNull(), F.lit(f"{column} has no parent")))
+    rows = rows.withColumn("broken_rules", F.array_compact(F.array(*tests)))
+    sound = rows.where(F.size("broken_rules") == 0)
+    kept = sound.groupBy(key).agg(F.min(F.struct(*cols)).alias("_kept")).select("_kept")
+    extra = (sound.withColumn("_row", F.struct(*cols))
+             .join(kept.withColumn("_key", F.col("_kept")[key]), F.col(key) == F.col("_key"))
+             .withColumn("_copies", F.col("_copies") - F.col("_row").eqNullSafe(F.col("_kept")).cast("int"))
+             .withColumn("broken_rules", F.array(F.lit(f"{key} is repeated"))))
+    rejected = (rows.where(F.size("broken_rules") > 0).select(*cols, "broken_rules", "_copies")
+                .unionByName(extra.select(*cols, "broken_rules", "_copies")).where("_copies > 0")
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    return kept.select("_kept.*"), rejected.select(*cols, "broken_rules")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyframe.operators.maintenance import constraint_report, create_table, replace_table
+from tallyframe.operators.maintenance import constraint_report, enforce_rules, create_table, replace_table
 from tallyframe.plans.logistics import REPORTS
 from tallyframe.session import work_dir
 from tallyframe.sources.csv_io import write_csv
@@ -96,3 +96,17 @@ def run_logistics_reports(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "logistics_report_run")
     jobs = {name: (lambda fn=fn: fn(spark, folder)) for name, fn in REPORTS.items()}
     return run_reports(spark, jobs, out_dir)
+
+
+def enforce_logistics_rules(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the units and then the personnel that satisfy the declared rules; write both
+    tables and the rejected rows of each with the rules they break; return the personnel."""
+    out_dir = out_dir or work_dir(spark, "logistics_tables_enforce")
+    units, bad_units = enforce_rules(read_table(spark, folder, "logistics_units"), "Logistics_Unit_ID", ["Logistics_Unit_Name"])
+    units.write.mode("overwrite").parquet(f"{out_dir}/units")
+    bad_units.write.mode("overwrite").parquet(f"{out_dir}/rejected_units")
+    loaded = spark.read.parquet(f"{out_dir}/units").select("Logistics_Unit_ID")
+    people, bad_people = enforce_rules(read_table(spark, folder, "logistics_personnel"), "ID", ["Name"], ("Logistics_Unit_ID", loaded))
+    people.write.mode("overwrite").parquet(f"{out_dir}/personnel")
+    bad_people.write.mode("overwrite").parquet(f"{out_dir}/rejected_personnel")
+    return spark.read.parquet(f"{out_dir}/personnel")

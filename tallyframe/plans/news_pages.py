@@ -58,3 +58,24 @@ def latest_page_per_url(spark: SparkSession, folder: str) -> DataFrame:
     ok = (F.col("status") == 200) & F.col("_has_html")
     return PG.latest_per_key(pages, "url", ["fetched_at", "page_id"], ok).select(
         "url", "fetches", "ok_fetches", "latest_ok_page_id", "latest_ok_at", "last_status")
+
+
+def news_headlines_archive(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every headline (title and link) once, with when and where it was seen and whether the
+    latest good fetch of any url still lists it; written as the archive and returned.
+
+    Sightings are summed per url first, so a headline on very many pages stays small.
+    """
+    out_dir = out_dir or work_dir(spark, "news_headlines_archive")
+    pages = news_pages(spark, folder)
+    latest = latest_page_per_url(spark, folder).select(F.col("latest_ok_page_id").alias("page_id"), F.lit(True).alias("latest"))
+    fetched = pages.select("page_id", "url", "fetched_at").join(latest, "page_id", "left")
+    seen = PG.page_blocks(PG.parse_pages(pages)).select("page_id", "title", "link").distinct().join(fetched, "page_id")
+    by_url = seen.groupBy("title", "link", "url").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("pages"),
+        F.max(F.coalesce("latest", F.lit(False))).alias("listed"))
+    archive = by_url.groupBy("title", "link").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("pages").alias("pages"),
+        F.count("*").alias("urls"), F.max("listed").alias("listed"))
+    archive.write.mode("overwrite").parquet(f"{out_dir}/archive")
+    return spark.read.parquet(f"{out_dir}/archive")
