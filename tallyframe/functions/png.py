@@ -1,6 +1,5 @@
 """A small PNG reader used inside tasks: header fields, a strict completeness check,
-and decoding to an RGB array (non-interlaced images, bit depth 8 or 16, any colour
-type). Only the standard library's zlib and numpy are used."""
+and decoding to an RGB array (any bit depth and colour type, interlaced or not). Only the standard library's zlib and numpy are used."""
 
 from __future__ import annotations
 
@@ -107,6 +106,8 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
         pos += 1 + stride
         if ftype == 0:
             cur = line
+        elif ftype == 1:
+            cur = np.cumsum(line.reshape(-1, bpp), axis=0).ravel() & 0xFF
         elif ftype == 2:
             cur = (line + prev) & 0xFF
         else:
@@ -114,9 +115,7 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
             for x in range(stride):
                 a = cur[x - bpp] if x >= bpp else 0
                 b = prev[x]
-                if ftype == 1:
-                    pred = a
-                elif ftype == 3:
+                if ftype == 3:
                     pred = (a + b) >> 1
                 else:
                     c = prev[x - bpp] if x >= bpp else 0
@@ -129,31 +128,37 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     return out
 
 
+def _samples(raw: bytes, width: int, height: int, channels: int, depth: int) -> np.ndarray:
+    """The unscaled samples of one image, or one interlace pass, as (height, width, channels)."""
+    rows = _unfilter(raw, height, _row_bytes(width, channels, depth), max(1, channels * depth // 8))
+    if depth == 16:
+        pairs = rows.reshape(height, width, channels, 2).astype(np.int64)
+        return pairs[..., 0] * 256 + pairs[..., 1]
+    if depth == 8:
+        return rows.reshape(height, width, channels).astype(np.int64)
+    bits = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
+    values = (bits * (1 << np.arange(depth - 1, -1, -1))).sum(axis=2)
+    return values[:, :width * channels].reshape(height, width, channels)
+
+
 def decode_rgb(content: bytes) -> np.ndarray | None:
     """Pixels as float32 (height, width, 3) in [0, 1]; None when the file is not a
-    complete PNG or is interlaced. Alpha is dropped, grey is repeated to three channels
-    and palette indices are looked up."""
+    complete PNG. Interlaced images are put together from their passes. Alpha is dropped,
+    grey is repeated to three channels and palette indices are looked up."""
     parsed = parse(content)
     if parsed is None:
         return None
     (width, height, depth, color, _, _, interlace), palette, raw = parsed
-    if interlace or depth not in (1, 2, 4, 8, 16):
+    if depth not in (1, 2, 4, 8, 16):
         return None
     ch = CHANNELS[color]
-    stride = _row_bytes(width, ch, depth)
-    bpp = max(1, ch * depth // 8)
-    rows = _unfilter(raw, height, stride, bpp)
-    if depth == 16:
-        vals = rows.reshape(height, -1, 2).astype(np.uint32)
-        px = ((vals[..., 0] << 8) | vals[..., 1]).reshape(height, width, ch).astype(np.float32) / 65535.0
-    elif depth == 8:
-        px = rows.reshape(height, width, ch).astype(np.float32)
-        px = px if color == 3 else px / 255.0
-    else:
-        bits = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
-        weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
-        idx = (bits * weights).sum(axis=2)[:, :width].reshape(height, width, 1).astype(np.float32)
-        px = idx if color == 3 else idx / float((1 << depth) - 1)
+    samples, at = np.zeros((height, width, ch), np.int64), 0
+    for x0, y0, dx, dy in ADAM7 if interlace else [(0, 0, 1, 1)]:
+        part = samples[y0::dy, x0::dx]
+        if part.size:
+            part[:] = _samples(raw[at:], part.shape[1], part.shape[0], ch, depth)
+            at += part.shape[0] * (1 + _row_bytes(part.shape[1], ch, depth))
+    px = samples.astype(np.float32) / (1 if color == 3 else (1 << depth) - 1)
     if color == 3:
         if palette is None:
             return None

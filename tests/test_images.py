@@ -2,6 +2,7 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 
 from conftest import sf_dir
 from tallyframe.functions import png
@@ -35,6 +36,26 @@ def test_png_validation_and_decode():
     assert png.decode_rgb(gray)[0, 1].tolist() == [1.0, 1.0, 1.0]
 
 
+@pytest.mark.parametrize("size", [(1, 1), (3, 2), (9, 13), (20, 17)])
+def test_interlaced_png_equals_the_plain_one(size):
+    """The pictures are made up here; the interlaced one holds the same pixels in seven passes."""
+    width, height = size
+    px = np.random.default_rng(1).integers(0, 256, (height, width, 3)).astype(np.uint8)
+    raw = b""
+    for x0, y0, dx, dy in [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]:
+        part = px[y0::dy, x0::dx].astype(int)
+        for row in part if part.size else []:
+            # Filter 1: each sample as its difference from the pixel to the left.
+            raw += b"\x01" + (np.diff(row, axis=0, prepend=0) % 256).astype(np.uint8).tobytes()
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 1)
+    made = png.SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    assert np.array_equal(png.decode_rgb(made), png.decode_rgb(_png(width, height, px)))
+
+
 def test_index_labels_and_counts(spark):
     px = np.full((2, 2, 3), 7, dtype=np.uint8)
     good = _png(2, 2, px)
