@@ -33,9 +33,8 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ws.append(head[0] if head else None)
             hs.append(head[1] if head else None)
             ok.append(png.is_complete(data))
-        yield pd.DataFrame({"image_id": pdf["image_id"].astype("int64"),
-                            "width": pd.array(ws, dtype="Int32"), "height": pd.array(hs, dtype="Int32"),
-                            "decodable": ok})
+        yield pdf.drop(columns=["content"]).assign(
+            width=pd.array(ws, dtype="Int32"), height=pd.array(hs, dtype="Int32"), decodable=ok)
 
 
 def index_images(files: DataFrame) -> DataFrame:
@@ -49,10 +48,9 @@ def index_images(files: DataFrame) -> DataFrame:
     # The class list has one row per class; its window runs over that small table.
     classes = (placed.where(F.col("split") == "train").select("class_name").distinct()
                .withColumn("label", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("int")))
-    headers = placed.select("image_id", "content").mapInPandas(
-        _header_batches, "image_id bigint, width int, height int, decodable boolean")
-    return (placed.drop("content").join(F.broadcast(classes), "class_name", "left")
-            .join(headers, "image_id")
+    headers = placed.select("image_id", "path", "split", "class_name", "content").mapInPandas(
+        _header_batches, "image_id bigint, path string, split string, class_name string, width int, height int, decodable boolean")
+    return (headers.join(classes, "class_name", "left")
             .select("image_id", "path", "split", "class_name", "label", "width", "height", "decodable"))
 
 

@@ -10,7 +10,7 @@ blocks); a replayed batch rebuilds the same snapshot from the same predecessor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import pages as PG
@@ -27,9 +27,9 @@ def _sink(root: str):
         spark = batch.sparkSession
         prev = latest_snapshot(spark, root, before=batch_id)
         good = PG.good_pages(batch)
-        newest = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-        cand = (good.select("url", "page_id", "fetched_at").withColumn("_r", F.row_number().over(newest))
-                .where(F.col("_r") == 1).drop("_r"))
+        # Combined before the shuffle, so a url fetched very often is no large group.
+        newest = F.max(F.struct("fetched_at", "page_id")).alias("newest")
+        cand = good.groupBy("url").agg(newest).select("url", "newest.page_id", "newest.fetched_at")
         if prev is None:
             old_latest = spark.createDataFrame([], LATEST_SCHEMA)
             old_blocks = spark.createDataFrame([], BLOCK_SCHEMA)
