@@ -3,20 +3,24 @@ correlations, and the tables behind histograms, density curves, box plots and
 scatter charts.
 
 Each summary is one distributed aggregation over all the columns at once. Exact
-quantiles first collapse each column to (value, count) pairs, a shuffle spread over
-all tasks, so the per-column quantile buffer grows with the number of distinct values
-rather than with rows; the approximate variant bounds memory regardless.
+quantiles collapse each column to (value, count) pairs and rank these over range
+partitions, so no task holds a whole column; the approximate variant needs no ranking.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import checkpoint_dir
+
 QUARTILES = [0.25, 0.5, 0.75]
+ROUNDING = 1e-12
 
 
 def profile_schema(df: DataFrame) -> DataFrame:
@@ -63,6 +67,50 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
+def ranked_values(counts: DataFrame) -> DataFrame:
+    """``counts`` (item, value, n; one row per item and value) with each value's places
+    ``first`` to ``last`` (0-based, last excluded) in its item's sorted values.
+
+    Rows are range-partitioned by item and value, so an item with many distinct values is
+    spread over tasks. The partitioned rows are checkpointed, which keeps the places right
+    when a task is retried and lets every later step reuse them.
+    """
+    spark = counts.sparkSession
+    checkpoint_dir(spark)
+    placed = (counts.select("item", "value", "n")
+              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "item", "value")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("item").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed.groupBy("item", "part").agg(F.sum("n").alias("size"))
+              .select("item", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
+    running = F.sum("n").over(Window.partitionBy("item", "part").orderBy("value"))
+    return (placed.withColumn("running", running).join(before, ["item", "part"])
+            .select("item", "value", "n", (F.col("before") + F.col("running") - F.col("n")).alias("first"),
+                    (F.col("before") + F.col("running")).alias("last")))
+
+
+def exact_summary(ranked: DataFrame) -> DataFrame:
+    """Per item of :func:`ranked_values`: count, mean, sample std, min, max and the
+    quartiles q25, q50, q75, interpolated linearly at position (count - 1)p."""
+    totals = ranked.groupBy("item").agg(F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+                                        F.min("value").alias("min"), F.max("value").alias("max"))
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("first") <= place) & (place < F.col("last")), F.col("value")))
+
+    quartiles = []
+    for p in QUARTILES:
+        place = (F.col("count") - 1) * F.lit(p)
+        share = F.max(place - F.floor(place))
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        quartiles.append((low + (high - low) * share).alias(f"q{round(100 * p)}"))
+    squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("n"))
+    keys = ["item", "count", "mean", "min", "max"]
+    return (ranked.join(totals, "item").groupBy(*keys).agg(squares.alias("squares"), *quartiles)
+            .withColumn("std", F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / F.greatest(F.col("count") - 1, F.lit(1)))))
+            .drop("squares"))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column.
@@ -70,44 +118,58 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,
     exact=True interpolates quartiles linearly at position (n - 1)p of the sorted
     values; exact=False uses percentile_approx, whose rank error is at most n/accuracy.
     """
-    base = (to_long(df, cols).where(F.col("value").isNotNull())
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-                 F.max("value").alias("max"),
-                 *([] if exact else [F.percentile_approx("value", QUARTILES, accuracy).alias("_q")])))
     if exact:
-        q = (value_counts(df, cols).groupBy("column_name")
-             .agg(F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("n")).alias("_q")))
-        base = base.join(q, "column_name", "left")
+        counts = value_counts(df, cols).withColumnRenamed("column_name", "item")
+        base = exact_summary(ranked_values(counts)).withColumnRenamed("item", "column_name")
+    else:
+        base = (to_long(df, cols).where(F.col("value").isNotNull())
+                .groupBy("column_name")
+                .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+                     F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+                     F.max("value").alias("max"), F.percentile_approx("value", QUARTILES, accuracy).alias("_q"))
+                .withColumns({"q25": F.col("_q")[0], "q50": F.col("_q")[1], "q75": F.col("_q")[2]}))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(base, "column_name", "left")
-    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-                      "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-                      "max")
+    return names.join(base, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair over pairwise-complete rows; null for
-    fewer than two rows or a zero-variance column. One aggregation for all pairs."""
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = F.col(cols[j]).cast("double"), F.col(cols[i]).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(y, x).alias(f"syy_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}")]
-    stats = df.agg(*aggs)
-    entries = []
-    for a in range(len(cols)):
-        for b in range(len(cols)):
-            i, j = min(a, b), max(a, b)
-            n, sxx, syy, sxy = (F.col(f"{k}_{i}_{j}") for k in ("n", "sxx", "syy", "sxy"))
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
-            entries.append(F.struct(F.lit(cols[a]).alias("col_x"), F.lit(cols[b]).alias("col_y"),
-                                    F.when(ok, r).alias("corr")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_x", "e.col_y", "e.corr")
+    fewer than two rows or a zero-variance column.
+
+    One pass finds the means. In the next, every task adds up the centred products of all
+    pairs as matrix products, and Spark sums one small table per task.
+    """
+    k = len(cols)
+    rows = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = np.array([m or 0.0 for m in rows.agg(*[F.avg(c) for c in rows.columns]).first()])
+
+    def pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((6, k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64) - means
+            there = (~np.isnan(x)).astype(np.float64)
+            x = np.nan_to_num(x)
+            sx, sxx = x.T @ there, (x * x).T @ there
+            sums += np.stack([there.T @ there, sx, sx.T, sxx, sxx.T, x.T @ x])
+        i, j = np.indices((k, k)).astype(np.int32)
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(),
+                            **{name: part.ravel() for name, part in zip(("n", "sx", "sy", "sxx", "syy", "sxy"), sums)}})
+
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = (rows.mapInPandas(pair_sums, schema).groupBy("i", "j")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+    n, sx, sy, sxx, syy, sxy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy"))
+    vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+    # Rounding leaves a constant column a trace of variance.
+    varies = (vx > sxx * ROUNDING) & (vy > syy * ROUNDING)
+    r = F.when(F.col("i") == F.col("j"), 1.0).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (sxy - sx * sy / n) / F.sqrt(vx * vy))))
+    corr = sums.where(n >= 2).select("i", "j", F.when(varies, r).alias("corr"))
+    pairs = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+                                            "i int, j int, col_x string, col_y string")
+    return pairs.join(corr, ["i", "j"], "left").select("col_x", "col_y", "corr")
 
 
 def _range_stats(values: DataFrame, col: str) -> tuple[int, float | None, float | None, float | None]:
@@ -149,8 +211,8 @@ def density_curve(df: DataFrame, col: str, grid: int = 200, bins: int = 20) -> D
     """Gaussian kernel density on ``grid`` points from min to max, bandwidth
     s * n^(-1/5), plus the density scaled to ``bins`` histogram counts.
 
-    Values are first collapsed to (value, count) pairs, so the grid fan-out is over
-    distinct values only; each grid sum is a partial aggregation.
+    Values are first collapsed to (value, count) pairs; each task adds up its values'
+    share of every grid point, so one row per task and grid point is shuffled.
     """
     spark = df.sparkSession
     schema = "grid int, x double, density double, count_scaled double"
@@ -162,47 +224,46 @@ def density_curve(df: DataFrame, col: str, grid: int = 200, bins: int = 20) -> D
     step = (hi - lo) / (grid - 1)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     pairs = vals.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    points = F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid")
+    places = lo + step * np.arange(grid)
+
+    def grid_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(grid)
+        for pdf in batches:
+            x, w = pdf["x"].to_numpy(), pdf["w"].to_numpy(dtype=np.float64)
+            total += w @ np.exp(-((places - x[:, None]) ** 2) / (2 * h * h))
+        yield pd.DataFrame({"grid": np.arange(grid, dtype=np.int32), "s": total})
+
+    sums = pairs.mapInPandas(grid_sums, "grid int, s double").groupBy("grid").agg(F.sum("s").alias("_s"))
     at = F.lit(lo) + F.col("grid").cast("double") * F.lit(step)
-    contrib = F.col("w") * F.exp(-F.pow(at - F.col("x"), 2) / F.lit(2 * h * h))
-    sums = pairs.select("x", "w", points).groupBy("grid").agg(F.sum(contrib).alias("_s"))
     density = F.col("_s") * F.lit(norm)
-    return sums.select(F.col("grid").cast("int").alias("grid"), at.alias("x"), density.alias("density"),
+    return sums.select("grid", at.alias("x"), density.alias("density"),
                        (density * F.lit(n * (hi - lo) / bins)).alias("count_scaled"))
 
 
 def box_stats(df: DataFrame, col: str, by: str | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts, over all
     rows (scope all) and per exact value of ``by`` (scope by its name; null a group)."""
-    scope_name = by or "group"
-    vals = df.select(F.col(col).cast("double").alias("v"),
-                     (F.col(by) if by else F.lit(None).cast("string")).alias("grp")).where(F.col("v").isNotNull())
-    per_value = vals.groupBy("grp", "v").agg(F.count(F.lit(1)).alias("n"))
-    scoped = per_value.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("grp"), "v", "n")
+    group = F.col(by) if by else F.lit(None).cast("string")
+    per_value = (df.select(group.alias("grp"), F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull())
+                 .groupBy("grp", "value").agg(F.count(F.lit(1)).alias("n")))
+    # Equal structs may hold nulls, so the group without a name joins like any other.
+    scopes = [F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("grp"))]
     if by:
-        scoped = scoped.unionByName(per_value.select(F.lit(scope_name).alias("scope"), "grp", "v", "n"))
-    scoped = scoped.groupBy("scope", "grp", "v").agg(F.sum("n").alias("n"))
-    quart = (scoped.groupBy("scope", "grp")
-             .agg(F.sum("n").cast("bigint").alias("count"),
-                  F.percentile(F.col("v"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("n")).alias("_q"))
-             .select("scope", "grp", "count", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3")))
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = quart.select(F.col("scope").alias("_s"), F.col("grp").alias("_g"),
-                          (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
-                          (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
-    # Per-group fences join back to the (group, value, count) table, which holds one
-    # row per distinct value, not per input row.
-    joined = scoped.join(fences, (F.col("scope") == F.col("_s")) & F.col("grp").eqNullSafe(F.col("_g")))
-    inside_lo = F.col("v") >= F.col("_lo")
-    inside_hi = F.col("v") <= F.col("_hi")
-    whiskers = (joined.groupBy(F.col("_s"), F.col("_g"))
-                .agg(F.min(F.when(inside_lo, F.col("v"))).alias("lower_whisker"),
-                     F.max(F.when(inside_hi, F.col("v"))).alias("upper_whisker"),
-                     F.sum(F.when(~inside_lo | ~inside_hi, F.col("n")).otherwise(0)).cast("bigint").alias("outliers")))
-    out = quart.join(whiskers, (F.col("scope") == F.col("_s")) & F.col("grp").eqNullSafe(F.col("_g")))
-    return out.select("scope", "grp", F.col("count").alias("n"), "q1", "median", "q3", "iqr",
-                      "lower_whisker", "upper_whisker", "outliers")
+        scopes.append(F.struct(F.lit(by).alias("scope"), F.col("grp").alias("grp")))
+    ranked = ranked_values(per_value.select(F.explode(F.array(*scopes)).alias("item"), "value", "n")
+                           .groupBy("item", "value").agg(F.sum("n").alias("n")))
+    boxes = exact_summary(ranked).select(
+        "item", F.col("count").alias("total"), F.col("q25").alias("q1"), F.col("q50").alias("median"), F.col("q75").alias("q3"),
+        (F.col("q75") - F.col("q25")).alias("iqr"))
+    above = F.col("value") >= F.col("q1") - 1.5 * F.col("iqr")
+    below = F.col("value") <= F.col("q3") + 1.5 * F.col("iqr")
+    return (ranked.join(boxes, "item").groupBy("item", "total", "q1", "median", "q3", "iqr")
+            .agg(F.min(F.when(above, F.col("value"))).alias("lower_whisker"),
+                 F.max(F.when(below, F.col("value"))).alias("upper_whisker"),
+                 F.sum(F.when(above & below, 0).otherwise(F.col("n"))).cast("bigint").alias("outliers"))
+            .select("item.scope", "item.grp", F.col("total").cast("bigint").alias("n"), "q1", "median", "q3", "iqr",
+                    "lower_whisker", "upper_whisker", "outliers"))
+
 
 def scatter_points(df: DataFrame, key: str, x: str, y: str, hue: str | None = None) -> DataFrame:
     """Every row with both coordinates present, with an optional group column."""
@@ -210,3 +271,7 @@ def scatter_points(df: DataFrame, key: str, x: str, y: str, hue: str | None = No
             .select(key, F.col(x).alias("x"), F.col(y).alias("y"),
                     (F.col(hue) if hue else F.lit(None).cast("string")).alias("hue")))
 
+
+def first_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the smallest key, in its order, to look at."""
+    return df.orderBy(key).limit(n)
