@@ -130,10 +130,14 @@ def recipe_b_numeric(df: DataFrame) -> list[str]:
     return cols + (["launched_year"] if "launched_year" in df.columns else [])
 
 
+def fill_catalog_b(df: DataFrame) -> DataFrame:
+    """Recipe B without its last step: parse in place, then fill numeric gaps with means
+    and text gaps with modes. Every row stays."""
+    filled = impute_mean(recipe_b_parse(df), recipe_b_numeric(df))
+    return impute_mode(filled, [c for c in TEXT_COLUMNS if c in df.columns])
+
+
 def clean_catalog_b(df: DataFrame, key: str = "row_id") -> DataFrame:
     """Recipe B: parse in place, fill numeric gaps with means and text gaps with modes
     (statistics over all rows, copies included), then drop repeated rows."""
-    parsed = recipe_b_parse(df)
-    filled = impute_mean(parsed, recipe_b_numeric(df))
-    filled = impute_mode(filled, [c for c in TEXT_COLUMNS if c in df.columns])
-    return drop_duplicate_rows(filled, key)
+    return drop_duplicate_rows(fill_catalog_b(df), key)

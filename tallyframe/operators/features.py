@@ -60,6 +60,21 @@ def one_hot_long(df: DataFrame, cols: Sequence[str], key: str,
             .select(key, "_e.feature", F.col("_e.value").cast("int").alias("value")))
 
 
+def encode_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` with ``cols`` replaced by ``indicators``: the names of the row's indicators
+    that are 1. All others are 0, so a row's size does not grow with the number of levels."""
+    names = [F.concat(F.lit(f"{c}_"), F.col(c)) for c in cols]
+    return df.withColumn("indicators", F.array_compact(F.array(*names))).drop(*cols)
+
+
+def choose_target(columns: Sequence[str], preferred: str, prefix: str) -> str:
+    """``preferred`` if it is there, else the first column whose name starts with ``prefix``."""
+    candidates = [c for c in columns if c.startswith(prefix)]
+    if not candidates:
+        raise ValueError(f"no column starts with {prefix}, so there is no target to predict")
+    return preferred if preferred in candidates else candidates[0]
+
+
 def split_digest(key: str, seed: int) -> F.Column:
     """Lower-case hex MD5 of '<seed>:<key>' used to order rows for the split."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))

@@ -9,6 +9,8 @@ drops repeated rows. The price model is fitted on recipe B's output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,9 @@ from tallyframe.sources.tables import read_table
 
 KEY = "row_id"
 TARGET = "launched_price_usa"
-# Numeric model inputs (unscaled) and the categorical columns expanded to indicators.
-MODEL_NUMERIC = ["mobile_weight", "ram", "front_camera", "back_camera", "battery_capacity",
-                 "screen_size", "launched_year"]
+# Categorical model inputs, expanded to indicators, and text that is no input.
 MODEL_CATEGORICAL = ["company_name", "processor"]
+FREE_TEXT = ["model_name"]
 SCALED_COLUMNS = ["mobile_weight", "ram", "front_camera", "back_camera", "battery_capacity", "screen_size",
                   "launched_price_pakistan", "launched_price_india", "launched_price_china",
                   "launched_price_usa", "launched_price_dubai"]
@@ -179,6 +180,28 @@ def phone_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return FT.train_test_split(clean_b(spark, folder), KEY, test_size=0.2, seed=42)
 
 
+def model_columns(columns: list[str]) -> tuple[str, list[str]]:
+    """The price model's target and its numeric features, chosen from the table's columns:
+    every column but the key, the prices and text."""
+    target = FT.choose_target(columns, TARGET, C.PRICE_PREFIX)
+    others = {KEY, *FREE_TEXT, *MODEL_CATEGORICAL}
+    return target, [c for c in columns if c not in others and not c.startswith(C.PRICE_PREFIX)]
+
+
+def feature_roles(clean: DataFrame) -> DataFrame:
+    """The role (target, feature, excluded) of every column of the encoded catalogue."""
+    target, numeric = model_columns(clean.columns)
+    fixed = [(c, "target" if c == target else "feature" if c in numeric else "excluded")
+             for c in clean.columns if c != KEY and c not in MODEL_CATEGORICAL]
+    indicators = (FT.encode_levels(clean, MODEL_CATEGORICAL).select(F.explode("indicators").alias("column_name")).distinct()
+                  .withColumn("role", F.lit("feature")))
+    return clean.sparkSession.createDataFrame(fixed, "column_name string, role string").unionByName(indicators)
+
+
+def phone_feature_select(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_roles(clean_b(spark, folder))
+
+
 class PriceModelRun:
     """Everything the price model job produces, built once per run: the cleaned table
     (materialised), its split, the fitted model and the test predictions."""
@@ -194,14 +217,14 @@ class PriceModelRun:
         labelled = self.clean.join(self.split, KEY)
         self.train = labelled.where(F.col("split") == "train")
         self.test = labelled.where(F.col("split") == "test")
-        self.model = R.fit_linear(self.train, MODEL_NUMERIC, self.levels, TARGET)
+        target, numeric = model_columns(self.clean.columns)
+        self.model = R.fit_linear(self.train, numeric, self.levels, target)
         self.coefficients = spark.createDataFrame(self.model.coefficient_rows(), "feature string, coefficient double")
         self.coefficients.coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/coefficients")
         self.predictions = R.predict_linear(self.model, self.test, KEY)
 
     def write_features(self) -> None:
-        FT.one_hot_long(self.clean, MODEL_CATEGORICAL, KEY, self.levels).write.mode("overwrite").parquet(
-            f"{self.out_dir}/encoded")
+        FT.encode_levels(self.clean, MODEL_CATEGORICAL).write.mode("overwrite").parquet(f"{self.out_dir}/encoded")
 
 
 def phone_price_fit_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,6 +257,23 @@ def phone_price_model(spark: SparkSession, folder: str) -> DataFrame:
         "rows bigint, train_rows bigint, test_rows bigint, features int, mse double, r2 double")
 
 
+def phone_missing_price_estimates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """An estimated US price for every catalogue row without one, from the price model;
+    null when no row has a price to learn from."""
+    out_dir = out_dir or work_dir(spark, "phone_missing_price_estimates")
+    stored = catalog(spark, folder)
+    priced = P.price_b(TARGET).isNotNull()
+    if stored.where(priced).isEmpty():
+        estimate = F.lit(None).cast("double")
+    else:
+        estimate = R.prediction(PriceModelRun(spark, folder, f"{out_dir}/model").model)
+    named = stored.withColumns({"_company": F.col("company_name"), "_model": F.col("model_name"), "_priced": priced})
+    (C.fill_catalog_b(named).where(~F.col("_priced"))
+     .select(KEY, F.col("_company").alias("company_name"), F.col("_model").alias("model_name"), estimate.alias("estimate"))
+     .write.mode("overwrite").parquet(f"{out_dir}/estimates"))
+    return spark.read.parquet(f"{out_dir}/estimates")
+
+
 # --- the whole first-recipe job -----------------------------------------------------
 
 def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -250,6 +290,7 @@ def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | No
     keyed = (rows.withColumn(KEY, F.col("file_id") * F.lit(1 << 32) + F.col("line"))
              .withColumn("launched_year", F.col("launched_year").try_cast("bigint"))
              .drop("file_id", "line"))
+    PR.first_rows(keyed, KEY).write.mode("overwrite").parquet(f"{out_dir}/first_rows")
     PR.profile_schema(keyed).write.mode("overwrite").parquet(f"{out_dir}/schema")
     PR.null_counts(keyed).write.mode("overwrite").parquet(f"{out_dir}/nulls")
     PR.duplicate_count(keyed, exclude=[KEY]).write.mode("overwrite").parquet(f"{out_dir}/duplicates")
@@ -265,3 +306,44 @@ def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | No
     PR.scatter_points(clean, KEY, "Weight", "USA_Price", "company_name").write.mode("overwrite").parquet(
         f"{out_dir}/scatter")
     return spark.read.parquet(f"{out_dir}/summary")
+
+
+# --- the second recipe's profile ------------------------------------------------------
+
+def _chart(name: str, table: DataFrame, item: str, measures: list[str]) -> DataFrame:
+    """A chart's table in long form: one row per item and measure."""
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return (table.select(F.lit(name).alias("chart"), F.col(item).cast("string").alias("item"), F.explode(values).alias("v"))
+            .select("chart", "item", "v.measure", "v.value"))
+
+
+def phone_catalog_analysis_b(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Inspect the catalogue, clean it with recipe B, encode it, and write the table behind
+    every chart. Returns all charts in long form: chart, item, measure, value."""
+    out_dir = out_dir or work_dir(spark, "phone_catalog_analysis_b")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    raw = catalog(spark, folder)
+    stored("columns", PR.profile_schema(raw).withColumn("nulls", F.col("rows") - F.col("non_null")))
+    clean = stored("clean", C.clean_catalog_b(raw, KEY))
+    for name, table in (("raw", raw), ("clean", clean), ("encoded", FT.encode_levels(clean, MODEL_CATEGORICAL))):
+        stored(f"first_rows_{name}", PR.first_rows(table, KEY))
+    stored("scatter", clean.select(KEY, "battery_capacity", TARGET, "company_name"))
+
+    numeric = C.recipe_b_numeric(clean)
+    correlation = stored("correlation", PR.correlation_matrix(clean, numeric))
+    charts = [
+        _chart("summary", stored("summary", PR.describe_numeric(clean, numeric)), "column_name",
+               ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        correlation.select(F.lit("correlation").alias("chart"), F.col("col_x").alias("item"), F.col("col_y").alias("measure"),
+                           F.col("corr").alias("value")),
+        _chart("price_histogram", stored("price_histogram", PR.histogram(clean, TARGET)), "bin", ["lower", "upper", "count"]),
+        _chart("price_density", stored("price_density", PR.density_curve(clean, TARGET)), "grid", ["x", "density", "count_scaled"]),
+    ]
+    for name, column in (("battery_by_company", "battery_capacity"), ("price_by_company", TARGET)):
+        boxes = stored(name, PR.box_stats(clean, column, by="company_name").where("scope = 'company_name'"))
+        charts.append(_chart(name, boxes, "grp", ["n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"]))
+    return reduce(DataFrame.unionByName, charts)

@@ -123,6 +123,24 @@ def student_requests_apply(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/students")
 
 
+def students_change_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every student who was ever in the table, with when the log added and removed them:
+    added_at is null for those there from the start, removed_at for those still there."""
+    out_dir = out_dir or work_dir(spark, "students_change_history")
+    table = students(spark, folder)
+    reqs = unique_requests(requests(spark, folder))
+    added = accepted_posts(reqs, max_key(table)).select(*STUDENT_COLS, F.struct("received_at", "request_id").alias("added"))
+    ever = table.withColumn("added", F.lit(None).cast(added.schema["added"].dataType)).unionByName(added)
+    deletes = delete_targets(reqs).select("target", F.struct("received_at", "request_id").alias("deleted"))
+    removed = (ever.select("student_id", "added").join(deletes, F.col("student_id") == F.col("target"))
+               .where(F.col("added").isNull() | (F.col("deleted") > F.col("added")))
+               .groupBy("student_id").agg(F.min("deleted").alias("removed")))
+    (ever.join(removed, "student_id", "left")
+     .select(*STUDENT_COLS, F.col("added.received_at").alias("added_at"), F.col("removed.received_at").alias("removed_at"))
+     .write.mode("overwrite").parquet(f"{out_dir}/history"))
+    return spark.read.parquet(f"{out_dir}/history")
+
+
 def students_append_with_ids(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """New keys for every accepted add request; the table plus the new rows is written
     as a new snapshot."""

@@ -16,7 +16,11 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyframe.session import work_dir
+from tallyframe.sources.tables import read_table
 
 CATALOG_COLUMNS = ["company_name", "model_name", "mobile_weight", "ram", "front_camera", "back_camera",
                    "processor", "battery_capacity", "screen_size", "launched_price_pakistan",
@@ -85,6 +89,35 @@ def read_catalog_files(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 
 def catalog_files_read(spark: SparkSession, folder: str) -> DataFrame:
-    from tallyframe.sources.tables import read_table
-
     return read_catalog_files(spark, read_table(spark, folder, "catalog_files"))
+
+
+def same_name(col: str) -> Column:
+    """A name as it is compared: lower case, no white space at either end; null if blank."""
+    bare = F.regexp_replace(F.lower(col), r"(?U)^\s+|\s+\z", "")
+    return F.when(bare != "", bare)
+
+
+def newest_records(records: DataFrame) -> DataFrame:
+    """Each phone's newest record, whole, with the number of its records. A phone is a
+    company and model name; ``records`` has the catalogue columns, file_id, line, modified_at."""
+    age = ["modified_at", "file_id", "line"]
+    phones = records.groupBy(same_name("company_name").alias("_company"), same_name("model_name").alias("_model"))
+    newest = phones.agg(F.max(F.struct(*age, *CATALOG_COLUMNS)).alias("r"), F.count(F.lit(1)).alias("records"))
+    year = F.when(F.col("r.launched_year").rlike(r"^[0-9]+\z"), F.col("r.launched_year").try_cast("bigint"))
+    return newest.select("r.file_id", "r.line", "r.modified_at", *[f"r.{c}" for c in CATALOG_COLUMNS if c != "launched_year"],
+                         year.alias("launched_year"), "records")
+
+
+def catalog_files_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One current catalogue from all exports. Records that name no phone are set aside in
+    ``out_dir/unnamed``."""
+    out_dir = out_dir or work_dir(spark, "catalog_files_merge")
+    files = read_table(spark, folder, "catalog_files")
+    read_catalog_files(spark, files).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    named = same_name("company_name").isNotNull() & same_name("model_name").isNotNull()
+    records.where(~named).write.mode("overwrite").parquet(f"{out_dir}/unnamed")
+    dated = records.where(named).join(files.select("file_id", "modified_at"), "file_id")
+    newest_records(dated).write.mode("overwrite").parquet(f"{out_dir}/catalogue")
+    return spark.read.parquet(f"{out_dir}/catalogue")

@@ -24,7 +24,8 @@ def test_catalogue_file_records(spark):
 
 def test_request_body_is_one_complete_object(spark, tmp_path):
     bodies = {'{"name": "a"}': True, ' {"name": "a"} ': True, "{}": True, '{"name": "a"} trailing': False, '{"name": "a"}{"b": 1}': False,
-              '{"name": "a"},{"b": 1}': False, '{"name": "a"}]': False, '["name"]': False, '{"name": ': False, "": False}
+              '{"name": "a"},{"b": 1}': False, '{"name": "a"}]': False, '["name"]': False, '{"name": ': False, "": False,
+              '{"name": "a", "name": "b"}': True, "{'name': 'a'}": False, '{"name": "a"},0]': False, "null": False}
     folder = str(tmp_path)
     rows = [(k, None, "POST", "/api/students", body) for k, body in enumerate(bodies)]
     table = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, method string, path string, body string")
@@ -32,6 +33,7 @@ def test_request_body_is_one_complete_object(spark, tmp_path):
     found = {r["request_id"]: r for r in students.student_request_bodies(spark, folder).collect()}
     assert [found[k]["parsed"] for k in range(len(bodies))] == list(bodies.values())
     assert found[0]["name"] == found[1]["name"] == "a" and found[3]["name"] is None
+    assert found[10]["name"] == "b"
 
 
 def test_headline_text_nodes_are_stripped_whole():
