@@ -1,10 +1,10 @@
 """Linear softmax heads over feature vectors: fitting, class-mean stand-in heads,
-prediction, cross-entropy metrics, and full-batch Adam training with a per-epoch
+prediction, cross-entropy metrics, and mini-batch Adam training with a per-epoch
 history and the best checkpoint.
 
 Weights are model-sized (classes x features); they travel to the tasks inside the
-task closure, and every pass over the rows is a Spark job whose per-task partial sums
-(gradient, loss, correct count) are added by a Spark aggregation.
+task closure, and every pass over the rows is a Spark job whose per-task results
+(weights, loss, correct count) are added by a Spark aggregation.
 """
 
 from __future__ import annotations
@@ -13,23 +13,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_ROWS = 32
+TASK_ROWS = 2048
+MOST_TASKS = 1000
+DECAY = (0.9, 0.999)
+
 
 def class_means(df: DataFrame, features: str, label: str) -> tuple[list[int], np.ndarray]:
     """Labels present (ascending) and the element-wise mean vector of each."""
     rows = (df.where(F.col(features).isNotNull() & F.col(label).isNotNull())
-            .select(label, F.posexplode(features).alias("pos", "x"))
-            .groupBy(label, "pos").agg(F.avg(F.col("x").cast("double")).alias("m"))
-            .collect())
-    labels = sorted({r[label] for r in rows})
-    dim = max((r["pos"] for r in rows), default=-1) + 1
-    means = np.zeros((len(labels), dim))
-    where = {lab: i for i, lab in enumerate(labels)}
-    for r in rows:
-        means[where[r[label]], r["pos"]] = r["m"]
-    return labels, means
+            .select(label, array_to_vector(F.col(features)).alias("x"))
+            .groupBy(label).agg(Summarizer.mean(F.col("x")).alias("mean")).orderBy(label).collect())
+    return [r[label] for r in rows], np.array([r["mean"].toArray() for r in rows])
 
 
 def linear_scores(features: str, weights: np.ndarray, bias: np.ndarray) -> Column:
@@ -62,86 +62,90 @@ def cross_entropy(scores: Column, label_pos: Column) -> Column:
     return lse - F.element_at(scores, label_pos + 1)
 
 
-def softmax_pass(rows: DataFrame, w: np.ndarray, b: np.ndarray) -> dict:
-    """One pass over rows tagged with ``phase`` (0 train, 1 validation): per phase the
-    summed cross-entropy, correct count and n, and the gradient of the summed training
-    loss. Each task works with numpy; Spark adds the per-task partial sums."""
-    k, d = w.shape
-
+def softmax_gradient(x: np.ndarray, y: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, float, int]:
+    """Gradient of the mean cross-entropy of ``head`` (classes x features, the bias last),
+    with the summed loss and the number of right predictions."""
+    x = np.column_stack([x, np.ones(len(x))])
+    scores = x @ head.T
+    scores -= scores.max(axis=1, keepdims=True)
+    chances = np.exp(scores)
+    chances /= chances.sum(axis=1, keepdims=True)
+    rows = np.arange(len(y))
+    loss = -np.log(np.clip(chances[rows, y], 1e-300, None)).sum()
+    right = int((scores.argmax(axis=1) == y).sum())
+    chances[rows, y] -= 1.0
+    return chances.T @ x / max(len(y), 1), float(loss), right
+
+
+def train_epoch(rows: DataFrame, state: np.ndarray, steps: float, epoch: int,
+                lr: float) -> tuple[np.ndarray, float, np.ndarray]:
+    """One epoch of Adam over (features, y, training) rows. ``state`` stacks the head and its
+    two moments after ``steps`` steps. Every task starts from it, takes a step per BATCH_ROWS training rows in a new
+    order, and Spark averages the tasks' states by their number of rows.
+
+    Returns the new state, its steps and, for validation and training rows, the summed loss, right
+    predictions and rows. Validation rows are scored with the head that the epoch starts from.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gw = np.zeros((k, d))
-        gb = np.zeros(k)
-        stats = np.zeros((2, 3))
+        head, first, second = state.copy()
+        totals = np.zeros((2, 3))
+        order = np.random.default_rng(epoch)
+        step = steps
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            y = pdf["y"].to_numpy().astype(np.int64)
-            phase = pdf["phase"].to_numpy().astype(np.int64)
-            z = x @ w.T + b
-            z -= z.max(axis=1, keepdims=True)
-            p = np.exp(z)
-            p /= p.sum(axis=1, keepdims=True)
-            nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
-            hit = np.argmax(z, axis=1) == y
-            for ph in (0, 1):
-                m = phase == ph
-                stats[ph] += (nll[m].sum(), hit[m].sum(), m.sum())
-            t = phase == 0
-            pt = p[t]
-            pt[np.arange(t.sum()), y[t]] -= 1.0
-            gw += pt.T @ x[t]
-            gb += pt.sum(axis=0)
-        yield pd.DataFrame({"s": [stats.ravel().tolist()], "g": [np.concatenate([gw.ravel(), gb]).tolist()]})
-
-    parts = rows.mapInPandas(run, "s array<double>, g array<double>")
-
-    def add(col: str, width: int):
-        return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), width),
-                           lambda acc, v: F.zip_with(acc, v, lambda a, c: a + c))
-    # Element-wise sums over the per-task rows (one row per task).
-    agg = parts.agg(add("s", 6).alias("s"), add("g", k * d + k).alias("g")).first()
-    st = np.array(agg["s"]).reshape(2, 3)
-    g = np.array(agg["g"])
-    return {"train": tuple(st[0]), "val": tuple(st[1]), "gw": g[:k * d].reshape(k, d), "gb": g[k * d:]}
+            for training, part in pdf.groupby("training"):
+                x, y = np.stack(part["features"].to_numpy()).astype(np.float64), part["y"].to_numpy()
+                if not training:
+                    _, loss, right = softmax_gradient(x, y, state[0])
+                    totals[0] += loss, right, len(y)
+                    continue
+                places = order.permutation(len(y))
+                for start in range(0, len(y), BATCH_ROWS):
+                    chosen = places[start:start + BATCH_ROWS]
+                    gradient, loss, right = softmax_gradient(x[chosen], y[chosen], head)
+                    totals[1] += loss, right, len(chosen)
+                    step += 1
+                    first = DECAY[0] * first + (1 - DECAY[0]) * gradient
+                    second = DECAY[1] * second + (1 - DECAY[1]) * gradient ** 2
+                    head = head - lr * (first / (1 - DECAY[0] ** step)) / (np.sqrt(second / (1 - DECAY[1] ** step)) + 1e-8)
+        values = np.concatenate([np.append(np.stack([head, first, second]), step) * totals[1, 2], totals.ravel()])
+        yield pd.DataFrame({"place": np.arange(len(values)), "value": values})
+
+    sums = rows.mapInPandas(run, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    values = np.array([r["value"] for r in sums.orderBy("place").collect()])
+    totals = values[-6:].reshape(2, 3)
+    if not totals[1, 2]:
+        return state, steps, totals
+    mean = values[:-6] / totals[1, 2]
+    return mean[:-1].reshape(state.shape), float(mean[-1]), totals
 
 
 def train_softmax_adam(train: DataFrame, val: DataFrame, features: str, label: str, n_classes: int,
-                       epochs: int = 25, lr: float = 0.001, betas=(0.9, 0.999), eps: float = 1e-8):
-    """Full-batch Adam on the mean cross-entropy from zero weights. Returns the history
-    rows (epoch, phase, loss, accuracy) and the weights after each epoch (epoch 0 is
-    the initial weights). Train metrics are measured at the weights an epoch starts
-    from, validation metrics at the weights it ends with; since epoch e's validation
-    and epoch e + 1's training use the same weights, one pass serves both."""
-    rows = (train.select(F.col(features).alias("features"), F.col(label).alias("y"), F.lit(0).alias("phase"))
-            .unionByName(val.select(F.col(features).alias("features"), F.col(label).alias("y"),
-                                    F.lit(1).alias("phase")))
-            .persist())
-    dim = len(rows.select("features").first()[0])
-    w = np.zeros((n_classes, dim))
-    b = np.zeros(n_classes)
-    mw, vw, mb, vb = np.zeros_like(w), np.zeros_like(w), np.zeros_like(b), np.zeros_like(b)
-    history, weights = [], [(0, w.copy(), b.copy())]
-
-    def rate(total):
-        loss, correct, n = total
-        return (float(loss / n), float(correct / n)) if n else (0.0, 0.0)
-
-    s = softmax_pass(rows, w, b)
-    for epoch in range(1, epochs + 1):
-        history.append((epoch, "train", *rate(s["train"])))
-        n = max(s["train"][2], 1)
-        gw, gb = s["gw"] / n, s["gb"] / n
-        mw = betas[0] * mw + (1 - betas[0]) * gw
-        vw = betas[1] * vw + (1 - betas[1]) * gw ** 2
-        mb = betas[0] * mb + (1 - betas[0]) * gb
-        vb = betas[1] * vb + (1 - betas[1]) * gb ** 2
-        c1, c2 = 1 - betas[0] ** epoch, 1 - betas[1] ** epoch
-        w = w - lr * (mw / c1) / (np.sqrt(vw / c2) + eps)
-        b = b - lr * (mb / c1) / (np.sqrt(vb / c2) + eps)
-        s = softmax_pass(rows, w, b)
-        history.append((epoch, "val", *rate(s["val"])))
-        weights.append((epoch, w.copy(), b.copy()))
+                       epochs: int = 25, lr: float = 0.001):
+    """Mini-batch Adam on the cross-entropy from zero weights. Returns the history rows
+    (epoch, phase, loss, accuracy) and the weights after each epoch (epoch 0 is the initial
+    weights). Train metrics are running ones over the epoch, validation metrics those of the
+    weights it ends with; they are taken in the next epoch's pass over the rows."""
+    def tagged(df: DataFrame, training: bool) -> DataFrame:
+        return df.select(F.col(features).alias("features"), F.col(label).alias("y"), F.lit(training).alias("training"))
+
+    # Enough rows in each task for many steps between two averages.
+    tasks = min(max(train.count() // TASK_ROWS, 1), MOST_TASKS)
+    rows = tagged(train, True).unionByName(tagged(val, False)).repartition(tasks).persist()
+    some = rows.select(F.size("features")).first()
+    state, steps = np.zeros((3, n_classes, (some[0] if some else 0) + 1)), 0.0
+    history, weights = [], [(0, state[0, :, :-1], state[0, :, -1])]
+
+    def rates(total: np.ndarray) -> tuple[float, float]:
+        loss, right, n = total
+        return (float(loss / n), float(right / n)) if n else (0.0, 0.0)
+
+    for epoch in range(1, epochs + 2):
+        state, steps, (validation, training) = train_epoch(rows, state, steps, epoch, lr)
+        if epoch > 1:
+            history.append((epoch - 1, "val", *rates(validation)))
+        if epoch <= epochs:
+            history.append((epoch, "train", *rates(training)))
+            weights.append((epoch, state[0, :, :-1], state[0, :, -1]))
     rows.unpersist()
     return history, weights
 

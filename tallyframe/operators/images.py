@@ -24,6 +24,10 @@ CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_STD = (0.229, 0.224, 0.225)
 
 
+INDEX_SCHEMA = ("image_id bigint, path string, split string, class_name string, content binary, "
+                "width int, height int, decodable boolean")
+
+
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         ws, hs, ok = [], [], []
@@ -33,13 +37,13 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ws.append(head[0] if head else None)
             hs.append(head[1] if head else None)
             ok.append(png.is_complete(data))
-        yield pdf.drop(columns=["content"]).assign(
+        yield pdf.assign(
             width=pd.array(ws, dtype="Int32"), height=pd.array(hs, dtype="Int32"), decodable=ok)
 
 
-def index_images(files: DataFrame) -> DataFrame:
-    """(image_id, path, split, class_name, label, width, height, decodable) for files
-    at ``<train|val>/<class>/<name>.png`` (extension in any case). label is the class's
+def index_images(files: DataFrame, with_content: bool = False) -> DataFrame:
+    """(image_id, path, split, class_name, label, width, height, decodable), and content if
+    asked for, so that later steps need not read the files again. Files are those at ``<train|val>/<class>/<name>.png`` (extension in any case). label is the class's
     place in the code-point-sorted list of classes that have training images."""
     placed = (files.where(F.col("path").rlike(PATH_FORM) & F.lower(F.col("path")).endswith(".png"))
               .select("image_id", "path", "content",
@@ -48,10 +52,10 @@ def index_images(files: DataFrame) -> DataFrame:
     # The class list has one row per class; its window runs over that small table.
     classes = (placed.where(F.col("split") == "train").select("class_name").distinct()
                .withColumn("label", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("int")))
-    headers = placed.select("image_id", "path", "split", "class_name", "content").mapInPandas(
-        _header_batches, "image_id bigint, path string, split string, class_name string, width int, height int, decodable boolean")
+    headers = placed.select("image_id", "path", "split", "class_name", "content").mapInPandas(_header_batches, INDEX_SCHEMA)
     return (headers.join(classes, "class_name", "left")
-            .select("image_id", "path", "split", "class_name", "label", "width", "height", "decodable"))
+            .select("image_id", "path", "split", "class_name", "label", "width", "height", "decodable",
+                    *(["content"] if with_content else [])))
 
 
 def split_counts(index: DataFrame) -> DataFrame:
@@ -88,13 +92,15 @@ def _preprocess_batches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterato
     return run
 
 
-def preprocess_images(files_with_index: DataFrame, size: int = SIZE, flip_seed: int = 42) -> DataFrame:
-    """Decode, resize to size x size (bilinear), flip about half of the training images,
+def preprocess_images(files_with_index: DataFrame, size: int = SIZE, flip_seed: int | None = 42) -> DataFrame:
+    """Decode, resize to size x size (bilinear), flip about half of the training images
+    (none without ``flip_seed``),
     scale to [0, 1] and normalise per channel. pixels holds the channel-first image as
     little-endian float32 bytes (3 * size * size values), which moves through Arrow as
     one buffer per image; files that do not decode are left out."""
+    flipped = F.lit(False) if flip_seed is None else flip_flag("path", "split", flip_seed)
     rows = (files_with_index.where(F.col("decodable"))
-            .select("image_id", "split", "label", "content", flip_flag("path", "split", flip_seed).alias("flipped")))
+            .select("image_id", "split", "label", "content", flipped.alias("flipped")))
     schema = "image_id bigint, split string, label int, flipped boolean, pixels binary"
     return rows.mapInPandas(_preprocess_batches(size), schema).where(F.col("pixels").isNotNull())
 

@@ -40,14 +40,9 @@ def image_split_counts(spark: SparkSession, folder: str) -> DataFrame:
     return IM.split_counts(image_files_index(spark, folder))
 
 
-def _indexed_with_content(spark: SparkSession, folder: str) -> DataFrame:
-    files = image_files(spark, folder)
-    return IM.index_images(files).join(files.select("image_id", "content"), "image_id")
-
-
 def image_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     """224 x 224 normalised pixels (channel-first) of every decodable image."""
-    return IM.preprocess_images(_indexed_with_content(spark, folder))
+    return IM.preprocess_images(IM.index_images(image_files(spark, folder), with_content=True))
 
 
 def image_embed(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,21 +157,38 @@ def image_classifier_training(spark: SparkSession, folder: str, out_dir: str | N
     the head with its history, keep the best weights. Returns the history with a flag
     on the best epoch's rows."""
     out_dir = out_dir or work_dir(spark, "image_classifier_training")
-    files = image_files(spark, folder)
-    index = IM.index_images(files)
-    index.write.mode("overwrite").parquet(f"{out_dir}/index")
-    indexed = spark.read.parquet(f"{out_dir}/index").join(files.select("image_id", "content"), "image_id")
-    IM.embed_images(IM.preprocess_images(indexed)).write.mode("overwrite").parquet(f"{out_dir}/features")
+    index = IM.index_images(image_files(spark, folder), with_content=True)
+    index.drop("content").write.mode("overwrite").parquet(f"{out_dir}/index")
+    IM.embed_images(IM.preprocess_images(index)).write.mode("overwrite").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
     hist, best, _ = train_head(spark, feats, out_dir)
     save_best(spark, out_dir, best)
     return hist.withColumn("best", F.col("epoch") == F.lit(best))
 
 
-def nearest_mean_accuracy(df: DataFrame) -> float:
-    """Share of rows whose nearest class mean is their own class (a quick sanity figure)."""
-    labels, means = CL.class_means(df, "embedding", "label")
-    w, b = CL.mean_head(labels, means)
-    scored = _usable(df).select("label", CL.linear_scores("embedding", w, b).alias("_s"))
-    predicted, _ = CL.predict_from_scores(F.col("_s"), labels)
-    return float(scored.agg(F.avg((predicted == F.col("label")).cast("double"))).first()[0] or np.nan)
+def image_files_classify(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every decodable image with the class that the trained head gives it and how sure it is.
+    Images that do not decode are set aside in ``out_dir/undecodable``."""
+    out_dir = out_dir or work_dir(spark, "image_files_classify")
+    image_classifier_training(spark, folder, f"{out_dir}/training")
+    index = spark.read.parquet(f"{out_dir}/training/index")
+    index.where(~F.col("decodable")).select("image_id", "path", F.lit("not a whole, readable PNG").alias("reason")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/undecodable")
+    schema = "image_id bigint, class_name string, predicted_class string, confidence double"
+    if index.where("split = 'train' and decodable").isEmpty():
+        return spark.createDataFrame([], schema)
+    # One row per class, in the order of the scores.
+    head = spark.read.parquet(f"{out_dir}/training/best").orderBy("label").collect()
+    names = dict(index.where("split = 'train'").select("label", "class_name").distinct().collect())
+    content = IM.index_images(image_files(spark, folder), with_content=True)
+    vectors = IM.embed_images(IM.preprocess_images(content, flip_seed=None))
+    scores = CL.linear_scores("features", np.array([r["weights"] for r in head]), np.array([r["bias"] for r in head]))
+    scored = vectors.select("image_id", scores.alias("scores"))
+    place = F.array_position("scores", F.array_max("scores"))
+    classes = F.array(*[F.lit(names[r["label"]]) for r in head])
+    (scored.select("image_id", F.element_at(classes, place.cast("int")).alias("predicted_class"),
+                   F.exp(-CL.cross_entropy(F.col("scores"), (place - 1).cast("int"))).alias("confidence"))
+     .join(index.select("image_id", "class_name"), "image_id")
+     .select("image_id", "class_name", "predicted_class", "confidence")
+     .write.mode("overwrite").parquet(f"{out_dir}/predictions"))
+    return spark.read.parquet(f"{out_dir}/predictions")

@@ -277,19 +277,21 @@ def phone_missing_price_estimates(spark: SparkSession, folder: str, out_dir: str
 # --- the whole first-recipe job -----------------------------------------------------
 
 def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Read the raw catalogue files, inspect, clean with recipe A, describe, and write
-    every chart table. Returns the numeric summary of the cleaned catalogue."""
+    """Read the raw catalogue files into the catalogue table's rows, inspect, clean with
+    recipe A, describe, and write every chart table. Returns the numeric summary of the
+    cleaned catalogue."""
     from tallyframe.sources.catalog_files import read_catalog_files
 
     out_dir = out_dir or work_dir(spark, "phone_catalog_analysis_a")
     raw = read_catalog_files(spark, read_table(spark, folder, "catalog_files"))
     raw.write.mode("overwrite").parquet(f"{out_dir}/raw")
-    rows = spark.read.parquet(f"{out_dir}/raw")
-    # The files carry no row key and their year is text: number the rows by file and
-    # line and type the year, then follow recipe A.
-    keyed = (rows.withColumn(KEY, F.col("file_id") * F.lit(1 << 32) + F.col("line"))
-             .withColumn("launched_year", F.col("launched_year").try_cast("bigint"))
-             .drop("file_id", "line"))
+    # The files carry no row key and their year is text: number the rows by file and line,
+    # after the table's own rows, and type the year. Recipe A drops what both sides have.
+    stored = catalog(spark, folder)
+    exported = (spark.read.parquet(f"{out_dir}/raw")
+                .withColumn(KEY, (F.col("file_id") + 1) * F.lit(1 << 32) + F.col("line"))
+                .withColumn("launched_year", F.col("launched_year").try_cast("bigint")))
+    keyed = stored.unionByName(exported.select(stored.columns))
     PR.first_rows(keyed, KEY).write.mode("overwrite").parquet(f"{out_dir}/first_rows")
     PR.profile_schema(keyed).write.mode("overwrite").parquet(f"{out_dir}/schema")
     PR.null_counts(keyed).write.mode("overwrite").parquet(f"{out_dir}/nulls")

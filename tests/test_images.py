@@ -105,13 +105,45 @@ def test_training_history_and_best_epoch(spark, tmp_path):
     assert CL.best_epoch([(1, "val", 1.0, 0.0), (2, "val", 1.0, 0.0)]) == 0
 
 
+def test_training_separates_classes(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(0, 1, (5, 16))
+    rows = [("train" if i % 5 else "val", int(c), (centres[c] + rng.normal(0, 0.3, 16)).tolist())
+            for i, c in enumerate(rng.integers(0, 5, 6000))]
+    feats = spark.createDataFrame(rows, "split string, label int, features array<double>")
+    history = images.train_head(spark, feats, str(tmp_path))[0].where("phase = 'val'").orderBy("epoch").collect()
+    assert history[-1]["accuracy"] > 0.9 and history[-1]["loss"] < history[0]["loss"]
+
+
+def test_classify_by_colour(spark, tmp_path):
+    # Made-up images: each class has its own colour; one file is cut off.
+    colours = {"blue": (20, 40, 220), "green": (30, 200, 40), "red": (220, 30, 30)}
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(400):
+        name = list(colours)[i % 3]
+        pixels = np.clip(np.array(colours[name]) + rng.integers(-20, 20, (4, 4, 3)), 0, 255).astype(np.uint8)
+        rows.append((i, f"{'val' if i % 5 == 0 else 'train'}/{name}/img_{i}.png", _png(4, 4, pixels)))
+    rows.append((400, "val/red/img_400.png", rows[0][2][:-6]))
+    rows.append((401, "val/blue/copy.png", rows[1][2]))
+    spark.createDataFrame(rows, "image_id bigint, path string, content binary").write.parquet(f"{tmp_path}/in/image_files.parquet")
+    found = {r["image_id"]: r for r in images.image_files_classify(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert set(found) == set(range(400)) | {401}
+    val = [r for i, r in found.items() if i % 5 == 0]
+    assert np.mean([r["class_name"] == r["predicted_class"] for r in val]) > 0.9
+    assert all(1 / 3 <= r["confidence"] <= 1 for r in found.values())
+    assert found[1]["predicted_class"] == found[401]["predicted_class"]
+    assert np.isclose(found[1]["confidence"], found[401]["confidence"])
+    assert [r["image_id"] for r in spark.read.parquet(f"{tmp_path}/out/undecodable").collect()] == [400]
+
+
 def test_preprocess_and_embed(spark):
     px = np.zeros((2, 2, 3), dtype=np.uint8)
     px[:, 0] = (255, 255, 255)
     data = _png(2, 2, px)
     rows = [(i, f"{'train' if i % 2 else 'val'}/a/img_{i}.png", data) for i in range(1, 9)]
     files = spark.createDataFrame(rows, "image_id bigint, path string, content binary")
-    indexed = IM.index_images(files).join(files.select("image_id", "content"), "image_id")
+    indexed = IM.index_images(files, with_content=True)
     pre = IM.preprocess_images(indexed, size=8).collect()
     assert len(pre) == 8
     for r in pre:
