@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # (?U) makes \s match Unicode white space such as the no-break space.
 NUMBER_FORM = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 
+WHITE_SPACE = r"(?U)\s"
+
 # Currency codes that recipe A deletes from price text.
 PRICE_CODES = ["PKR", "INR", "CNY", "USD", "AED"]
 
@@ -26,27 +28,31 @@ def _c(col: Column | str) -> Column:
 
 def to_number(col: Column | str) -> Column:
     """Text holding exactly one decimal number, as a double; otherwise null."""
-    core = F.regexp_extract(_c(col), NUMBER_FORM, 1)
-    return F.when(core != "", core.cast("double"))
+    # Text without a number gives "", which is no double. Naming the text only once matters:
+    # these parsers nest, and each further mention would run all below it again.
+    return F.regexp_extract(_c(col), NUMBER_FORM, 1).try_cast("double")
 
 
-def delete_all(col: Column | str, *patterns: str) -> Column:
-    """Delete every match of each regular expression, in the given order."""
+def delete_all(col: Column | str, *texts: str) -> Column:
+    """Delete every occurrence of each text, in the given order."""
     out = _c(col)
-    for p in patterns:
-        out = F.regexp_replace(out, p, "")
+    for text in texts:
+        out = F.replace(out, F.lit(text), F.lit(""))
     return out
 
 
+def delete_matches(col: Column | str, pattern: str) -> Column:
+    return F.regexp_replace(_c(col), pattern, "")
+
+
 def first_match(col: Column | str, pattern: str) -> Column:
-    """The first match of ``pattern`` (group 0), or null when nothing matches."""
-    found = F.regexp_extract(_c(col), f"({pattern})", 1)
-    return F.when(found != "", found)
+    """The first match of ``pattern``, or empty text when nothing matches."""
+    return F.regexp_extract(_c(col), pattern, 0)
 
 
 def weight_a(col: Column | str) -> Column:
     """Keep ASCII digits and dots, then the first run of digits (174.5g gives 174)."""
-    return to_number(first_match(delete_all(col, r"[^0-9.]"), "[0-9]+"))
+    return to_number(first_match(delete_matches(col, r"[^0-9.]"), "[0-9]+"))
 
 
 def weight_b(col: Column | str) -> Column:
@@ -56,12 +62,12 @@ def weight_b(col: Column | str) -> Column:
 
 def ram_gb(col: Column | str) -> Column:
     """Delete GB, g, commas and white space, then read a number (8GB / 16GB gives null)."""
-    return to_number(delete_all(col, "GB", "g", ",", r"(?U)\s"))
+    return to_number(delete_matches(delete_all(col, "GB", "g", ","), WHITE_SPACE))
 
 
 def screen_a(col: Column | str) -> Column:
     """Delete 'inches', quotes and white space, then read a number."""
-    return to_number(delete_all(col, "inches", "\"", "'", r"(?U)\s"))
+    return to_number(delete_matches(delete_all(col, "inches", "\"", "'"), WHITE_SPACE))
 
 
 def screen_b(col: Column | str) -> Column:
@@ -72,7 +78,7 @@ def screen_b(col: Column | str) -> Column:
 def battery_a(col: Column | str) -> Column:
     """Delete 'mAh' and white space, take the first digits[,digits] run, then read a
     number, so a thousands comma gives null (3,600mAh gives null)."""
-    return to_number(first_match(delete_all(col, "mAh", r"(?U)\s"), "[0-9]+,?[0-9]*"))
+    return to_number(first_match(delete_matches(delete_all(col, "mAh"), WHITE_SPACE), "[0-9]+,?[0-9]*"))
 
 
 def battery_b(col: Column | str) -> Column:
@@ -87,7 +93,7 @@ def price_a(col: Column | str) -> Column:
 
 def price_b(col: Column | str) -> Column:
     """Keep only ASCII digits and dots, then read a number (Rs. 500 gives 0.5)."""
-    return to_number(delete_all(col, r"[^0-9.]"))
+    return to_number(delete_matches(col, r"[^0-9.]"))
 
 
 def first_number(col: Column | str) -> Column:
