@@ -97,7 +97,9 @@ def email_addresses(text: str) -> list[Span]:
 def base_personal_data(text: str) -> list[Span]:
     """Addresses, cards and phone numbers in their usual forms, leftmost first per kind."""
     found = email_addresses(text)
-    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    # Leading zeros go first, as numbers of thousands of digits can't be converted.
+    small = lambda part: len(part) <= 3 and int(part or 0) <= 255
+    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(small(p.lstrip("0")) for p in m[0].split("."))]
     for match in _CARD.finditer(text):
         number = match[0].replace(" ", "").replace("-", "")
         if 14 <= len(number) <= 19 and passes_luhn(number):
@@ -136,9 +138,22 @@ class Field:
         return np.array([[self.names.get(f, unseen) for f in fs] for fs in shape_features(tokens)])
 
     def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """The likeliest tags of each token sequence, by Viterbi over all sequences at once."""
+        """The likeliest tags of each token sequence."""
+        tags: list[np.ndarray] = [np.zeros(0, np.int8)] * len(sequences)
+        # Sequences decoded together differ in length by less than half, so that a very long
+        # one doesn't pad all others to its length.
+        groups: dict[int, list[int]] = {}
+        for k, tokens in enumerate(sequences):
+            if tokens:
+                groups.setdefault(len(tokens).bit_length(), []).append(k)
+        for group in groups.values():
+            for k, found in zip(group, self._viterbi([sequences[k] for k in group]), strict=True):
+                tags[k] = found
+        return tags
+
+    def _viterbi(self, sequences: list[list[str]]) -> list[np.ndarray]:
         size = np.array([len(s) for s in sequences])
-        scores = np.zeros((len(sequences), size.max(initial=0), len(TAGS)))
+        scores = np.zeros((len(sequences), size.max(), len(TAGS)))
         for k, tokens in enumerate(sequences):
             scores[k, :len(tokens)] = self.emit[self.rows(tokens)].sum(axis=1)
         best, back = scores[:, 0], np.zeros(scores.shape, np.int8)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +21,11 @@ Finder = Callable[[pa.Array], Iterator[tuple[int, list[Span], list[Span]]]]
 
 def free_spans(found: list[Span], taken: list[Span]) -> list[Span]:
     """The spans of ``found`` that overlap none in ``taken``."""
-    return [s for s in found if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
+    by_start = sorted((start, end) for _, start, end in taken)
+    starts = [start for start, _ in by_start]
+    reach = [0, *accumulate((end for _, end in by_start), max)]
+    # Of the taken spans that start before this one ends, none may reach into it.
+    return [s for s in found if reach[bisect_left(starts, s[2])] <= s[1]]
 
 
 def scan_texts(docs: DataFrame, kinds: list[str], make_finder: Callable[[], Finder]) -> DataFrame:
