@@ -17,22 +17,24 @@ def _rendered(turn: Column) -> Column:
     return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("\n"))
 
 
+def _joined(turns: Column) -> Column:
+    return F.array_join(F.transform(turns, _rendered), "")
+
+
 def _completion(turns: Column) -> Column:
     """The rendered turns with the spans, in code points, that a model should learn."""
-    empty = F.struct(F.lit("").alias("text"), F.lit(0).alias("length"),
-                     F.array().cast("array<struct<from:int,to:int>>").alias("spans"))
+    none = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<from:int,to:int>>").alias("spans"))
 
     def add(done: Column, turn: Column) -> Column:
-        text = _rendered(turn)
-        end = done["length"] + F.length(text)
         # Training starts after the role line and includes the line end that closes the turn.
         begin = done["length"] + F.length(turn["role"]) + 5
+        end = begin + F.length(turn["text"]) + 1
         span = F.array(F.struct(begin.alias("from"), end.alias("to")))
-        return F.struct(F.concat(done["text"], text).alias("text"), end.alias("length"),
-                        F.when(turn["role"] == LEARNED_ROLE, F.concat(done["spans"], span))
+        return F.struct(end.alias("length"), F.when(turn["role"] == LEARNED_ROLE, F.concat(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(turns, empty, add)
+    # The text is joined once; growing it turn by turn would copy long conversations over and over.
+    return F.struct(_joined(turns).alias("text"), F.aggregate(turns, none, add)["spans"].alias("spans"))
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     rest = lambda side: F.slice(side, F.col("shared_turns") + 1, F.greatest(F.size(side) - F.col("shared_turns"), F.lit(0)))
     made = (pairs.withColumn("shared_turns", shared)
             .withColumn("chosen", _completion(rest("one"))).withColumn("rejected", _completion(rest("two"))))
-    prompt = F.array_join(F.transform(F.slice("one", F.lit(1), F.col("shared_turns")), _rendered), "")
+    prompt = _joined(F.slice("one", F.lit(1), F.col("shared_turns")))
     return made.select("pair_id", "shared_turns", prompt.alias("prompt"),
                        F.col("chosen.text").alias("chosen"), F.col("chosen.spans").alias("chosen_spans"),
                        F.col("rejected.text").alias("rejected"), F.col("rejected.spans").alias("rejected_spans"))
