@@ -4,8 +4,9 @@ stream.
 Each micro-batch parses its good fetches (status 200, html present), picks per url the
 greatest (fetched_at, page_id), and replaces a url's blocks only when that fetch is
 newer than the one already held, so a fetch arriving late but stamped earlier changes
-nothing. The result is published as ``snap_<batch id>`` (latest fetch per url and its
-blocks); a replayed batch rebuilds the same snapshot from the same predecessor.
+nothing. The table has one row per url, its latest fetch with the blocks, in hashed buckets;
+``snap_<batch id>`` holds the buckets that the batch changed. A replayed batch rebuilds
+the same snapshot from the same predecessor.
 """
 
 from __future__ import annotations
@@ -15,41 +16,39 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import pages as PG
 from tallyframe.session import work_dir, write_text
-from tallyframe.streaming.snapshots import latest_snapshot, snapshot_path
+from tallyframe.streaming.snapshots import latest_snapshot, read_buckets, snapshot_path, write_buckets
 
 PAGE_SCHEMA = "page_id bigint, url string, status int, fetched_at timestamp, html string"
-LATEST_SCHEMA = "url string, page_id bigint, fetched_at timestamp"
-BLOCK_SCHEMA = "url string, page_id bigint, position int, title string, link string"
+URL_SCHEMA = ("url string, latest struct<fetched_at: timestamp, page_id: bigint, "
+              "blocks: array<struct<position: int, title: string, link: string>>>")
+#: A stream's snapshots must all have the same number of buckets.
+BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int")
 
 
 def _sink(root: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_snapshot(spark, root, before=batch_id)
+        previous = latest_snapshot(spark, root, before=batch_id)
         good = PG.good_pages(batch)
         # Combined before the shuffle, so a url fetched very often is no large group.
-        newest = F.max(F.struct("fetched_at", "page_id")).alias("newest")
-        cand = good.groupBy("url").agg(newest).select("url", "newest.page_id", "newest.fetched_at")
-        if prev is None:
-            old_latest = spark.createDataFrame([], LATEST_SCHEMA)
-            old_blocks = spark.createDataFrame([], BLOCK_SCHEMA)
-        else:
-            old_latest = spark.read.schema(LATEST_SCHEMA).parquet(f"{prev}/latest")
-            old_blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{prev}/blocks")
-        o = old_latest.select("url", F.col("page_id").alias("_op"), F.col("fetched_at").alias("_ot"))
-        winners = (cand.join(o, "url", "left")
-                   .where(F.col("_op").isNull() | (F.col("fetched_at") > F.col("_ot"))
-                          | ((F.col("fetched_at") == F.col("_ot")) & (F.col("page_id") > F.col("_op"))))
-                   .select("url", "page_id", "fetched_at"))
-        latest = old_latest.join(winners.select("url"), "url", "left_anti").unionByName(winners)
-        parsed = PG.page_blocks(PG.parse_pages(good.join(winners.select("page_id"), "page_id", "left_semi")))
-        new_blocks = parsed.join(winners.select("url", "page_id"), "page_id").select(
-            "url", "page_id", "position", "title", "link")
-        blocks = old_blocks.join(winners.select("url"), "url", "left_anti").unionByName(new_blocks)
+        newest = (good.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
+                  .select("url", "newest.*").persist())
+        changed = {row["bucket"] for row in newest.select(_bucket().alias("bucket")).distinct().collect()}
+        parsed = PG.page_blocks(PG.parse_pages(good.join(newest.select("page_id"), "page_id", "left_semi")))
+        blocks = parsed.groupBy("page_id").agg(F.array_sort(F.collect_list(F.struct("position", "title", "link"))).alias("blocks"))
+        fetched = (newest.join(blocks, "page_id", "left")
+                   .select("url", F.struct("fetched_at", "page_id", "blocks").alias("latest")))
+        held = read_buckets(spark, previous, URL_SCHEMA, changed)
+        stamp = F.struct("latest.fetched_at", "latest.page_id")
+        table = held.unionByName(fetched).groupBy("url").agg(F.max_by("latest", stamp).alias("latest"))
         out = snapshot_path(root, batch_id)
-        latest.write.mode("overwrite").parquet(f"{out}/latest")
-        blocks.write.mode("overwrite").parquet(f"{out}/blocks")
+        write_buckets(table.withColumn("bucket", _bucket()), out, previous, changed)
         write_text(spark, f"{out}/_SUCCESS", "")
+        newest.unpersist()
     return sink
 
 
@@ -68,10 +67,9 @@ def start_page_stream(spark: SparkSession, source: str, out_dir: str, glob: str
 
 
 def current_blocks(spark: SparkSession, out_dir: str) -> DataFrame:
-    snap = latest_snapshot(spark, f"{out_dir}/state")
-    if snap is None:
-        return spark.createDataFrame([], BLOCK_SCHEMA)
-    return spark.read.schema(BLOCK_SCHEMA).parquet(f"{snap}/blocks")
+    """The blocks of each url's latest good fetch so far: url, page_id, position, title, link."""
+    table = read_buckets(spark, latest_snapshot(spark, f"{out_dir}/state"), URL_SCHEMA)
+    return table.select("url", "latest.page_id", F.inline("latest.blocks"))
 
 
 def news_pages_stream_extract(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

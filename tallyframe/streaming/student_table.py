@@ -10,8 +10,11 @@ Each micro-batch therefore:
 3. applies, in order, the pending requests stamped before (latest stamp seen -
    lateness): nothing that can still arrive sorts before them, so their keys and
    delete outcomes are final;
-4. publishes a snapshot (table, pending requests, quarantined requests, the highest
-   key assigned and the latest stamp seen) as ``snap_<batch id>``.
+4. publishes a snapshot (the table's changed buckets, pending requests, quarantined
+   requests, the highest key assigned and the latest stamp seen) as ``snap_<batch id>``.
+
+The table is kept in buckets of consecutive keys. New students fall into the last ones,
+so a batch rewrites these and the buckets its deletes name.
 
 A replayed batch rebuilds the same snapshot from the same predecessor, so a restart
 neither loses nor repeats a request. Reading the table applies the still-pending
@@ -23,32 +26,48 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans.students import STUDENT_COLS, apply_requests, max_key, rejected_requests, students
+from tallyframe.plans.students import STUDENT_COLS, apply_requests, delete_targets, max_key, rejected_requests, students
 from tallyframe.session import read_text, work_dir, write_text
-from tallyframe.streaming.snapshots import latest_snapshot, snapshot_path, start_with_disk_state
+from tallyframe.streaming.snapshots import latest_snapshot, read_buckets, snapshot_path, start_with_disk_state, write_buckets
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, method string, path string, body string"
 TABLE_SCHEMA = "student_id bigint, name string, enrollment_date date"
 QUARANTINE_SCHEMA = REQUEST_SCHEMA + ", reason string"
 
 
-def _read_state(spark: SparkSession, snap: str | None, initial: DataFrame):
+#: Consecutive keys per bucket; a stream's snapshots must all have the same.
+BUCKET_KEYS = 100_000
+
+
+def _bucket(key: str) -> Column:
+    return F.floor(F.col(key) / BUCKET_KEYS).cast("int")
+
+
+def _read_state(spark: SparkSession, snap: str | None, initial: DataFrame) -> tuple[DataFrame, int, dt.datetime | None]:
+    """(pending requests, highest key, latest stamp)."""
     if snap is None:
-        return initial, spark.createDataFrame([], REQUEST_SCHEMA), max_key(initial), None
+        return spark.createDataFrame([], REQUEST_SCHEMA), max_key(initial), None
     meta = json.loads(read_text(spark, f"{snap}/meta.json"))
     seen = dt.datetime.fromisoformat(meta["max_seen"]) if meta["max_seen"] else None
-    return (spark.read.schema(TABLE_SCHEMA).parquet(f"{snap}/table"),
-            spark.read.schema(REQUEST_SCHEMA).parquet(f"{snap}/pending"), meta["high_water_mark"], seen)
+    return spark.read.schema(REQUEST_SCHEMA).parquet(f"{snap}/pending"), meta["high_water_mark"], seen
+
+
+def _changed_buckets(release: DataFrame, high: int) -> set[int]:
+    """Buckets of the existing keys that the requests delete and of those they may add."""
+    adds = release.where("method = 'POST'").count()
+    named = delete_targets(release).where(F.col("target") <= high + adds).select(_bucket("target")).distinct().collect()
+    return {row[0] for row in named} | set(range((high + 1) // BUCKET_KEYS, (high + adds) // BUCKET_KEYS + 1))
 
 
 def _sink(root: str, initial_folder: str, lateness: dt.timedelta):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table, pending, hwm, seen = _read_state(spark, latest_snapshot(spark, root, before=batch_id),
-                                                students(spark, initial_folder))
+        previous = latest_snapshot(spark, root, before=batch_id)
+        initial = students(spark, initial_folder)
+        pending, hwm, seen = _read_state(spark, previous, initial)
         applied = None if seen is None else F.lit(seen - lateness).cast("timestamp")
         batch = batch.select("request_id", "received_at", "method", "path", "body").persist()
         overdue = batch.where(F.lit(False) if applied is None else F.col("received_at") < applied)
@@ -63,9 +82,11 @@ def _sink(root: str, initial_folder: str, lateness: dt.timedelta):
             cutoff = F.lit(seen - lateness).cast("timestamp")
             release = everything.where(F.col("received_at") < cutoff)
             keep = everything.where(F.col("received_at") >= cutoff)
+        changed = _changed_buckets(release, hwm)
+        table = read_buckets(spark, previous, TABLE_SCHEMA, changed) if previous else initial
         new_table, added = apply_requests(table, release, hwm)
         out = snapshot_path(root, batch_id)
-        new_table.write.mode("overwrite").parquet(f"{out}/table")
+        write_buckets(new_table.withColumn("bucket", _bucket("student_id")), out, previous, changed)
         keep.write.mode("overwrite").parquet(f"{out}/pending")
         late = overdue.withColumn("reason", F.lit("arrived after its time was applied"))
         rejected_requests(release).unionByName(late).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -97,7 +118,9 @@ def start_student_stream(spark: SparkSession, source: str, initial_folder: str,
 def current_students(spark: SparkSession, out_dir: str, initial_folder: str) -> DataFrame:
     """The table with every consumed request applied (pending ones included)."""
     snap = latest_snapshot(spark, f"{out_dir}/state")
-    table, pending, hwm, _ = _read_state(spark, snap, students(spark, initial_folder))
+    initial = students(spark, initial_folder)
+    pending, hwm, _ = _read_state(spark, snap, initial)
+    table = read_buckets(spark, snap, TABLE_SCHEMA) if snap else initial
     final, _ = apply_requests(table, pending, hwm)
     return final.select(*STUDENT_COLS)
 

@@ -38,7 +38,8 @@ def test_drone_totals_count_every_report_once(spark, tmp_path, folder):
     assert found.agg(F.sum("reports")).first()[0] == reports
 
 
-def test_student_stream_equals_the_batch_job(spark, tmp_path):
+def test_student_stream_equals_the_batch_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(student_table, "BUCKET_KEYS", 300)
     folder, source, out = sf_dir("0.01"), str(tmp_path / "source"), str(tmp_path / "out")
     for k, part in enumerate(parts(spark, folder, "student_requests", 4)):
         write(part, source)
