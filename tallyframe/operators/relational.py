@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import strict_iso_date
+
 ASCII_UPPER = string.ascii_uppercase
 ASCII_LOWER = string.ascii_lowercase
 
@@ -48,14 +50,17 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
     return df.where(ascii_fold(F.col(col)).like(folded))
 
 
-def filter_date_after(df: DataFrame, day_col: Column, day: str) -> DataFrame:
-    """Rows whose date is strictly later than ``day``; null dates never qualify."""
-    return df.where(day_col > F.lit(day).cast("date"))
+def filter_date_after(df: DataFrame, col: str, day: str) -> DataFrame:
+    """Rows whose yyyy-MM-dd text names a date strictly later than ``day``; other text and
+    null never qualify. Such text sorts like its dates, so the scan can skip by it."""
+    return df.where((F.col(col) > day) & (strict_iso_date(col) > F.lit(day).cast("date")))
 
 
-def filter_date_between(df: DataFrame, day_col: Column, lo: str, hi: str) -> DataFrame:
-    """Rows whose date lies in [lo, hi], both ends included."""
-    return df.where(day_col.between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+def filter_date_between(df: DataFrame, col: str, lo: str, hi: str) -> DataFrame:
+    """Rows whose yyyy-MM-dd text names a date in [lo, hi], both ends included (see
+    :func:`filter_date_after`)."""
+    in_range = strict_iso_date(col).between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+    return df.where(F.col(col).between(lo, hi) & in_range)
 
 
 def join_lookup(child: DataFrame, parent: DataFrame, on: str, parent_cols: Sequence[str]) -> DataFrame:

@@ -73,7 +73,7 @@ def high_supply_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Personnel assigned strictly after 2022-03-01 (valid dates only)."""
-    return rel.filter_date_after(_personnel(spark, folder), _assigned_day(), "2022-03-01")
+    return rel.filter_date_after(_personnel(spark, folder), "Date_Assigned", "2022-03-01")
 
 
 def employees_with_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +108,8 @@ def average_supplies(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_half_2022_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Personnel assigned 2022-01-01 to 2022-06-30 inclusive, in date order."""
-    people = _personnel(spark, folder).withColumn("_day", _assigned_day())
-    picked = rel.filter_date_between(people, F.col("_day"), "2022-01-01", "2022-06-30")
-    return picked.orderBy("_day", "ID").drop("_day")
+    picked = rel.filter_date_between(_personnel(spark, folder), "Date_Assigned", "2022-01-01", "2022-06-30")
+    return picked.orderBy("Date_Assigned", "ID")
 
 
 def employees_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -67,16 +66,13 @@ def load_logistics_tables(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def _run_one(name: str, build: Callable[[], DataFrame], out_dir: str) -> tuple:
-    df = None
     try:
-        df = build().persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(df, f"{out_dir}/{name}")
-        return (name, "ok", int(df.count()), None)
+        # The rows are counted as they are written.
+        written = Observation(name)
+        write_csv(build().observe(written, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
+        return (name, "ok", int(written.get["rows"]), None)
     except Exception as exc:  # a report's failure is data for the status table
         return (name, "error", None, f"{type(exc).__name__}: {exc}")
-    finally:
-        if df is not None:
-            df.unpersist()
 
 
 def run_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]],
