@@ -28,11 +28,10 @@ _ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS](?:[wW][oO][rR][dD]|[wW][dD])|[sS][e
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Hexadecimal digests and UUIDs, plain numbers and words, paths and names of joined words.
+#: Hexadecimal digests, UUIDs and plain numbers. Words have no form that a random key can't have.
 _KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+"
-    r"|[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*")
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+")
 
 
 def load_vocabulary(path: str) -> tiktoken.Encoding:
@@ -55,7 +54,7 @@ def base_secrets(text: str, hexadecimal: bool = True) -> list[Span]:
 
 
 def random_strings(text: str, vocabulary: tiktoken.Encoding) -> list[Span]:
-    """Long strings with few characters a token that aren't digests or identifiers."""
+    """Long strings with few characters a token that aren't digests, identifiers or numbers."""
     return [("random", m.start(), m.end()) for m in _LONG.finditer(text) if not _KNOWN.fullmatch(m[0])
             and len(m[0]) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(m[0]))]
 
