@@ -1,7 +1,8 @@
 """Find personal data: fixed patterns, and a conditional random field for other spellings.
 
-The field is a linear chain over the tokens around any digit or @. It sees their shapes
-only, never the words, so that a small table of labelled lines is enough to learn from.
+The field is a linear chain over the tokens around any digit or @; an at or dot in brackets
+is read as the sign it stands for. It sees shapes only, never other words, so that a small
+table of labelled lines is enough to learn from.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyframe.llm.text_arrays import rows_with_run, text_chunks
@@ -28,6 +30,9 @@ contact [email j_roe @ example.com] or come by
 mail [email support [at] example.net] for help
 send it to [email bob42 (at) example.org], thanks
 ask [email m.k @ post.example.com] about the 3 boxes
+ask [email karl-heinz [at] my-post.example.com] for a copy
+reach [email eva.maria.roth (at) office.example.net] by mail
+[email desk (at) my-firm.example.org] is open to all
 call [phone 030 5550 1234] after 5 pm
 my number is [phone (212) 555-0147] and his is longer
 phone: [phone 555-0199-22], ask for room 12
@@ -68,7 +73,9 @@ _LOCAL = frozenset(ascii_letters + digits + "._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\n|[^\w\s]|[^\W]")
+_TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\n|[(\[{<]\s*(?i:at|dot)\s*[)\]}>]|[^\w\s]|[^\W]")
+#: For Arrow, whose \s lacks some spaces: any text with an at in brackets matches.
+_SPELLED_AT = r"[(\[{<]\W*(?i:at)\W*[)\]}>]"
 _MARK = re.compile(r"\[(email|ip|card|phone) ((?:[^\[\]]|\[[^\]]*\])*)\]")
 
 
@@ -109,7 +116,14 @@ def base_personal_data(text: str) -> list[Span]:
     return found
 
 
+def _is_spelled(token: str) -> bool:
+    """Whether a token is an at or dot in brackets."""
+    return token[0] in "([{<" and len(token) > 1
+
+
 def _shape(token: str) -> str:
+    if _is_spelled(token):
+        return {"at": "@", "dot": "."}[token[1:-1].strip().lower()]
     if token[0].isdigit():
         return f"d{min(len(token), 9)}"
     if token[0].isalpha():
@@ -215,10 +229,14 @@ def train_field(lines: list[str], rounds: int = 60, penalty: float = 0.02) -> Fi
 
 
 def windows(text: str) -> Iterator[list[re.Match]]:
-    """Stretches of tokens within REACH of a token with a digit or @."""
+    """Stretches of tokens within REACH of a token with a digit or @, and within four times
+    that of a spelled-out sign, as no pattern finds the long addresses around these."""
     tokens = list(_TOKEN.finditer(text))
     last, part = -1, []
     marks = [k for k, t in enumerate(tokens) if "0" <= t[0][0] <= "9" or t[0] == "@"]
+    if spelled := [k for k, t in enumerate(tokens) if _is_spelled(t[0])]:
+        steps = range(-3 * REACH, 3 * REACH + 1, REACH)
+        marks = sorted({*marks, *(min(max(0, k + n), len(tokens) - 1) for k in spelled for n in steps)})
     for k in marks:
         if part and k - REACH > last:
             yield part
@@ -239,7 +257,7 @@ def tagged_spans(parts: list[list[re.Match]], field: Field) -> list[list[Span]]:
         spans = [(TAGS[tags[a]], part[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if tags[a]]
         found.append([(kind, run[0].start(), run[-1].end()) for kind, run in spans
                       if sum(len(t[0]) for t in run if t[0][0].isdigit()) >= least[kind]
-                      and (kind != "email" or {"@", "at"} & {t[0] for t in run[1:-1]})])
+                      and (kind != "email" or any(t[0] == "at" or _shape(t[0]) == "@" for t in run[1:-1]))])
     return found
 
 
@@ -254,7 +272,8 @@ def find_personal_data(docs: DataFrame, lines: list[str] | None = None) -> DataF
 
     def find(column: pa.Array) -> Iterator[tuple[int, list[Span], list[Span]]]:
         for chunk in text_chunks(column):
-            rows = (rows_with_run(chunk, "0123456789@", 1) + chunk.first).tolist()
+            spelled = np.flatnonzero(pc.match_substring_regex(column.slice(chunk.first, len(chunk.bounds) - 1), _SPELLED_AT))
+            rows = (np.union1d(rows_with_run(chunk, "0123456789@", 1), spelled) + chunk.first).tolist()
             texts = [column[row].as_py() for row in rows]
             parts = [list(windows(text)) for text in texts]
             spans = iter(tagged_spans([p for own in parts for p in own], field))
