@@ -105,7 +105,7 @@ def _slots(spark: SparkSession, plan: list[tuple[int, int, int]], shard_blocks:
 
 class Mix(NamedTuple):
     """documents: doc_id, size in words, source_size and target (both of the source).
-    pieces: part, block, source, doc_id, at (place in the source), words, maybe text.
+    pieces: part, block, source, doc_id, at (place in the source), words, text.
     slots: shard, slot, part, block. Slots and pieces join on part and block."""
 
     documents: DataFrame
@@ -113,8 +113,7 @@ class Mix(NamedTuple):
     slots: DataFrame
 
 
-def mix_sources(docs: DataFrame, block_words: int = 32, shard_blocks: int = 65_536, seed: int = 17,
-                with_text: bool = False) -> Mix:
+def mix_sources(docs: DataFrame, block_words: int = 256, shard_blocks: int = 65_536, seed: int = 17) -> Mix:
     """Draw a mix of all sources to their target weights (see :func:`source_targets`).
 
     ``docs`` has doc_id, text and source; nothing else is read. A source gives its target
@@ -135,41 +134,43 @@ def mix_sources(docs: DataFrame, block_words: int = 32, shard_blocks: int = 65_5
             plan.append((part, blocks, slots))
     known = docs.sparkSession.createDataFrame(rows, "part int, name string, source_size bigint, target double")
     named = sized.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    placed = _word_offsets(named if with_text else named.drop("text"))
+    placed = _word_offsets(named)
 
     first, last = F.col("at"), F.col("at") + F.col("size")
 
     def piece(block: Column) -> Column:
         begin, end = F.greatest(first, block * block_words), F.least(last, (block + 1) * block_words)
         text = F.array_join(F.slice("split", (begin - first + 1).cast("int"), (end - begin).cast("int")), " ")
-        return F.struct(block.alias("block"), begin.alias("at"), (end - begin).alias("words"),
-                        *[text.alias("text")] * with_text)
+        return F.struct(block.alias("block"), begin.alias("at"), (end - begin).alias("words"), text.alias("text"))
 
-    full = placed.where("size > 0")
-    if with_text:
-        full = full.withColumn("split", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    full = placed.where("size > 0").withColumn("split", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     met = F.sequence(F.floor(first / block_words), F.floor((last - 1) / block_words))
-    return Mix(placed.select("doc_id", "size", "source_size", "target"),
+    return Mix(named.select("doc_id", "size", "source_size", "target"),
                full.select("part", "source", "doc_id", F.inline(F.transform(met, piece))),
                _slots(docs.sparkSession, plan, shard_blocks, seed))
 
 
+def _filled_slots(mix: Mix) -> DataFrame:
+    """(shard, slot, source, parts): every slot with the pieces of its block in order."""
+    parts = F.array_sort(F.collect_list(F.struct("at", "doc_id", "words", "text")))
+    blocks = mix.pieces.groupBy("part", "block").agg(F.first("source").alias("source"), parts.alias("parts"))
+    return mix.slots.join(blocks, ["part", "block"]).select("shard", "slot", "source", "parts")
+
+
 def taken_words(docs: DataFrame, **options: int) -> DataFrame:
-    """Per document: doc_id, size, source_size, target and taken, the words that the mix of
-    :func:`mix_sources` takes from it, repeats counted."""
+    """Per document: doc_id, size, source_size, target and taken, the words of it in the text
+    that :func:`packed_blocks` gives with the same options, repeats counted."""
     mix = mix_sources(docs, **options)
-    taken = mix.slots.join(mix.pieces, ["part", "block"]).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = (_filled_slots(mix).select(F.inline("parts")).groupBy("doc_id")
+             .agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("taken")))
     return (mix.documents.join(taken, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
-def packed_blocks(docs: DataFrame, block_words: int = 256, **options: int) -> DataFrame:
+def packed_blocks(docs: DataFrame, **options: int) -> DataFrame:
     """The mix itself, one row per slot: shard, slot, source, doc_ids, n_words and text
     (the words of consecutive documents of the source, with single spaces)."""
-    mix = mix_sources(docs, block_words, with_text=True, **options)
-    parts = F.array_sort(F.collect_list(F.struct("at", "doc_id", "words", "text")))
-    blocks = mix.pieces.groupBy("part", "block").agg(F.first("source").alias("source"), parts.alias("parts"))
-    return (mix.slots.join(blocks, ["part", "block"])
+    return (_filled_slots(mix_sources(docs, **options))
             .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"),
                     F.aggregate("parts.words", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_words"),
                     F.array_join("parts.text", " ").alias("text")))

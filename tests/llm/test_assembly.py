@@ -1,5 +1,7 @@
 """Source mixing, vector search and preference formatting on small rows made up here."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ def sourced(spark):
 
 
 def test_mix_reaches_its_targets(spark, sourced):
-    found = source_mix.taken_words(sourced).toPandas()
-    again = source_mix.taken_words(sourced.repartition(5)).toPandas()
+    found = source_mix.taken_words(sourced, block_words=32).toPandas()
+    again = source_mix.taken_words(sourced.repartition(5), block_words=32).toPandas()
     assert found.sort_values("doc_id").reset_index(drop=True).equals(again.sort_values("doc_id").reset_index(drop=True))
     assert len(found) == 202 and (found["taken"] <= 3 * found["size"]).all()
     for (target, _), group in found.groupby(["target", "source_size"]):
@@ -38,6 +40,12 @@ def test_mix_reaches_its_targets(spark, sourced):
     assert source_mix.taken_words(sourced.where("doc_id >= 300")).agg(F.sum("taken")).first()[0] == 0
 
 
+def test_taken_words_are_those_of_the_packed_text(spark, sourced):
+    packed = Counter(int(w[1:].split("_")[0]) for r in source_mix.packed_blocks(sourced).collect() for w in r["text"].split(" "))
+    taken = {r["doc_id"]: r["taken"] for r in source_mix.taken_words(sourced).collect()}
+    assert len(taken) == 202 and {doc: n for doc, n in taken.items() if n} == packed
+
+
 def test_packed_blocks_hold_the_words_in_order(spark, sourced):
     blocks = source_mix.packed_blocks(sourced, block_words=50).toPandas()
     assert blocks["slot"].is_unique and (blocks["n_words"] <= 50).all()
