@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyframe.llm import decontamination, line_dedup, permutation_index, pii_field, secret_scan
-from tallyframe.llm import simhash_tiles, source_mix, suffix_dedup, text_spans, toxicity
+from tallyframe.llm import decontamination, exact_neighbours, line_dedup, permutation_index, pii_field, secret_scan
+from tallyframe.llm import simhash_tiles, source_divergence, source_mix, suffix_dedup, text_spans, toxicity
 from tallyframe.sources.tables import read_table
 
 
@@ -61,6 +61,16 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return permutation_index.nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def highest_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 embeddings with the largest inner product, exactly, for every hundredth one."""
+    return exact_neighbours.exact_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the vocabulary of every source differs from the others of its language."""
+    return source_divergence.audit_sources(read_table(spark, sf_dir, "documents"))
+
+
 def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
     base = F.sha2(text_spans.listed(F.filter("spans", lambda s: s["base"])), 256)
     return found.select("doc_id", *(text_spans.count_kind(k).alias(f"n_{k}") for k in kinds),
