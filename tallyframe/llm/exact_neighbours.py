@@ -18,7 +18,7 @@ SAMPLE = 2_000
 PIVOTS = 64
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 8_192
-_PIVOTS_AT_ONCE = 8
+#: Vectors compared before the first look at the bounds; twice as many before each further one.
 _COMPARED_AT_ONCE = 128
 
 
@@ -50,31 +50,32 @@ def pivot_table(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.array([np.linalg.norm(vectors - p, axis=1) for p in pivots]).reshape(len(pivots), len(vectors))
 
 
-def best_scores(ids: np.ndarray, vectors: np.ndarray, table: np.ndarray, own: int, query: np.ndarray,
+def best_scores(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, table: np.ndarray, own: int, query: np.ndarray,
                 distances: np.ndarray, bar: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """(ids, scores) of the ``k`` best among ``vectors`` that reach ``bar``, and how many were compared."""
+    """(ids, scores) of the ``k`` best among ``vectors`` that reach ``bar``, and how many were
+    compared. ``lengths`` are the vectors' squared ones."""
     # Margins for rounding, here and for distances, are far above the errors of double precision.
-    squares = (vectors * vectors).sum(axis=1) + query @ query
-    squares = squares * (1 + 1e-9) + 1
-    left, apart = np.flatnonzero(ids != own), np.zeros(len(ids))
-    for a in range(0, len(table), _PIVOTS_AT_ONCE):
-        far, own_far = table[a:a + _PIVOTS_AT_ONCE, left], distances[a:a + _PIVOTS_AT_ONCE, None]
-        apart[left] = np.maximum(apart[left], (np.abs(far - own_far) - 1e-12 * (far + own_far)).max(axis=0))
-        left = left[~((squares[left] - apart[left] ** 2) / 2 < bar)]
-    bound = np.nan_to_num((squares[left] - apart[left] ** 2) / 2, nan=np.inf)
+    squares = (lengths + query @ query) * (1 + 1e-9) + 1
+    apart, gap = np.zeros(len(ids)), np.empty(len(ids))
+    for far, own_far in zip(table, distances, strict=True):
+        np.maximum(apart, np.abs(np.subtract(far, own_far, out=gap), out=gap), out=apart)
+    apart -= 2e-12 * max(table.max(initial=0), distances.max(initial=0))
+    bound = np.nan_to_num((squares - np.maximum(apart, 0) ** 2) / 2, nan=np.inf)
+    left = np.flatnonzero((bound >= bar) & (ids != own))
+    bound = bound[left]
     order = np.argsort(-bound, kind="stable")
     left, bound = left[order], bound[order]
-    top, score, compared = left[:0], np.zeros(0, np.int64), 0
-    for a in range(0, len(left), _COMPARED_AT_ONCE):
-        if bound[a] < (score[-1] if len(score) == k else bar):
-            break
-        some = left[a:a + _COMPARED_AT_ONCE]
-        compared += len(some)
-        top, score = np.append(top, some), np.append(score, inner_products(vectors[some], query))
+    top, score, compared, at_once = left[:0], np.zeros(0, np.int64), 0, _COMPARED_AT_ONCE
+    while compared < len(left) and bound[compared] >= bar:
+        some = left[compared:compared + at_once]
+        compared, at_once = compared + len(some), at_once * 2
+        found = inner_products(vectors[some], query)
+        top, score = np.append(top, some[found >= bar]), np.append(score, found[found >= bar])
         # ~score is -score - 1, which every long has.
         keep = np.lexsort((ids[top], ~score))[:k]
         top, score = top[keep], score[keep]
-    return ids[top][score >= bar], score[score >= bar], compared
+        bar = score[-1] if len(score) == k else bar
+    return ids[top], score, compared
 
 
 def exact_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -132,8 +133,9 @@ def exact_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
         found = [(np.zeros(0, np.int64),) * 3]
         if len(index) and len(asked):
             ids, whole, table, _ = unpack(index)
+            lengths = (whole * whole).sum(axis=1)
             for own, query, far, bar in zip(*(x if n != 2 else x.T for n, x in enumerate(unpack(asked))), strict=True):
-                near, score, _ = best_scores(ids, whole, table, own, query, far, bar, k)
+                near, score, _ = best_scores(ids, whole, lengths, table, own, query, far, bar, k)
                 found.append((np.full(len(near), own), near, score))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(np.concatenate(x)) for x in zip(*found, strict=True)), strict=True)))
 

@@ -48,7 +48,7 @@ def test_pivots_spare_most_comparisons():
     vectors = np.floor(centres[np.arange(5000) % 50] + rng.normal(size=(5000, 32)) * 100)
     pivots = exact.far_apart(vectors[:1000], 64)
     table = exact.pivot_table(vectors, pivots)
-    near, score, compared = exact.best_scores(np.arange(5000), vectors, table, 0, vectors[0], table[:, 0], -2 ** 63, 10)
+    near, score, compared = exact.best_scores(np.arange(5000), vectors, (vectors ** 2).sum(axis=1), table, 0, vectors[0], table[:, 0], -2 ** 63, 10)
     assert sorted(near) == sorted(np.argsort(-(vectors[1:] @ vectors[0]), kind="stable")[:10] + 1) and compared < 1000
 
 
