@@ -97,35 +97,41 @@ def is_complete(content: bytes) -> bool:
 
 
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    pos = 0
-    for y in range(height):
-        ftype = raw[pos]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=pos + 1).astype(np.int32)
-        pos += 1 + stride
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).ravel() & 0xFF
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        else:
-            cur = line.copy()
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                if ftype == 3:
-                    pred = (a + b) >> 1
-                else:
-                    c = prev[x - bpp] if x >= bpp else 0
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        out[y] = cur
-        prev = cur
-    return out
+    """The bytes of each row, from their differences to bytes on the left, above, or both."""
+    lines = np.frombuffer(raw, np.uint8, height * (stride + 1)).reshape(height, stride + 1)
+    kinds, rows = lines[:, 0], lines[:, 1:].copy()
+    if (kinds > 2).any():
+        return _unfilter_diagonals(rows, kinds, bpp)
+    for y, kind in enumerate(kinds):
+        if kind == 1:
+            rows[y] = np.cumsum(rows[y].reshape(-1, bpp), axis=0, dtype=np.uint8).ravel()
+        elif kind == 2 and y:
+            rows[y] += rows[y - 1]
+    return rows
+
+
+def _unfilter_diagonals(rows: np.ndarray, kinds: np.ndarray, bpp: int) -> np.ndarray:
+    """As :func:`_unfilter`, for filters that look left and up at once. A pixel needs only
+    pixels of the two diagonals before its own, so each diagonal is undone in one go."""
+    height, width = len(rows), rows.shape[1] // bpp
+    pixels, kinds = rows.reshape(height * width, bpp), kinds[:, None]
+    is_left, is_up, is_mean, is_nearest = (np.where(kinds == k, np.int16(-1), np.int16(0)) for k in (1, 2, 3, 4))
+    # By row, after a row of zeros: the last diagonal and the one before it.
+    last, before = np.zeros((2, height + 1, bpp), np.int16)
+    for diagonal in range(width + height - 1):
+        top, end = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        place = slice(diagonal + top * (width - 1), diagonal + (end - 1) * (width - 1) + 1, max(width - 1, 1))
+        left, up, corner = last[top + 1:end + 1], last[top:end], before[top:end]
+        far_left, far_up = np.abs(up - corner), np.abs(left - corner)
+        far_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where((far_left <= far_up) & (far_left <= far_corner), left, np.where(far_up <= far_corner, up, corner))
+        own = slice(top, end)
+        guess = (left & is_left[own]) | (up & is_up[own]) | ((left + up >> 1) & is_mean[own]) | (nearest & is_nearest[own])
+        value = (pixels[place] + guess) & 255
+        pixels[place] = value
+        before[top + 1:end + 1] = value
+        last, before = before, last
+    return rows
 
 
 def _samples(raw: bytes, width: int, height: int, channels: int, depth: int) -> np.ndarray:

@@ -119,25 +119,28 @@ def train_epoch(rows: DataFrame, state: np.ndarray, steps: float, epoch: int,
     return mean[:-1].reshape(state.shape), float(mean[-1]), totals
 
 
-def train_softmax_adam(train: DataFrame, val: DataFrame, features: str, label: str, n_classes: int,
+def train_softmax_adam(train: DataFrame, val: DataFrame, features: str, label: str, key: str, n_classes: int,
                        epochs: int = 25, lr: float = 0.001):
     """Mini-batch Adam on the cross-entropy from zero weights. Returns the history rows
-    (epoch, phase, loss, accuracy) and the weights after each epoch (epoch 0 is the initial
+    (epoch, phase, images, loss, accuracy) and the weights after each epoch (epoch 0 is the initial
     weights). Train metrics are running ones over the epoch, validation metrics those of the
-    weights it ends with; they are taken in the next epoch's pass over the rows."""
+    weights it ends with; they are taken in the next epoch's pass over the rows, and null without
+    rows. The order of training depends on ``key``, which is unique, and on the training rows alone."""
     def tagged(df: DataFrame, training: bool) -> DataFrame:
-        return df.select(F.col(features).alias("features"), F.col(label).alias("y"), F.lit(training).alias("training"))
+        return df.select(F.col(key).alias("key"), F.col(features).alias("features"), F.col(label).alias("y"),
+                         F.lit(training).alias("training"))
 
     # Enough rows in each task for many steps between two averages.
     tasks = min(max(train.count() // TASK_ROWS, 1), MOST_TASKS)
-    rows = tagged(train, True).unionByName(tagged(val, False)).repartition(tasks).persist()
+    rows = (tagged(train, True).unionByName(tagged(val, False)).repartition(tasks, "key")
+            .sortWithinPartitions(F.desc("training"), "key").drop("key").persist())
     some = rows.select(F.size("features")).first()
     state, steps = np.zeros((3, n_classes, (some[0] if some else 0) + 1)), 0.0
     history, weights = [], [(0, state[0, :, :-1], state[0, :, -1])]
 
-    def rates(total: np.ndarray) -> tuple[float, float]:
+    def rates(total: np.ndarray) -> tuple[int, float | None, float | None]:
         loss, right, n = total
-        return (float(loss / n), float(right / n)) if n else (0.0, 0.0)
+        return (int(n), float(loss / n), float(right / n)) if n else (0, None, None)
 
     for epoch in range(1, epochs + 2):
         state, steps, (validation, training) = train_epoch(rows, state, steps, epoch, lr)
@@ -154,7 +157,7 @@ def best_epoch(history: Sequence[tuple]) -> int:
     """The epoch with the best validation accuracy, the earliest on a tie; 0 (the
     initial weights) when accuracy never exceeds 0."""
     best, best_acc = 0, 0.0
-    for epoch, phase, _, acc in sorted(history):
-        if phase == "val" and acc > best_acc:
+    for epoch, phase, _, _, acc in sorted(history, key=lambda row: row[:2]):
+        if phase == "val" and acc is not None and acc > best_acc:
             best, best_acc = epoch, acc
     return best

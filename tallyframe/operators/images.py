@@ -1,7 +1,7 @@
 """Labelled image files as Spark jobs: indexing, preprocessing and embedding.
 
 Files are rows of (image_id, path, content). Path parsing and labelling are Spark
-expressions and a join with the class list (a handful of rows, broadcast). Header
+expressions and a join with the class list; contents are never joined or sent back. Header
 reading, validation, decoding, resizing and the frozen network run inside tasks on
 Arrow batches with numpy.
 """
@@ -24,8 +24,8 @@ CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_STD = (0.229, 0.224, 0.225)
 
 
-INDEX_SCHEMA = ("image_id bigint, path string, split string, class_name string, content binary, "
-                "width int, height int, decodable boolean")
+#: Preprocessed images returned at once: about 20 MB at the usual size.
+IMAGES_AT_ONCE = 32
 
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,25 +37,32 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ws.append(head[0] if head else None)
             hs.append(head[1] if head else None)
             ok.append(png.is_complete(data))
-        yield pdf.assign(
+        yield pdf.drop(columns="content").assign(
             width=pd.array(ws, dtype="Int32"), height=pd.array(hs, dtype="Int32"), decodable=ok)
 
 
-def index_images(files: DataFrame, with_content: bool = False) -> DataFrame:
-    """(image_id, path, split, class_name, label, width, height, decodable), and content if
-    asked for, so that later steps need not read the files again. Files are those at ``<train|val>/<class>/<name>.png`` (extension in any case). label is the class's
-    place in the code-point-sorted list of classes that have training images."""
-    placed = (files.where(F.col("path").rlike(PATH_FORM) & F.lower(F.col("path")).endswith(".png"))
-              .select("image_id", "path", "content",
-                      F.regexp_extract("path", PATH_FORM, 1).alias("split"),
-                      F.regexp_extract("path", PATH_FORM, 2).alias("class_name")))
-    # The class list has one row per class; its window runs over that small table.
-    classes = (placed.where(F.col("split") == "train").select("class_name").distinct()
-               .withColumn("label", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("int")))
-    headers = placed.select("image_id", "path", "split", "class_name", "content").mapInPandas(_header_batches, INDEX_SCHEMA)
-    return (headers.join(classes, "class_name", "left")
-            .select("image_id", "path", "split", "class_name", "label", "width", "height", "decodable",
-                    *(["content"] if with_content else [])))
+def placed_images(files: DataFrame) -> DataFrame:
+    """(image_id, path, split, class_name, content) of the files at
+    ``<train|val>/<class>/<name>.png``, the extension in any case."""
+    return (files.where(F.col("path").rlike(PATH_FORM) & F.lower(F.col("path")).endswith(".png"))
+            .select("image_id", "path", F.regexp_extract("path", PATH_FORM, 1).alias("split"),
+                    F.regexp_extract("path", PATH_FORM, 2).alias("class_name"), "content"))
+
+
+def class_labels(placed: DataFrame) -> DataFrame:
+    """(class_name, label): the classes that have training images, in code point order from 0.
+    The numbering runs over one row per class."""
+    return (placed.where(F.col("split") == "train").select("class_name").distinct()
+            .withColumn("label", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("int")))
+
+
+def index_images(files: DataFrame) -> DataFrame:
+    """(image_id, path, split, class_name, label, width, height, decodable) of
+    :func:`placed_images`; label is null for a class without training images."""
+    placed = placed_images(files)
+    schema = "image_id bigint, path string, split string, class_name string, width int, height int, decodable boolean"
+    return (placed.mapInPandas(_header_batches, schema).join(class_labels(placed), "class_name", "left")
+            .select("image_id", "path", "split", "class_name", "label", "width", "height", "decodable"))
 
 
 def split_counts(index: DataFrame) -> DataFrame:
@@ -75,33 +82,27 @@ def _preprocess_batches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterato
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pixels = []
-            for content, flip in zip(pdf["content"], pdf["flipped"]):
-                img = png.decode_rgb(bytes(content))
-                if img is None:
-                    pixels.append(None)
-                    continue
-                img = png.resize_bilinear(img, size, size)
-                if flip:
-                    img = img[:, ::-1, :]
-                img = (np.clip(img, 0.0, 1.0) - mean) / std
-                pixels.append(np.ascontiguousarray(img.transpose(2, 0, 1), dtype="<f4").tobytes())
-            out = pdf.drop(columns=["content"]).copy()
-            out["pixels"] = pixels
-            yield out
+            for start in range(0, len(pdf), IMAGES_AT_ONCE):
+                some, pixels = pdf.iloc[start:start + IMAGES_AT_ONCE], []
+                for content, flip in zip(some["content"], some["flipped"]):
+                    img = png.decode_rgb(bytes(content))
+                    if img is not None:
+                        img = png.resize_bilinear(img, size, size)[:, ::-1 if flip else 1]
+                        img = ((np.clip(img, 0.0, 1.0) - mean) / std).transpose(2, 0, 1)
+                    pixels.append(None if img is None else np.ascontiguousarray(img, dtype="<f4").tobytes())
+                yield some.drop(columns=["content"]).assign(pixels=pixels)
     return run
 
 
-def preprocess_images(files_with_index: DataFrame, size: int = SIZE, flip_seed: int | None = 42) -> DataFrame:
-    """Decode, resize to size x size (bilinear), flip about half of the training images
-    (none without ``flip_seed``),
-    scale to [0, 1] and normalise per channel. pixels holds the channel-first image as
-    little-endian float32 bytes (3 * size * size values), which moves through Arrow as
-    one buffer per image; files that do not decode are left out."""
+def preprocess_images(placed: DataFrame, size: int = SIZE, flip_seed: int | None = 42) -> DataFrame:
+    """Decode the images of :func:`placed_images`, resize them to size x size (bilinear), flip
+    about half of the training images (none without ``flip_seed``), scale to [0, 1] and normalise
+    per channel. pixels holds the channel-first image as little-endian float32 bytes (3 * size *
+    size values), which moves through Arrow as one buffer per image; files that do not decode are
+    left out."""
     flipped = F.lit(False) if flip_seed is None else flip_flag("path", "split", flip_seed)
-    rows = (files_with_index.where(F.col("decodable"))
-            .select("image_id", "split", "label", "content", flipped.alias("flipped")))
-    schema = "image_id bigint, split string, label int, flipped boolean, pixels binary"
+    rows = placed.select("image_id", "split", "class_name", "content", flipped.alias("flipped"))
+    schema = "image_id bigint, split string, class_name string, flipped boolean, pixels binary"
     return rows.mapInPandas(_preprocess_batches(size), schema).where(F.col("pixels").isNotNull())
 
 
@@ -140,7 +141,6 @@ def embed_images(pre: DataFrame, make_model: Callable[[], Callable[[np.ndarray],
                 chunk = pdf["pixels"].iloc[start:start + batch_size]
                 x = np.stack([np.frombuffer(bytes(v), dtype="<f4") for v in chunk])
                 feats.extend(list(np.asarray(model(x), dtype=np.float32)))
-            yield pd.DataFrame({"image_id": pdf["image_id"], "split": pdf["split"], "label": pdf["label"],
-                                "features": feats})
-    return pre.select("image_id", "split", "label", "pixels").mapInPandas(
-        run, "image_id bigint, split string, label int, features array<float>")
+            yield pdf.drop(columns="pixels").assign(features=feats)
+    return pre.select("image_id", "split", "class_name", "pixels").mapInPandas(
+        run, "image_id bigint, split string, class_name string, features array<float>")

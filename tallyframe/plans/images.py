@@ -2,9 +2,9 @@
 network, fit and evaluate linear softmax heads, train with a per-epoch history and keep
 the best weights.
 
-Heads are trained on feature vectors (the ``embeddings`` table, or the vectors the
-embedding step produces from ``image_files``), never on pixels, so the frozen network
-runs once per image rather than once per epoch.
+Heads are trained on the vectors that the embedding step makes of ``image_files``, never on
+pixels, so the frozen network runs once per image rather than once per epoch. A trained head
+is kept as a table, from which images are classified without training it again.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import classification as CL
 from tallyframe.operators import images as IM
-from tallyframe.operators.features import train_test_split
 from tallyframe.session import work_dir
 from tallyframe.sources.tables import read_table
 
-HISTORY_SCHEMA = "epoch int, phase string, loss double, accuracy double"
+HISTORY_SCHEMA = "epoch int, phase string, images bigint, loss double, accuracy double"
+HEAD_SCHEMA = "epoch int, label int, class_name string, weights array<double>, bias double"
 EPOCHS = 25
 LEARNING_RATE = 0.001
 
@@ -42,7 +42,7 @@ def image_split_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     """224 x 224 normalised pixels (channel-first) of every decodable image."""
-    return IM.preprocess_images(IM.index_images(image_files(spark, folder), with_content=True))
+    return IM.preprocess_images(IM.placed_images(image_files(spark, folder)))
 
 
 def image_embed(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,54 +102,43 @@ def image_classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
                                           "accuracy")))
 
 
-def train_head(spark: SparkSession, feats: DataFrame, out_dir: str):
-    """Train on (split, label, features) rows with split train/val. Writes the history
-    and every epoch's weights; returns (history df, best epoch, labels)."""
-    labels = sorted(r[0] for r in feats.select("label").where(F.col("label").isNotNull()).distinct().collect())
-    lab = F.array(*[F.lit(int(v)) for v in labels])
-    rows = feats.where(F.col("features").isNotNull() & F.col("label").isNotNull()).withColumn(
-        "y", (F.array_position(lab, F.col("label")) - 1).cast("int"))
-    history, weights = CL.train_softmax_adam(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "val"),
-                                             "features", "y", len(labels), EPOCHS, LEARNING_RATE)
-    hist = spark.createDataFrame(history, HISTORY_SCHEMA)
-    hist.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/history")
-    weight_rows = [(e, int(labels[c]), float(b[c]), [float(v) for v in w[c]])
-                   for e, w, b in weights for c in range(len(labels))]
-    spark.createDataFrame(weight_rows, "epoch int, label int, bias double, weights array<double>").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{out_dir}/weights")
-    return spark.read.parquet(f"{out_dir}/history"), CL.best_epoch(history), labels
-
-
-def _embedding_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature vectors with an exact, seeded 80/20 train/val split by vec_id."""
-    emb = embeddings(spark, folder)
-    split = train_test_split(emb, "vec_id", 0.2, 42).withColumn(
-        "split", F.when(F.col("split") == "test", "val").otherwise("train"))
-    return emb.join(split, "vec_id").select("split", "label", F.col("embedding").alias("features"))
+def train_head(spark: SparkSession, vectors: DataFrame, classes: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Train on the (image_id, split, class_name, features) rows of ``classes`` (class_name, label).
+    Writes the history, every epoch's head and, as ``best``, the head of the epoch with the best
+    validation accuracy; returns the history and that epoch. All are empty without training rows."""
+    rows = vectors.join(classes, "class_name").where("features is not null")
+    names = dict(classes.select("label", "class_name").collect())
+    train = rows.where("split = 'train'")
+    history, weights = ([], []) if train.isEmpty() else CL.train_softmax_adam(
+        train, rows.where("split = 'val'"), "features", "label", "image_id", len(names), EPOCHS, LEARNING_RATE)
+    best = CL.best_epoch(history)
+    accuracy = next((row[4] for row in history if row[:2] == (best, "val")), 0.0)
+    heads = spark.createDataFrame([(epoch, c, names[c], w[c].tolist(), float(b[c])) for epoch, w, b in weights for c in sorted(names)], HEAD_SCHEMA)
+    for name, table in (("history", spark.createDataFrame(history, HISTORY_SCHEMA)), ("weights", heads),
+                        ("best", heads.where(F.col("epoch") == best).withColumn("val_accuracy", F.lit(accuracy)))):
+        table.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/history"), best
+
+
+def _train_on_images(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, int]:
+    """Embed every image once, keep the vectors, and train a head on them."""
+    placed = IM.placed_images(image_files(spark, folder))
+    IM.embed_images(IM.preprocess_images(placed)).write.mode("overwrite").parquet(f"{out_dir}/features")
+    IM.class_labels(placed).write.mode("overwrite").parquet(f"{out_dir}/classes")
+    return train_head(spark, spark.read.parquet(f"{out_dir}/features"), spark.read.parquet(f"{out_dir}/classes"), out_dir)
 
 
 def image_training_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Loss and accuracy per epoch and phase over 25 epochs of Adam (lr 0.001)."""
-    out_dir = out_dir or work_dir(spark, "image_training_history")
-    hist, _, _ = train_head(spark, _embedding_features(spark, folder), out_dir)
-    return hist
-
-
-def save_best(spark: SparkSession, out_dir: str, best: int) -> DataFrame:
-    """Keep the weights of the best epoch as ``out_dir/best`` and return them."""
-    w = spark.read.parquet(f"{out_dir}/weights").where(F.col("epoch") == best)
-    hist = spark.read.parquet(f"{out_dir}/history").where(F.col("phase") == "val")
-    acc = hist.where(F.col("epoch") == best).select(F.col("accuracy").alias("val_accuracy"))
-    out = w.join(acc, how="left") if best else w.withColumn("val_accuracy", F.lit(None).cast("double"))
-    out.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/best")
-    return spark.read.parquet(f"{out_dir}/best").select("epoch", "val_accuracy", "label", "bias", "weights")
+    """Images, loss and accuracy per epoch and phase over 25 epochs of Adam (lr 0.001)."""
+    return _train_on_images(spark, folder, out_dir or work_dir(spark, "image_training_history"))[0]
 
 
 def image_best_checkpoint(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Train, then keep and save the head weights of the best validation epoch."""
+    """Train, then keep and save the head of the best validation epoch, one row per class;
+    the initial one, as epoch 0, if no validation image is ever named right."""
     out_dir = out_dir or work_dir(spark, "image_best_checkpoint")
-    _, best, _ = train_head(spark, _embedding_features(spark, folder), out_dir)
-    return save_best(spark, out_dir, best)
+    _train_on_images(spark, folder, out_dir)
+    return spark.read.parquet(f"{out_dir}/best").select("label", "class_name", "epoch", "val_accuracy", "weights", "bias")
 
 
 def image_classifier_training(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -157,38 +146,37 @@ def image_classifier_training(spark: SparkSession, folder: str, out_dir: str | N
     the head with its history, keep the best weights. Returns the history with a flag
     on the best epoch's rows."""
     out_dir = out_dir or work_dir(spark, "image_classifier_training")
-    index = IM.index_images(image_files(spark, folder), with_content=True)
-    index.drop("content").write.mode("overwrite").parquet(f"{out_dir}/index")
-    IM.embed_images(IM.preprocess_images(index)).write.mode("overwrite").parquet(f"{out_dir}/features")
-    feats = spark.read.parquet(f"{out_dir}/features")
-    hist, best, _ = train_head(spark, feats, out_dir)
-    save_best(spark, out_dir, best)
+    image_files_index(spark, folder).write.mode("overwrite").parquet(f"{out_dir}/index")
+    hist, best = _train_on_images(spark, folder, out_dir)
     return hist.withColumn("best", F.col("epoch") == F.lit(best))
 
 
-def image_files_classify(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Every decodable image with the class that the trained head gives it and how sure it is.
-    Images that do not decode are set aside in ``out_dir/undecodable``."""
-    out_dir = out_dir or work_dir(spark, "image_files_classify")
-    image_classifier_training(spark, folder, f"{out_dir}/training")
-    index = spark.read.parquet(f"{out_dir}/training/index")
-    index.where(~F.col("decodable")).select("image_id", "path", F.lit("not a whole, readable PNG").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/undecodable")
-    schema = "image_id bigint, class_name string, predicted_class string, confidence double"
-    if index.where("split = 'train' and decodable").isEmpty():
-        return spark.createDataFrame([], schema)
-    # One row per class, in the order of the scores.
-    head = spark.read.parquet(f"{out_dir}/training/best").orderBy("label").collect()
-    names = dict(index.where("split = 'train'").select("label", "class_name").distinct().collect())
-    content = IM.index_images(image_files(spark, folder), with_content=True)
-    vectors = IM.embed_images(IM.preprocess_images(content, flip_seed=None))
-    scores = CL.linear_scores("features", np.array([r["weights"] for r in head]), np.array([r["bias"] for r in head]))
-    scored = vectors.select("image_id", scores.alias("scores"))
+def classify_images(files: DataFrame, head: DataFrame) -> DataFrame:
+    """(image_id, class_name, predicted_class, confidence) of every image that decodes, by a
+    saved ``head``; each is prepared like a validation image. No rows without a head."""
+    classes = head.orderBy("label").collect()
+    if not classes:
+        return files.sparkSession.createDataFrame([], "image_id bigint, class_name string, predicted_class string, confidence double")
+    vectors = IM.embed_images(IM.preprocess_images(IM.placed_images(files), flip_seed=None))
+    scores = CL.linear_scores("features", np.array([r["weights"] for r in classes]), np.array([r["bias"] for r in classes]))
     place = F.array_position("scores", F.array_max("scores"))
-    classes = F.array(*[F.lit(names[r["label"]]) for r in head])
-    (scored.select("image_id", F.element_at(classes, place.cast("int")).alias("predicted_class"),
-                   F.exp(-CL.cross_entropy(F.col("scores"), (place - 1).cast("int"))).alias("confidence"))
-     .join(index.select("image_id", "class_name"), "image_id")
-     .select("image_id", "class_name", "predicted_class", "confidence")
-     .write.mode("overwrite").parquet(f"{out_dir}/predictions"))
-    return spark.read.parquet(f"{out_dir}/predictions")
+    return (vectors.select("image_id", "class_name", scores.alias("scores"))
+            .select("image_id", "class_name",
+                    F.element_at(F.array(*[F.lit(r["class_name"]) for r in classes]), place.cast("int")).alias("predicted_class"),
+                    F.exp(-CL.cross_entropy(F.col("scores"), (place - 1).cast("int"))).alias("confidence")))
+
+
+def image_files_classify(spark: SparkSession, folder: str, out_dir: str | None = None, head_dir: str | None = None) -> DataFrame:
+    """Every decodable image with the class that the head gives it and how sure it is. The head
+    is the one saved in ``head_dir`` (a training job's ``best``), or trained first. Images that do
+    not decode are set aside in ``out_dir/undecodable``."""
+    out_dir = out_dir or work_dir(spark, "image_files_classify")
+    if head_dir is None:
+        _train_on_images(spark, folder, f"{out_dir}/training")
+        head_dir = f"{out_dir}/training/best"
+    files = image_files(spark, folder)
+    classify_images(files, spark.read.parquet(head_dir)).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    found = spark.read.parquet(f"{out_dir}/predictions")
+    (IM.placed_images(files).select("image_id", "path").join(found, "image_id", "left_anti")
+     .withColumn("reason", F.lit("not a whole, readable PNG")).write.mode("overwrite").parquet(f"{out_dir}/undecodable"))
+    return found

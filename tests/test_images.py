@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from tallyframe.functions import png
@@ -89,32 +90,64 @@ def test_class_mean_head_matches_numpy(spark):
     assert np.isclose(metrics[("all", None)].accuracy, np.mean([want[r.vec_id][0] == r.label for r in emb]))
 
 
+CLASSES = "class_name string, label int"
+
+
 def test_training_history_and_best_epoch(spark, tmp_path):
     rng = np.random.default_rng(0)
-    rows = []
-    for i in range(200):
-        c = i % 2
-        rows.append(("train" if i < 160 else "val", c, (rng.normal(0, 1, 4) + 2 * c).tolist()))
-    feats = spark.createDataFrame(rows, "split string, label int, features array<double>")
-    hist, best, labels = images.train_head(spark, feats, str(tmp_path))
+    rows = [(i, "train" if i < 160 else "val", "ab"[i % 2], (rng.normal(0, 1, 4) + 2 * (i % 2)).tolist()) for i in range(200)]
+    feats = spark.createDataFrame(rows, "image_id long, split string, class_name string, features array<double>")
+    classes = spark.createDataFrame([("a", 0), ("b", 1)], CLASSES)
+    hist, best = images.train_head(spark, feats, classes, str(tmp_path / "all"))
     h = hist.collect()
-    assert len(h) == 50 and labels == [0, 1]
-    val = [r for r in h if r.phase == "val"]
-    top = max(r.accuracy for r in val)
-    assert best == min(r.epoch for r in val if r.accuracy == top)
-    assert CL.best_epoch([(1, "val", 1.0, 0.0), (2, "val", 1.0, 0.0)]) == 0
+    assert len(h) == 50 and {(r.phase, r.images) for r in h} == {("train", 160), ("val", 40)}
+    top = max(r.accuracy for r in h if r.phase == "val")
+    assert best == min(r.epoch for r in h if r.phase == "val" and r.accuracy == top)
+    head = spark.read.parquet(str(tmp_path / "all/best")).orderBy("label").collect()
+    score = [sum(max(range(2), key=lambda c: np.dot(head[c]["weights"], x) + head[c]["bias"]) == "ab".index(n) for _, s, n, x in rows if s == "val") / 40]
+    assert {r["epoch"] for r in head} == {best} and [r["val_accuracy"] for r in head] == [top, top] == score * 2
+    # Without validation rows, and in another order, training takes the same course.
+    alone = images.train_head(spark, feats.where("split = 'train'").orderBy("features"), classes, str(tmp_path / "train"))
+    assert alone[1] == 0
+    for old, new in zip(sorted(r for r in h if r.phase == "train"), alone[0].where("phase = 'train'").orderBy("epoch").collect(), strict=True):
+        assert np.isclose(old.loss, new.loss, rtol=1e-9) and old.accuracy == new.accuracy
+    assert {(r.images, r.loss) for r in alone[0].where("phase = 'val'").collect()} == {(0, None)}
+    assert images.train_head(spark, feats.where("split = 'val'"), classes, str(tmp_path / "val"))[0].collect() == []
 
 
 def test_training_separates_classes(spark, tmp_path):
     rng = np.random.default_rng(5)
     centres = rng.normal(0, 1, (5, 16))
-    rows = [("train" if i % 5 else "val", int(c), (centres[c] + rng.normal(0, 0.3, 16)).tolist())
+    rows = [(i, "train" if i % 5 else "val", str(c), (centres[c] + rng.normal(0, 0.3, 16)).tolist())
             for i, c in enumerate(rng.integers(0, 5, 6000))]
-    feats = spark.createDataFrame(rows, "split string, label int, features array<double>")
-    history = images.train_head(spark, feats, str(tmp_path))[0].where("phase = 'val'").orderBy("epoch").collect()
+    feats = spark.createDataFrame(rows, "image_id long, split string, class_name string, features array<double>")
+    classes = spark.createDataFrame([(str(c), c) for c in range(5)], CLASSES)
+    history = images.train_head(spark, feats, classes, str(tmp_path))[0].where("phase = 'val'").orderBy("epoch").collect()
     assert history[-1]["accuracy"] > 0.9 and history[-1]["loss"] < history[0]["loss"]
 
 
+def test_filters_are_undone_as_defined():
+    """Rows made up here, of every filter and several sizes, against the definition byte by byte."""
+    rng = np.random.default_rng(3)
+    for height, width, bpp, kinds in [(1, 1, 1, 5), (1, 5, 3, 5), (7, 1, 4, 5), (9, 13, 3, 5), (20, 8, 2, 3), (3, 30, 1, 5)]:
+        lines = rng.integers(0, 256, (height, width * bpp + 1)).astype(np.uint8)
+        lines[:, 0] = rng.integers(0, kinds, height)
+        want = np.zeros((height + 1, (width + 1) * bpp), int)
+        for y in range(height):
+            for x in range(width * bpp):
+                a, b, c = int(want[y + 1, x]), int(want[y, x + bpp]), int(want[y, x])
+                nearest = min((abs(b - c), 0, a), (abs(a - c), 1, b), (abs(a + b - 2 * c), 2, c))[2]
+                want[y + 1, x + bpp] = (int(lines[y, x + 1]) + (0, a, b, (a + b) // 2, nearest)[lines[y, 0]]) % 256
+        assert (png._unfilter(lines.tobytes(), height, width * bpp, bpp) == want[1:, bpp:]).all()
+
+
+def test_many_small_images_in_one_task(spark):
+    """Their pixels together exceed what one Arrow batch can hold."""
+    tiny = _png(1, 1, np.zeros((1, 1, 3), np.uint8))
+    files = spark.range(4000).coalesce(1).selectExpr("id image_id", "concat('train/a/', id, '.png') path").withColumn("content", F.lit(tiny))
+    assert IM.preprocess_images(IM.placed_images(files)).agg(F.sum(F.length("pixels"))).first()[0] == 4000 * 3 * 224 * 224 * 4
+
+
 def test_classify_by_colour(spark, tmp_path):
     # Made-up images: each class has its own colour; one file is cut off.
     colours = {"blue": (20, 40, 220), "green": (30, 200, 40), "red": (220, 30, 30)}
@@ -135,6 +168,8 @@ def test_classify_by_colour(spark, tmp_path):
     assert found[1]["predicted_class"] == found[401]["predicted_class"]
     assert np.isclose(found[1]["confidence"], found[401]["confidence"])
     assert [r["image_id"] for r in spark.read.parquet(f"{tmp_path}/out/undecodable").collect()] == [400]
+    again = images.image_files_classify(spark, f"{tmp_path}/in", f"{tmp_path}/again", f"{tmp_path}/out/training/best")
+    assert {r["image_id"]: r for r in again.collect()} == found and not (tmp_path / "again/training").exists()
 
 
 def test_preprocess_and_embed(spark):
@@ -143,7 +178,7 @@ def test_preprocess_and_embed(spark):
     data = _png(2, 2, px)
     rows = [(i, f"{'train' if i % 2 else 'val'}/a/img_{i}.png", data) for i in range(1, 9)]
     files = spark.createDataFrame(rows, "image_id bigint, path string, content binary")
-    indexed = IM.index_images(files, with_content=True)
+    indexed = IM.placed_images(files)
     pre = IM.preprocess_images(indexed, size=8).collect()
     assert len(pre) == 8
     for r in pre:
