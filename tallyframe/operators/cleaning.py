@@ -67,6 +67,21 @@ def impute_mode(df: DataFrame, cols: Sequence[str], modes: Mapping[str, object]
                            for c in cols})
 
 
+def single_spaced(col: str) -> Column:
+    """Text without white space at its ends and with one space for each run inside; null if blank."""
+    return F.nullif(F.trim(F.regexp_replace(col, r"(?U)\s+", " ")), F.lit(""))
+
+
+def common_spelling(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with the values of ``col`` that differ only in case written alike: as most rows
+    have them, the first in code point order on a tie. Only other spellings are joined on."""
+    counted = df.where(F.col(col).isNotNull()).groupBy(F.lower(col).alias("_folded"), F.col(col).alias("_old")).count()
+    best = counted.groupBy("_folded").agg(F.min(F.struct(-F.col("count"), "_old")).getField("_old").alias("_new"))
+    changed = counted.join(best, "_folded").where("_old <> _new").select("_old", "_new")
+    return (df.join(changed, F.col(col) == F.col("_old"), "left")
+            .withColumn(col, F.coalesce("_new", col)).drop("_old", "_new"))
+
+
 # Recipe A: new numeric columns built from the raw catalogue columns.
 RECIPE_A_COLUMNS: dict[str, tuple[str, Callable[[Column | str], Column]]] = {
     "Weight": ("mobile_weight", P.weight_a),

@@ -265,11 +265,23 @@ def box_stats(df: DataFrame, col: str, by: str | None = None) -> DataFrame:
                     "lower_whisker", "upper_whisker", "outliers"))
 
 
-def scatter_points(df: DataFrame, key: str, x: str, y: str, hue: str | None = None) -> DataFrame:
-    """Every row with both coordinates present, with an optional group column."""
-    return (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-            .select(key, F.col(x).alias("x"), F.col(y).alias("y"),
-                    (F.col(hue) if hue else F.lit(None).cast("string")).alias("hue")))
+def scatter_points(df: DataFrame, key: str, x: str, y: str, hue: str | None = None, max_points: int | None = None) -> DataFrame:
+    """Every row with both coordinates present, with an optional group column.
+
+    With ``max_points``, a chart's worth of them: the row of the smallest key in every occupied
+    cell of a square grid of that many cells at most, so that outliers stay."""
+    points = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+              .select(key, F.col(x).alias("x"), F.col(y).alias("y"),
+                      (F.col(hue) if hue else F.lit(None).cast("string")).alias("hue")))
+    if max_points is None:
+        return points
+    side = max(1, math.isqrt(max_points))
+    ends = points.agg(*[f(c).alias(f"{n}_{c}") for c in "xy" for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    if ends["lo_x"] is None:
+        return points
+    cell = [F.least(F.floor(F.coalesce(F.try_divide((F.col(c) - ends[f"lo_{c}"]) * side, F.lit(ends[f"hi_{c}"] - ends[f"lo_{c}"])), F.lit(0.0))),
+                    F.lit(side - 1)) for c in "xy"]
+    return points.groupBy(*cell).agg(F.min(F.struct(*points.columns)).alias("p")).select("p.*")
 
 
 def first_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:

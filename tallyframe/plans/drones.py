@@ -9,7 +9,7 @@ works on per-quarter totals, a table whose size does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.periods import pivot_series, quarter_label, quarter_start, quarter_totals, with_grains
@@ -85,3 +85,15 @@ def drone_sector_totals(spark: SparkSession, folder: str) -> DataFrame:
                     "total", "reports",
                     F.try_divide(F.col("total").cast("double"), F.nullif(F.col("_q"), F.lit(0)).cast("double"))
                     .alias("share")))
+
+
+def drone_totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and quarter, for every month (UTC) in which reports came in: how many, what
+    they added, and the total known at that month's end."""
+    rows = dedupe_reports(read_table(spark, folder, "drone_reports").select("report_id", "series", "observed_on", "reported_at", "value"))
+    month = F.trunc(F.to_utc_timestamp("reported_at", F.current_timezone()), "month")
+    monthly = (rows.groupBy("series", quarter_start(F.col("observed_on")).alias("period_start"), month.alias("reported_month"))
+               .agg(F.count("*").alias("new_reports"), F.sum("value").alias("added")))
+    known = F.sum("added").over(Window.partitionBy("series", "period_start").orderBy("reported_month"))
+    return monthly.select("series", quarter_label(F.col("period_start")).alias("period"), "period_start", "reported_month",
+                          "new_reports", "added", known.alias("known_total"))

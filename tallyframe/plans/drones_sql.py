@@ -63,3 +63,12 @@ SELECT series, period, period_start, sector, total, reports,
             THEN total::DOUBLE / sum(total) OVER (PARTITION BY series, period_start) END AS share
 FROM s
 """
+
+DRONE_TOTALS_AS_KNOWN_SQL = """
+WITH once AS (SELECT DISTINCT report_id, series, observed_on, reported_at, value FROM drone_reports),
+monthly AS (SELECT series, date_trunc('quarter', observed_on)::DATE AS period_start, date_trunc('month', reported_at)::DATE AS reported_month,
+                   count(*) AS new_reports, sum(value)::BIGINT AS added FROM once GROUP BY ALL)
+SELECT series, 'Q' || quarter(period_start) || ' ' || year(period_start) AS period, period_start, reported_month, new_reports, added,
+       (SELECT sum(m.added)::BIGINT FROM monthly m
+        WHERE m.series = monthly.series AND m.period_start = monthly.period_start AND m.reported_month <= monthly.reported_month) AS known_total
+FROM monthly"""

@@ -1,19 +1,23 @@
-"""Whole logistics jobs: loading the two tables with their declared types and
-checking their constraints, and running the twenty reports into CSV folders."""
+"""Whole logistics jobs: loading the two tables with their declared types, from Parquet or
+CSV, and checking their constraints; running reports, built in or handed in as SQL text, into
+CSV folders; and repairing the personnel table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallyframe.functions.dates import any_form_date
+from tallyframe.operators.cleaning import common_spelling, single_spaced
 from tallyframe.operators.maintenance import constraint_report, enforce_rules, create_table, replace_table
 from tallyframe.plans.logistics import REPORTS
 from tallyframe.session import work_dir
-from tallyframe.sources.csv_io import write_csv
+from tallyframe.sources.csv_io import MISFIT, read_csv, write_csv
 from tallyframe.sources.tables import read_table
 
 # Declared types of the two tables. Date_Assigned is kept as the text it arrives as.
@@ -106,3 +110,65 @@ def enforce_logistics_rules(spark: SparkSession, folder: str, out_dir: str | Non
     people.write.mode("overwrite").parquet(f"{out_dir}/personnel")
     bad_people.write.mode("overwrite").parquet(f"{out_dir}/rejected_personnel")
     return spark.read.parquet(f"{out_dir}/personnel")
+
+
+class SqlReport(NamedTuple):
+    """A report as SQL text; ``values`` are the data for its :names, never part of the text."""
+
+    text: str
+    values: Mapping[str, Any] = {}
+
+
+#: Example reports, three of which can't run: one lacks a value, one a table, one is no SQL.
+SQL_REPORTS = {
+    "by_name": SqlReport("SELECT * FROM logistics_personnel WHERE Name = :name", {"name": "Марія Лук'яненко"}),
+    "by_supplies": SqlReport("SELECT * FROM logistics_units WHERE Supplies_Available > :least", {"least": 1500}),
+    "by_city": SqlReport("SELECT u.Base_Location, COUNT(*) AS staff FROM logistics_personnel p JOIN logistics_units u "
+                         "ON p.Logistics_Unit_ID = u.Logistics_Unit_ID GROUP BY u.Base_Location"),
+    "no_value": SqlReport("SELECT * FROM logistics_units WHERE Base_Location = :city"),
+    "no_table": SqlReport("SELECT * FROM logistics_staff"),
+    "no_sql": SqlReport("SELEC Name FROM logistics_personnel"),
+}
+
+
+def run_sql_reports(spark: SparkSession, folder: str, out_dir: str | None = None,
+                    reports: Mapping[str, SqlReport] | None = None) -> DataFrame:
+    """Run reports given as SQL text over the two tables: each result as a CSV folder, and one
+    status row per report. The tables are views of a session of their own, so that a report sees
+    neither other views nor changes any."""
+    out_dir = out_dir or work_dir(spark, "logistics_sql_reports")
+    session = spark.newSession()
+    for name in ("logistics_units", "logistics_personnel"):
+        read_table(session, folder, name).createOrReplaceTempView(name)
+    jobs = {name: (lambda r=report: session.sql(r.text, args=dict(r.values))) for name, report in (reports or SQL_REPORTS).items()}
+    return run_reports(spark, jobs, out_dir)
+
+
+def import_logistics_csv(spark: SparkSession, units_csv: str, personnel_csv: str, out_dir: str | None = None,
+                         line_end: str | None = None) -> DataFrame:
+    """Replace both tables, contents and schema, with the records of two CSV files; return the
+    personnel. Records that don't fit are set aside as text in ``out_dir/<table>_misfits``."""
+    out_dir = out_dir or work_dir(spark, "logistics_csv_import")
+    for name, path, schema in (("logistics_units", units_csv, UNITS_SCHEMA), ("logistics_personnel", personnel_csv, PERSONNEL_SCHEMA)):
+        read_csv(spark, path, schema, line_end=line_end).write.mode("overwrite").parquet(f"{out_dir}/{name}_read")
+        read = spark.read.parquet(f"{out_dir}/{name}_read")
+        read.where(F.col(MISFIT).isNotNull()).select(MISFIT).write.mode("overwrite").parquet(f"{out_dir}/{name}_misfits")
+        replace_table(read.where(F.col(MISFIT).isNull()).drop(MISFIT), name, f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/logistics_personnel")
+
+
+def repair_personnel(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One clean row per person: white space tidied and spellings that differ in case merged in
+    Name and Position, dates read from three forms. Texts that name no day are listed with their
+    ID in ``out_dir/unread_dates``."""
+    out_dir = out_dir or work_dir(spark, "logistics_personnel_repair")
+    people = read_table(spark, folder, "logistics_personnel").dropDuplicates(["ID"])
+    tidy = people.withColumns({c: single_spaced(c) for c in ("Name", "Position")}).withColumn("_day", any_form_date("Date_Assigned"))
+    tidy.write.mode("overwrite").parquet(f"{out_dir}/tidied")
+    tidy = spark.read.parquet(f"{out_dir}/tidied")
+    (tidy.where("Date_Assigned is not null and _day is null").select("ID", "Date_Assigned")
+     .write.mode("overwrite").parquet(f"{out_dir}/unread_dates"))
+    merged = common_spelling(common_spelling(tidy, "Name"), "Position")
+    (merged.select("ID", "Name", "Position", "Logistics_Unit_ID", F.col("_day").alias("Date_Assigned"))
+     .write.mode("overwrite").parquet(f"{out_dir}/personnel"))
+    return spark.read.parquet(f"{out_dir}/personnel")

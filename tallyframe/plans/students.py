@@ -22,7 +22,7 @@ from tallyframe.sources.tables import read_table
 
 STUDENT_COLS = ["student_id", "name", "enrollment_date"]
 MAX_NAME = 100
-DELETE_PATH = r"^/api/students/[0-9]+$"
+DELETE_PATH = r"\A/api/students/[0-9]+\z"
 PATH_PREFIX = "/api/students/"
 
 

@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV, JSON records, JDBC, raw files."""
+"""Readers and writers: Parquet tables, CSV, JSON records, raw catalogue and image files."""

@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.session import work_dir
@@ -76,10 +76,8 @@ def parse_file(file_id: int, content: bytes) -> list[tuple]:
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["file_id", "line", *CATALOG_COLUMNS]
     for pdf in batches:
-        rows = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
-            rows.extend(parse_file(int(fid), bytes(content)))
-        yield pd.DataFrame(rows, columns=cols).astype({"file_id": "int64", "line": "int64"})
+            yield pd.DataFrame(parse_file(int(fid), bytes(content)), columns=cols).astype({"file_id": "int64", "line": "int64"})
 
 
 def read_catalog_files(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -109,15 +107,50 @@ def newest_records(records: DataFrame) -> DataFrame:
                          year.alias("launched_year"), "records")
 
 
-def catalog_files_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """One current catalogue from all exports. Records that name no phone are set aside in
-    ``out_dir/unnamed``."""
-    out_dir = out_dir or work_dir(spark, "catalog_files_merge")
+def _dated_records(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The records of all exports that name a phone, with their file's modified_at. The others
+    are set aside in ``out_dir/unnamed``."""
     files = read_table(spark, folder, "catalog_files")
     read_catalog_files(spark, files).write.mode("overwrite").parquet(f"{out_dir}/records")
     records = spark.read.parquet(f"{out_dir}/records")
     named = same_name("company_name").isNotNull() & same_name("model_name").isNotNull()
     records.where(~named).write.mode("overwrite").parquet(f"{out_dir}/unnamed")
-    dated = records.where(named).join(files.select("file_id", "modified_at"), "file_id")
-    newest_records(dated).write.mode("overwrite").parquet(f"{out_dir}/catalogue")
+    return records.where(named).join(files.select("file_id", "modified_at"), "file_id")
+
+
+def catalog_files_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One current catalogue from all exports: each phone's newest record."""
+    out_dir = out_dir or work_dir(spark, "catalog_files_merge")
+    newest_records(_dated_records(spark, folder, out_dir)).write.mode("overwrite").parquet(f"{out_dir}/catalogue")
     return spark.read.parquet(f"{out_dir}/catalogue")
+
+
+def record_versions(records: DataFrame) -> DataFrame:
+    """Every version of each phone's record, with when it held and what changed.
+
+    A file's record of a phone is its last one. A version is a longest run of successive records
+    with equal content, all columns but the names; it starts with its first record, and ends when
+    the next one starts. ``records`` is as for :func:`newest_records`.
+    """
+    phone, content = ["_company", "_model"], [c for c in CATALOG_COLUMNS if c not in ("company_name", "model_name")]
+    last = (records.groupBy("file_id", "modified_at", same_name("company_name").alias("_company"), same_name("model_name").alias("_model"))
+            .agg(F.max(F.struct("line", *CATALOG_COLUMNS)).alias("r")))
+    rows = last.select("file_id", "modified_at", *phone, "r.*")
+    by_age = Window.partitionBy(*phone).orderBy("modified_at", "file_id")
+    old = rows.withColumn("_old", F.lag(F.struct(*content)).over(by_age))
+    differs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in content]))
+    marked = (old.withColumn("changed", F.when(F.col("_old").isNotNull(), F.array_join(differs, ",")))
+              .withColumn("_new", F.col("changed").isNull() | (F.col("changed") != "")))
+    version = marked.withColumn("version", F.sum(F.col("_new").cast("int")).over(by_age).cast("int"))
+    counted = version.withColumn("files", F.count("*").over(Window.partitionBy(*phone, "version")))
+    return (counted.where("_new").withColumn("valid_to", F.lead("modified_at").over(by_age))
+            .select("file_id", "line", "company_name", "model_name", "version", F.col("modified_at").alias("valid_from"),
+                    "valid_to", "files", "changed", *content))
+
+
+def catalog_files_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The history of every phone's record across all exports, written with all its columns."""
+    out_dir = out_dir or work_dir(spark, "catalog_files_history")
+    record_versions(_dated_records(spark, folder, out_dir)).write.mode("overwrite").parquet(f"{out_dir}/history")
+    return spark.read.parquet(f"{out_dir}/history").select(
+        "file_id", "line", "company_name", "model_name", "version", "valid_from", "valid_to", "files", "changed")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import odd_dir, sf_dir
-from tallyframe.operators import cleaning, features
+from tallyframe.operators import cleaning, features, profiling
 from tallyframe.plans import phones, students
 from tallyframe.sources import catalog_files
 
@@ -103,3 +103,48 @@ def test_history_replays_the_request_log(spark, tmp_path, folder):
     assert got == {k: tuple(v) for k, v in want.items()}
     present = {k for k, v in got.items() if v[4] is None}
     assert present == {r["student_id"] for r in students.student_requests_apply(spark, folder).collect()}
+
+
+@FOLDERS
+def test_history_of_every_phone(spark, tmp_path, folder):
+    dates = {r["file_id"]: r["modified_at"] for r in spark.read.parquet(f"{folder}/catalog_files.parquet").select("file_id", "modified_at").collect()}
+    content, last = catalog_files.CATALOG_COLUMNS[2:], {}
+    for r in sorted(catalog_files.catalog_files_read(spark, folder).collect(), key=lambda r: r["line"]):
+        name = tuple((r[c] or "").strip().lower() for c in ("company_name", "model_name"))
+        if all(name):
+            last[name, r["file_id"]] = r
+    wanted, versions = {}, defaultdict(list)
+    for (name, file_id), r in sorted(last.items(), key=lambda x: (dates[x[0][1]], x[0][1])):
+        own = versions[name]
+        if own and all(own[-1]["row"][c] == r[c] for c in content):
+            own[-1]["files"] += 1
+            continue
+        changed = ",".join(c for c in content if own[-1]["row"][c] != r[c]) if own else None
+        if own:
+            own[-1]["to"] = dates[file_id]
+        own.append({"row": r, "files": 1, "to": None, "changed": changed, "n": len(own) + 1})
+    for own in versions.values():
+        for v in own:
+            r = v["row"]
+            wanted[r["file_id"], r["line"]] = (r["company_name"], r["model_name"], v["n"], dates[r["file_id"]], v["to"], v["files"], v["changed"])
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in catalog_files.catalog_files_history(spark, folder, str(tmp_path)).collect()}
+    assert found == wanted
+
+
+def test_content_that_returns_is_a_new_version(spark):
+    rows = [(k, 1, k, "A", "x", w) for k, w in enumerate(["1g", "1g", "2g", "1g", None, None])] + [(1, 0, 1, " a", "X ", "9g")]
+    records = spark.createDataFrame(rows, "file_id long, line long, modified_at long, company_name string, model_name string, mobile_weight string")
+    records = records.withColumns({c: F.lit(None).cast("string") for c in catalog_files.CATALOG_COLUMNS[3:]})
+    found = catalog_files.record_versions(records).orderBy("version").select("file_id", "valid_to", "files", "changed").collect()
+    assert [tuple(r) for r in found] == [(0, 2, 2, None), (2, 3, 1, "mobile_weight"), (3, 4, 1, "mobile_weight"), (4, None, 2, "mobile_weight")]
+
+
+def test_scatter_chart_keeps_every_occupied_cell(spark):
+    points = spark.range(5000).selectExpr("id row_id", "cast(pow(id, 2) as double) x", "cast(id % 70 as double) y", "'h' hue").unionByName(
+        spark.createDataFrame([(5000, None, 1.0, "h"), (5001, 9e9, -50.0, None)], "row_id long, x double, y double, hue string"))
+    every = profiling.scatter_points(points, "row_id", "x", "y", "hue")
+    some = profiling.scatter_points(points, "row_id", "x", "y", "hue", max_points=100).collect()
+    cell = lambda r: (min(int(r["x"] / 9e9 * 10), 9), min(int((r["y"] + 50) / 119 * 10), 9))
+    assert every.count() == 5001 and len(some) <= 100 and {cell(r) for r in some} == {cell(r) for r in every.collect()}
+    assert profiling.scatter_points(points.where("x is null"), "row_id", "x", "y", "hue", 9).collect() == []
+    assert profiling.scatter_points(points.where("row_id = 7"), "row_id", "x", "y", "hue", 9).count() == 1

@@ -7,7 +7,7 @@ from tallyframe.plans import drones, drones_sql
 from tallyframe.streaming import drone_totals
 
 CASES = ["drone_reports_dedupe", "drone_period_totals", "drone_series_pivot", "drone_dashboard_feed",
-         "drone_sector_totals"]
+         "drone_sector_totals", "drone_totals_as_known"]
 
 
 @pytest.mark.parametrize("name", CASES)
