@@ -145,14 +145,23 @@ def recipe_b_numeric(df: DataFrame) -> list[str]:
     return cols + (["launched_year"] if "launched_year" in df.columns else [])
 
 
-def fill_catalog_b(df: DataFrame) -> DataFrame:
+def catalog_b_statistics(df: DataFrame) -> tuple[dict[str, float | None], dict[str, str | None]]:
+    """The means and modes with which recipe B fills gaps, by column, over all rows."""
+    text = [c for c in TEXT_COLUMNS if c in df.columns]
+    return column_means(recipe_b_parse(df), recipe_b_numeric(df)), {c: column_mode(df, c) for c in text}
+
+
+def fill_catalog_b(df: DataFrame, means: Mapping[str, float | None] | None = None,
+                   modes: Mapping[str, str | None] | None = None) -> DataFrame:
     """Recipe B without its last step: parse in place, then fill numeric gaps with means
-    and text gaps with modes. Every row stays."""
-    filled = impute_mean(recipe_b_parse(df), recipe_b_numeric(df))
-    return impute_mode(filled, [c for c in TEXT_COLUMNS if c in df.columns])
+    and text gaps with modes, those of ``df`` unless given. Every row stays."""
+    if means is None or modes is None:
+        means, modes = catalog_b_statistics(df)
+    return impute_mode(impute_mean(recipe_b_parse(df), list(means), means), list(modes), modes)
 
 
-def clean_catalog_b(df: DataFrame, key: str = "row_id") -> DataFrame:
+def clean_catalog_b(df: DataFrame, key: str = "row_id", means: Mapping[str, float | None] | None = None,
+                    modes: Mapping[str, str | None] | None = None) -> DataFrame:
     """Recipe B: parse in place, fill numeric gaps with means and text gaps with modes
     (statistics over all rows, copies included), then drop repeated rows."""
-    return drop_duplicate_rows(fill_catalog_b(df), key)
+    return drop_duplicate_rows(fill_catalog_b(df, means, modes), key)

@@ -1,16 +1,15 @@
 """Feature preparation: min-max scaling, one-hot indicators and a seeded exact split.
 
-Scaling bounds and category levels are model-sized (two numbers per column, one entry
-per level); they are computed by distributed aggregations, brought to the driver and
-applied as literals in one projection.
+Scaling bounds (two numbers per column) are computed by a distributed aggregation, brought
+to the driver and applied as literals in one projection; category levels stay in Spark.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.maintenance import sequential_ids
@@ -37,27 +36,20 @@ def min_max_scale(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     return df.select(key, *out)
 
 
-def levels(df: DataFrame, col: str) -> list[str]:
-    """Distinct non-null values in code-point order (a distributed distinct; only the
-    levels reach the driver)."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().collect()
-    return sorted((r[0] for r in rows), key=lambda s: s.encode("utf-8"))
+def one_hot_long(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """Long-form indicators: one row per input row and level of each column, feature
+    ``<col>_<level>``, value 1 for the row's level and 0 otherwise (all 0 for null).
 
+    Levels are the distinct non-null values. They are gathered in a table of one row, which
+    every task gets; the result has a row for each of them anyway."""
+    levels = df.agg(*[F.array_sort(F.collect_set(c)).alias(f"_levels{k}") for k, c in enumerate(cols)])
 
-def one_hot_long(df: DataFrame, cols: Sequence[str], key: str,
-                 col_levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """Long-form indicators: one row per input row and level of each column, feature
-    ``<col>_<level>``, value 1 for the row's level and 0 otherwise (all 0 for null)."""
-    col_levels = col_levels or {c: levels(df, c) for c in cols}
-    entries = []
-    for c in cols:
-        for lvl in col_levels[c]:
-            entries.append(F.struct(F.lit(f"{c}_{lvl}").alias("feature"),
-                                    F.when(F.col(c) == F.lit(lvl), 1).otherwise(0).alias("value")))
-    if not entries:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, feature string, value int")
-    return (df.select(key, F.explode(F.array(*entries)).alias("_e"))
-            .select(key, "_e.feature", F.col("_e.value").cast("int").alias("value")))
+    def indicator(column: str) -> Callable[[Column], Column]:
+        return lambda level: F.struct(F.concat(F.lit(f"{column}_"), level).alias("feature"),
+                                      F.coalesce((F.col(column) == level).cast("int"), F.lit(0)).alias("value"))
+
+    entries = [F.transform(f"_levels{k}", indicator(c)) for k, c in enumerate(cols)]
+    return df.select(key, *cols).crossJoin(levels).select(key, F.inline(F.concat(*entries)))
 
 
 def encode_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:

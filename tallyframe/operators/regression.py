@@ -1,138 +1,166 @@
-"""Least-squares linear regression with an intercept and no penalty, solved for the
-minimum-norm coefficients, plus scoring, test metrics and coefficient ranking.
-
-The fit makes two passes: one aggregation for feature and target means, then a
-mapInPandas pass in which every task forms the centred cross-product matrix of its
-rows with numpy; the per-task matrices are summed by a Spark aggregation. Only the
-p x p matrix (p = number of features) reaches the driver, where it is solved. Category
-indicators make the design singular, so the solution is the one of least Euclidean
-norm: the null space is found on the equilibrated matrix and projected out.
+"""Least-squares linear regression on numbers and categories, with an intercept and no
+penalty, plus scoring, test metrics and coefficient ranking.
+
+A category stands for one 0/1 indicator per level, but no indicator is ever written out: rows
+are aggregated to one per combination of levels, with their number and means, and a level is a
+position in that table. The level part is solved by an iterative method that only multiplies
+by the indicators (LSQR, which from zero reaches the solution of least norm), so the cost grows
+with the number of levels and combinations, not with their square. The few numeric columns are then
+solved exactly on what the levels leave over.
+
+A model is a table (column_name, level, coefficient): level is null for numeric columns and for
+the row "(intercept)". It can be saved, and read again to score without a fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-@dataclass
-class LinearModel:
-    numeric: list[str]
-    categorical: dict[str, list[str]]
-    coefficients: list[float]
-    intercept: float
-    target: str
-    n: int = 0
-    features: list[str] = field(default_factory=list)
-
-    def coefficient_rows(self) -> list[tuple[str, float]]:
-        return list(zip(self.features, self.coefficients)) + [("(intercept)", self.intercept)]
-
-
-def feature_names(numeric: Sequence[str], categorical: dict[str, list[str]]) -> list[str]:
-    return list(numeric) + [f"{c}_{lvl}" for c, lvls in categorical.items() for lvl in lvls]
-
-
-def _design(pdf: pd.DataFrame, numeric: Sequence[str], categorical: dict[str, list[str]]) -> np.ndarray:
-    parts = [pdf[list(numeric)].to_numpy(dtype=np.float64)] if numeric else []
-    for c, lvls in categorical.items():
-        values = pdf[c].to_numpy(dtype=object)
-        parts.append(np.stack([(values == lvl) for lvl in lvls], axis=1).astype(np.float64)
-                     if lvls else np.zeros((len(pdf), 0)))
-    return np.concatenate(parts, axis=1) if parts else np.zeros((len(pdf), 0))
-
-
-def _min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rel_tol: float = 1e-10) -> np.ndarray:
-    """Minimum-norm solution of gram @ b = rhs for a symmetric positive semi-definite
-    gram, robust to features on very different scales."""
-    varies = np.diag(gram) > 0
-    if not varies.all():
-        # A constant feature has coefficient 0 and takes no part.
-        full = np.zeros(len(gram))
-        if varies.any():
-            full[varies] = _min_norm_solve(gram[np.ix_(varies, varies)], rhs[varies], rel_tol)
-        return full
-    diag = np.sqrt(np.diag(gram))
-    scale = 1.0 / diag
-    eq = gram * scale[:, None] * scale[None, :]
-    w, v = np.linalg.eigh(eq)
-    keep = w > rel_tol * max(w.max(initial=0.0), 1e-300)
-    inv = (v[:, keep] / w[keep]) @ v[:, keep].T
-    b0 = scale * (inv @ (scale * rhs))
-    # D u for every null u spans the null space of the original matrix.
-    q, _ = np.linalg.qr(v[:, ~keep] * scale[:, None])
-    return b0 - q @ (q.T @ b0)
-
-
-def fit_linear(train: DataFrame, numeric: Sequence[str], categorical: dict[str, list[str]],
-               target: str) -> LinearModel:
-    """Fit y = intercept + X b by least squares with minimum-norm b."""
-    numeric = list(numeric)
-    names = feature_names(numeric, categorical)
-    p = len(names)
-    mean_exprs = [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(numeric)]
-    k = len(numeric)
-    for c, lvls in categorical.items():
-        for lvl in lvls:
-            mean_exprs.append(F.avg(F.when(F.col(c) == F.lit(lvl), 1.0).otherwise(0.0)).alias(f"m{k}"))
-            k += 1
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("my"),
-                    *mean_exprs).first()
-    n = row["n"]
-    if n == 0:
+MODEL_SCHEMA = "column_name string, level string, coefficient double"
+INTERCEPT = "(intercept)"
+#: Gradient, relative to its first one, at which a solution counts as exact, and steps per unknown.
+PRECISION = 1e-12
+STEPS = 1
+
+
+def least_norm_solution(times: Callable[[np.ndarray], np.ndarray], transposed: Callable[[np.ndarray], np.ndarray],
+                        rhs: np.ndarray) -> np.ndarray:
+    """The x of least norm among those with least |A x - rhs|, given products with A and A transposed."""
+    def unit(x: np.ndarray) -> tuple[np.ndarray, float]:
+        size = float(np.linalg.norm(x))
+        return (x / size if size else x), size
+
+    u, residual = unit(rhs)
+    v, alpha = unit(transposed(u))
+    x, step, diagonal = np.zeros(len(v)), v, alpha
+    first = gradient = alpha * residual
+    for _ in range(int(STEPS * len(v)) + 100):
+        if gradient <= PRECISION * first:
+            break
+        u, beta = unit(times(v) - alpha * u)
+        v, alpha = unit(transposed(u) - beta * v)
+        length = float(np.hypot(diagonal, beta))
+        cosine, sine = diagonal / length, beta / length
+        x = x + cosine * residual / length * step
+        step = v - sine * alpha / length * step
+        diagonal, residual = -cosine * alpha, sine * residual
+        gradient = alpha * abs(cosine * residual)
+    return x
+
+
+def _level_solver(places: np.ndarray, size: int, rows: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Least-norm fits of level coefficients to a value per combination. ``places`` has the
+    position of each combination's level per column, or ``size`` for none; ``rows`` its rows."""
+    root = np.sqrt(rows)
+
+    def spread(values: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(p, values, size + 1)[:size] for p in places) if size else np.zeros(0)
+
+    share = spread(rows) / rows.sum()
+
+    def times(x: np.ndarray) -> np.ndarray:
+        return root * (np.append(x, 0.0)[places].sum(axis=0) - share @ x)
+
+    def transposed(u: np.ndarray) -> np.ndarray:
+        return spread(root * u) - share * (root @ u)
+
+    return lambda values: least_norm_solution(times, transposed, root * values)
+
+
+def fit_linear(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str) -> DataFrame:
+    """Fit target = intercept + features by least squares, with coefficients of least norm.
+
+    Returns the model's table. Numeric columns without values are left out, then rows
+    with a missing number or target; a missing category sets no indicator. One row per
+    combination of levels reaches memory.
+    """
+    filled = train.agg(*[F.count(c).alias(c) for c in numeric]).first() if numeric else {}
+    numeric = [c for c in numeric if filled[c]]
+    values = [*numeric, target]
+    rows = train.select(*[F.col(c).cast("double").alias(f"x{k}") for k, c in enumerate(values)],
+                        *[F.col(c).cast("string").alias(f"c{k}") for k, c in enumerate(categorical)]).dropna(subset=[f"x{k}" for k in range(len(values))])
+    pairs = [(i, j) for i in range(len(values)) for j in range(i + 1)]
+    whole = rows.agg(F.count("*"), *[F.avg(f"x{k}") for k in range(len(values))], *[F.covar_pop(f"x{i}", f"x{j}") for i, j in pairs]).first()
+    if not whole[0]:
         raise ValueError("no training rows")
-    mu = np.array([row[f"m{i}"] for i in range(p)], dtype=np.float64)
-    my = float(row["my"])
-    cat = {c: list(v) for c, v in categorical.items()}
-
-    def partial_cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = np.zeros((p, p + 1))
-        for pdf in batches:
-            z = _design(pdf, numeric, cat) - mu
-            yc = pdf[target].to_numpy(dtype=np.float64) - my
-            g[:, :p] += z.T @ z
-            g[:, p] += z.T @ yc
-        i, j = np.meshgrid(np.arange(p), np.arange(p + 1), indexing="ij")
-        yield pd.DataFrame({"i": i.ravel().astype(np.int32), "j": j.ravel().astype(np.int32), "v": g.ravel()})
-
-    cols = numeric + list(cat) + [target]
-    typed = train.select(*[F.col(c).cast("double").alias(c) for c in numeric],
-                         *[F.col(c) for c in cat], F.col(target).cast("double").alias(target))
-    sums = (typed.select(*cols).mapInPandas(partial_cross_products, "i int, j int, v double")
-            .groupBy("i", "j").agg(F.sum("v").alias("v")).collect())
-    full = np.zeros((p, p + 1))
-    for r in sums:
-        full[r["i"], r["j"]] = r["v"]
-    b = _min_norm_solve(full[:, :p], full[:, p]) if p else np.zeros(0)
-    intercept = my - float(mu @ b) if p else my
-    return LinearModel(numeric, cat, [float(x) for x in b], float(intercept), target, n, names)
-
-
-def prediction(model: LinearModel) -> Column:
-    """Column expression intercept + sum of feature x coefficient."""
-    out = F.lit(model.intercept)
-    coef = dict(zip(model.features, model.coefficients))
-    for c in model.numeric:
-        out = out + F.col(c).cast("double") * F.lit(coef[c])
-    for c, lvls in model.categorical.items():
-        if lvls:
-            lookup = F.create_map(*[x for lvl in lvls for x in (F.lit(lvl), F.lit(coef[f"{c}_{lvl}"]))])
-            out = out + F.coalesce(F.element_at(lookup, F.col(c)), F.lit(0.0))
-    return out
-
-
-def predict_linear(model: LinearModel, df: DataFrame, key: str) -> DataFrame:
+    means, cross = np.array(whole[1:len(values) + 1]), np.zeros((len(values), len(values)))
+    for (i, j), covariance in zip(pairs, whole[len(values) + 1:], strict=True):
+        cross[i, j] = cross[j, i] = covariance * whole[0]
+    combined = rows.groupBy(*[f"c{k}" for k in range(len(categorical))]).agg(F.count("*").alias("n"), *[F.avg(f"x{k}").alias(f"x{k}") for k in range(len(values))]).toPandas()
+    levels, places = [], np.zeros((len(categorical), len(combined)), np.int64)
+    for k, column in enumerate(categorical):
+        codes, known = combined[f"c{k}"].factorize(sort=True)
+        places[k] = np.where(codes < 0, -1, codes + len(levels))
+        levels += [(column, level) for level in known]
+    places[places < 0] = len(levels)
+    count = combined["n"].to_numpy(np.float64)
+    own = combined[[f"x{k}" for k in range(len(values))]].to_numpy(np.float64) - means
+    solve = _level_solver(places, len(levels), count)
+    # What the levels explain of each number and of the target, and what they leave.
+    fits = np.array([solve(column) for column in own.T]).T.reshape(len(levels), len(values))
+    met = np.array([np.bincount(places.ravel(), np.tile(count * column, len(categorical)), len(levels) + 1)[:len(levels)] for column in own.T]).T \
+        if levels else np.zeros((0, len(values)))
+    left = cross - met.T @ fits
+    x, y = slice(0, len(numeric)), len(numeric)
+    scale = np.sqrt(np.where(np.diag(cross)[x] > 0, np.diag(cross)[x], 1.0))
+    size, vectors = np.linalg.eigh((left[x, x] + left[x, x].T) / 2 / np.outer(scale, scale))
+    known = size > 1e-10
+    slopes = (vectors[:, known] / size[known]) @ (vectors[:, known].T @ (left[x, y] / scale)) / scale
+    # Along the free directions, the least norm of numeric and level coefficients together.
+    free = vectors[:, ~known] / scale[:, None]
+    both = lambda part: np.concatenate([part, -fits[:, x] @ part])
+    at = both(slopes) + np.concatenate([np.zeros(len(numeric)), fits[:, y]])
+    slopes = slopes - free @ (np.linalg.lstsq(both(free), at, rcond=None)[0] if free.size else np.zeros(0))
+    by_level = fits[:, y] - fits[:, x] @ slopes
+    share = np.bincount(places.ravel(), np.tile(count, len(categorical)), len(levels) + 1)[:len(levels)] / whole[0]
+    intercept = means[y] - means[x] @ slopes - share @ by_level
+    table = [(c, None, float(b)) for c, b in zip(numeric, slopes, strict=True)]
+    table += [(c, level, float(b)) for (c, level), b in zip(levels, by_level, strict=True)]
+    return train.sparkSession.createDataFrame([*table, (INTERCEPT, None, float(intercept))], MODEL_SCHEMA)
+
+
+def with_levels(model: DataFrame, table: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """``model`` with a coefficient of 0 for every level of ``table`` that it was not fitted on."""
+    known = [table.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in categorical]
+    for levels in known:
+        new = levels.where("level is not null").distinct().join(model, ["column_name", "level"], "left_anti")
+        model = model.unionByName(new.withColumn("coefficient", F.lit(0.0)))
+    return model
+
+
+def named_coefficients(model: DataFrame) -> DataFrame:
+    """(feature, coefficient), an indicator named by its column, an underscore and its level."""
+    return model.select(F.concat_ws("_", "column_name", "level").alias("feature"), "coefficient")
+
+
+def with_prediction(df: DataFrame, model: DataFrame, name: str = "predicted") -> DataFrame:
+    """``df`` with the model's value in column ``name``. Levels are looked up by joins; one that
+    the model doesn't know counts 0. Other numbers than levels' reach the driver."""
+    out, plain = df, model.where("level is null").collect()
+    value = F.lit(next(r["coefficient"] for r in plain if r["column_name"] == INTERCEPT))
+    for row in plain:
+        if row["column_name"] != INTERCEPT:
+            value = value + F.col(row["column_name"]).cast("double") * F.lit(row["coefficient"])
+    for k, row in enumerate(model.where("level is not null").select("column_name").distinct().orderBy("column_name").collect()):
+        column = row["column_name"]
+        own = model.where((F.col("column_name") == column) & F.col("level").isNotNull())
+        out = out.join(own.select(F.col("level").alias(f"_level{k}"), F.col("coefficient").alias(f"_coefficient{k}")),
+                       F.col(column) == F.col(f"_level{k}"), "left")
+        value = value + F.coalesce(f"_coefficient{k}", F.lit(0.0))
+    return out.withColumn(name, value).select(*df.columns, name)
+
+
+def predict_linear(model: DataFrame, df: DataFrame, key: str, target: str) -> DataFrame:
     """(key, actual, predicted, line_lo, line_hi); the line bounds are the least and
     greatest actual over all rows, for an identity line."""
-    scored = df.select(key, F.col(model.target).cast("double").alias("actual"),
-                       prediction(model).alias("predicted"))
-    bounds = df.agg(F.min(F.col(model.target).cast("double")), F.max(F.col(model.target).cast("double"))).first()
-    return scored.withColumns({"line_lo": F.lit(bounds[0]).cast("double"), "line_hi": F.lit(bounds[1]).cast("double")})
+    actual = F.col(target).cast("double")
+    bounds = df.agg(F.min(actual), F.max(actual)).first()
+    return (with_prediction(df, model).select(key, actual.alias("actual"), "predicted")
+            .withColumns({"line_lo": F.lit(bounds[0]).cast("double"), "line_hi": F.lit(bounds[1]).cast("double")}))
 
 
 def regression_metrics(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:

@@ -20,6 +20,7 @@ from tallyframe.operators import features as FT
 from tallyframe.operators import profiling as PR
 from tallyframe.operators import regression as R
 from tallyframe.session import work_dir
+from tallyframe.sources.catalog_files import read_catalog_files
 from tallyframe.sources.tables import read_table
 
 KEY = "row_id"
@@ -204,27 +205,53 @@ def phone_feature_select(spark: SparkSession, folder: str) -> DataFrame:
 
 class PriceModelRun:
     """Everything the price model job produces, built once per run: the cleaned table
-    (materialised), its split, the fitted model and the test predictions."""
+    (materialised), its split, the fitted model and the test predictions. ``out_dir`` keeps the
+    model with the means and modes that fill gaps, for :func:`estimate_prices`."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None):
         self.out_dir = out_dir or work_dir(spark, "phone_price_model")
-        clean_b(spark, folder).write.mode("overwrite").parquet(f"{self.out_dir}/clean")
-        self.clean = spark.read.parquet(f"{self.out_dir}/clean")
-        self.levels = {c: FT.levels(self.clean, c) for c in MODEL_CATEGORICAL}
-        split = FT.train_test_split(self.clean, KEY, 0.2, 42)
-        split.write.mode("overwrite").parquet(f"{self.out_dir}/split")
-        self.split = spark.read.parquet(f"{self.out_dir}/split")
+        raw = catalog(spark, folder)
+        means, modes = C.catalog_b_statistics(raw)
+        filled = [(c, means.get(c), modes.get(c)) for c in [*means, *modes]]
+        self.clean = self._kept("clean", C.clean_catalog_b(raw, KEY, means, modes))
+        self._kept("gaps", spark.createDataFrame(filled, "column_name string, mean double, mode string").coalesce(1))
+        self.split = self._kept("split", FT.train_test_split(self.clean, KEY, 0.2, 42))
         labelled = self.clean.join(self.split, KEY)
-        self.train = labelled.where(F.col("split") == "train")
-        self.test = labelled.where(F.col("split") == "test")
-        target, numeric = model_columns(self.clean.columns)
-        self.model = R.fit_linear(self.train, numeric, self.levels, target)
-        self.coefficients = spark.createDataFrame(self.model.coefficient_rows(), "feature string, coefficient double")
-        self.coefficients.coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/coefficients")
-        self.predictions = R.predict_linear(self.model, self.test, KEY)
+        self.target, numeric = model_columns(self.clean.columns)
+        fitted = R.fit_linear(labelled.where(F.col("split") == "train"), numeric, MODEL_CATEGORICAL, self.target)
+        self.model = self._kept("model", R.with_levels(fitted, self.clean, MODEL_CATEGORICAL).coalesce(1))
+        self.coefficients = self._kept("coefficients", R.named_coefficients(self.model))
+        self.predictions = R.predict_linear(self.model, labelled.where(F.col("split") == "test"), KEY, self.target)
+
+    def _kept(self, name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{self.out_dir}/{name}")
+        return table.sparkSession.read.parquet(f"{self.out_dir}/{name}")
 
     def write_features(self) -> None:
-        FT.encode_levels(self.clean, MODEL_CATEGORICAL).write.mode("overwrite").parquet(f"{self.out_dir}/encoded")
+        self._kept("encoded", FT.encode_levels(self.clean, MODEL_CATEGORICAL))
+
+
+def estimate_prices(records: DataFrame, model_dir: str | None) -> DataFrame:
+    """``records``, raw catalogue columns, with company_name and model_name as they are, the price
+    they list and the estimate of the model saved in ``model_dir``, null without one."""
+    own = {"_company": F.col("company_name"), "_model": F.col("model_name"), "listed": P.price_b(TARGET)}
+    named = records.withColumns(own)
+    if model_dir is None:
+        scored = named.withColumn("estimate", F.lit(None).cast("double"))
+    else:
+        read = records.sparkSession.read
+        gaps = read.parquet(f"{model_dir}/gaps").collect()
+        means = {r["column_name"]: r["mean"] for r in gaps if r["column_name"] not in C.TEXT_COLUMNS}
+        modes = {r["column_name"]: r["mode"] for r in gaps if r["column_name"] in C.TEXT_COLUMNS}
+        scored = R.with_prediction(C.fill_catalog_b(named, means, modes), read.parquet(f"{model_dir}/model"), "estimate")
+    return scored.withColumns({"company_name": F.col("_company"), "model_name": F.col("_model")}).drop("_company", "_model")
+
+
+def _fitted_model(spark: SparkSession, folder: str, out_dir: str) -> str | None:
+    """The folder of a model fitted now, or None if no phone has a price to learn from."""
+    if catalog(spark, folder).where(P.price_b(TARGET).isNotNull()).isEmpty():
+        return None
+    return PriceModelRun(spark, folder, out_dir).out_dir
 
 
 def phone_price_fit_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +279,7 @@ def phone_price_model(spark: SparkSession, folder: str) -> DataFrame:
                                      F.count_if(F.col("split") == "train").alias("train_rows"),
                                      F.count_if(F.col("split") == "test").alias("test_rows")).first()
     return spark.createDataFrame(
-        [(counts["rows"], counts["train_rows"], counts["test_rows"], len(run.model.features),
+        [(counts["rows"], counts["train_rows"], counts["test_rows"], run.model.count() - 1,
           metrics["mse"], metrics["r2"])],
         "rows bigint, train_rows bigint, test_rows bigint, features int, mse double, r2 double")
 
@@ -261,27 +288,31 @@ def phone_missing_price_estimates(spark: SparkSession, folder: str, out_dir: str
     """An estimated US price for every catalogue row without one, from the price model;
     null when no row has a price to learn from."""
     out_dir = out_dir or work_dir(spark, "phone_missing_price_estimates")
-    stored = catalog(spark, folder)
-    priced = P.price_b(TARGET).isNotNull()
-    if stored.where(priced).isEmpty():
-        estimate = F.lit(None).cast("double")
-    else:
-        estimate = R.prediction(PriceModelRun(spark, folder, f"{out_dir}/model").model)
-    named = stored.withColumns({"_company": F.col("company_name"), "_model": F.col("model_name"), "_priced": priced})
-    (C.fill_catalog_b(named).where(~F.col("_priced"))
-     .select(KEY, F.col("_company").alias("company_name"), F.col("_model").alias("model_name"), estimate.alias("estimate"))
+    scored = estimate_prices(catalog(spark, folder), _fitted_model(spark, folder, f"{out_dir}/model"))
+    (scored.where("listed is null").select(KEY, "company_name", "model_name", "estimate")
      .write.mode("overwrite").parquet(f"{out_dir}/estimates"))
     return spark.read.parquet(f"{out_dir}/estimates")
 
 
+def catalog_files_price_estimates(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                  model_dir: str | None = None) -> DataFrame:
+    """An estimated US price for every record of the raw catalogue files, by the model saved in
+    ``model_dir`` (a price model job's folder), or by one fitted first."""
+    out_dir = out_dir or work_dir(spark, "catalog_files_price_estimates")
+    model_dir = model_dir or _fitted_model(spark, folder, f"{out_dir}/model")
+    records = read_catalog_files(spark, read_table(spark, folder, "catalog_files"))
+    year = F.when(F.col("launched_year").rlike(r"\A[0-9]+\z"), F.col("launched_year").try_cast("bigint"))
+    (estimate_prices(records.withColumn("launched_year", year), model_dir)
+     .select("file_id", "line", "company_name", "model_name", "listed", "estimate").write.mode("overwrite").parquet(f"{out_dir}/estimates"))
+    return spark.read.parquet(f"{out_dir}/estimates")
+
+
 # --- the whole first-recipe job -----------------------------------------------------
 
 def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Read the raw catalogue files into the catalogue table's rows, inspect, clean with
     recipe A, describe, and write every chart table. Returns the numeric summary of the
     cleaned catalogue."""
-    from tallyframe.sources.catalog_files import read_catalog_files
-
     out_dir = out_dir or work_dir(spark, "phone_catalog_analysis_a")
     raw = read_catalog_files(spark, read_table(spark, folder, "catalog_files"))
     raw.write.mode("overwrite").parquet(f"{out_dir}/raw")

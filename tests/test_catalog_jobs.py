@@ -49,6 +49,24 @@ def test_estimates_for_rows_without_a_price(spark, tmp_path, folder):
         assert np.isclose(got[row["row_id"]]["estimate"], want)
 
 
+@FOLDERS
+def test_saved_model_scores_the_catalogue_files(spark, tmp_path, folder):
+    got = {(r["file_id"], r["line"]): r for r in phones.catalog_files_price_estimates(spark, folder, f"{tmp_path}/a").collect()}
+    again = phones.catalog_files_price_estimates(spark, folder, f"{tmp_path}/b", f"{tmp_path}/a/model").collect()
+    assert {(r["file_id"], r["line"]): r for r in again} == got and not (tmp_path / "b/model").exists()
+    records = catalog_files.catalog_files_read(spark, folder)
+    assert {(r["file_id"], r["line"]): (r["company_name"], r["model_name"]) for r in records.collect()} == {k: tuple(r)[2:4] for k, r in got.items()}
+    weights = {r["feature"]: r["coefficient"] for r in spark.read.parquet(f"{tmp_path}/a/model/coefficients").collect()}
+    means, modes = cleaning.catalog_b_statistics(phones.catalog(spark, folder))
+    for r in cleaning.recipe_b_parse(records).limit(300).collect():
+        year = int(r["launched_year"]) if (r["launched_year"] or "").isdecimal() else None
+        row = r.asDict() | {"launched_year": year}
+        want = sum(weights[c] * (m if row[c] is None else row[c]) for c, m in means.items() if c in weights)
+        want += weights["(intercept)"] + sum(weights.get(f"{c}_{row[c] or modes[c]}", 0.0) for c in phones.MODEL_CATEGORICAL)
+        assert np.isclose(got[r["file_id"], r["line"]]["estimate"], want)
+        assert got[r["file_id"], r["line"]]["listed"] == r["launched_price_usa"]
+
+
 @FOLDERS
 def test_roles_name_one_target_and_the_models_features(spark, folder):
     roles = phones.phone_feature_select(spark, folder).collect()

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.functions.html_extract import extract_page
-from tallyframe.operators.regression import _min_norm_solve, fit_linear
+from tallyframe.operators.regression import fit_linear, with_levels, with_prediction
 from tallyframe.plans import students
 from tallyframe.plans.logistics_jobs import run_reports
 from tallyframe.sources.catalog_files import CATALOG_COLUMNS, read_catalog_files
@@ -42,20 +43,38 @@ def test_headline_text_nodes_are_stripped_whole():
     assert (block.title, block.link) == ("a < b & cde", "/u")
 
 
+def coefficients(model):
+    return {(r["column_name"], r["level"]): r["coefficient"] for r in model.collect()}
+
+
 def test_least_squares_with_constant_and_dependent_features(spark):
+    """Of all best fits, numpy's pseudo-inverse and ours give the one of least norm."""
     rng = np.random.default_rng(2)
-    x = np.column_stack([rng.normal(size=50), np.full(50, 3.0), rng.normal(size=50) * 1000])
+    brand, chip = rng.choice(["a", "b", "c"], 90), rng.choice(["x", "y"], 90)
+    chip[brand == "c"] = "z"
+    x = np.column_stack([rng.normal(size=90) * 50, np.full(90, 3.0), rng.normal(size=90) * 1000, (brand == "a") * 7.0])
     x = np.column_stack([x, x[:, 0] + x[:, 2]])
-    centred, y = x - x.mean(axis=0), rng.normal(size=50)
-    assert np.allclose(_min_norm_solve(centred.T @ centred, centred.T @ y), np.linalg.pinv(centred) @ y, atol=1e-9)
-    brand = rng.choice(["a", "b", "c"], 60)
-    price = rng.normal(size=60) + (brand == "b")
-    size = rng.normal(size=60) * 50
-    table = spark.createDataFrame([(float(s), str(b), float(p)) for s, b, p in zip(size, brand, price, strict=True)], "size double, brand string, price double")
-    model = fit_linear(table, ["size"], {"brand": ["a", "b", "c", "never"]}, "price")
-    design = np.column_stack([size, *(brand == b for b in ("a", "b", "c", "never"))]).astype(float)
-    expected = np.linalg.pinv(design - design.mean(axis=0)) @ (price - price.mean())
-    assert np.allclose(model.coefficients, expected, atol=1e-8)
+    price = rng.normal(size=90) + (brand == "b")
+    names = [f"n{k}" for k in range(5)]
+    table = spark.createDataFrame([(*map(float, r), str(b), str(c), float(p), None) for r, b, c, p in zip(x, brand, chip, price, strict=True)],
+                                  ", ".join([*(f"{n} double" for n in names), "brand string, chip string, price double, void double"]))
+    for columns, values in (("brand", "chip"), (brand, chip)), ((), ()), (("brand",), (brand,)):
+        levels = [(c, str(v)) for c, own in zip(columns, values, strict=True) for v in np.unique(own)]
+        design = np.column_stack([x, *(own == v for own in values for v in np.unique(own))]).astype(float)
+        expected = np.linalg.pinv(design - design.mean(axis=0), rcond=1e-12) @ (price - price.mean())
+        found = coefficients(fit_linear(table, [*names, "void"], columns, "price"))
+        assert np.allclose([found[n, None] for n in names] + [found[v] for v in levels], expected, atol=1e-8)
+        assert np.isclose(found["(intercept)", None], price.mean() - design.mean(axis=0) @ expected) and ("void", None) not in found
+    more = table.select("brand").unionByName(spark.createDataFrame([("never",), (None,)], "brand string"))
+    assert coefficients(with_levels(fit_linear(table, [], ["brand"], "price"), more, ["brand"]))["brand", "never"] == 0.0
+
+
+def test_least_squares_with_many_levels(spark):
+    """Every level's price is made up as its own amount, so the fit must be exact."""
+    table = spark.range(200_000).selectExpr("concat('a', id % 50000) a", "concat('b', id % 7) b", "cast(id % 11 as double) x").selectExpr(
+        "*", "cast(substr(a, 2) as double) / 50 + length(b) * 3 + x * 2 price")
+    error = F.max(F.abs(F.col("price") - F.col("predicted")))
+    assert with_prediction(table, fit_linear(table, ["x"], ["a", "b"], "price")).agg(error).first()[0] < 1e-6
 
 
 def test_failed_report_keeps_its_whole_message(spark, tmp_path):

@@ -116,14 +116,16 @@ def test_min_norm_fit_matches_numpy(spark):
     y = 0.1 * x1 + 30 * x2 + np.select([cat == "p", cat == "q"], [100.0, -50.0], 0.0) + rng.normal(0, 5, n)
     rows = [(int(i), float(a), float(b), str(c), float(t)) for i, (a, b, c, t) in enumerate(zip(x1, x2, cat, y))]
     df = spark.createDataFrame(rows, "id long, x1 double, x2 double, c string, y double").repartition(4)
-    model = R.fit_linear(df, ["x1", "x2"], {"c": ["p", "q", "r"]}, "y")
+    model = R.fit_linear(df, ["x1", "x2"], ["c"], "y")
     design = np.column_stack([x1, x2, cat == "p", cat == "q", cat == "r"]).astype(float)
     centred = design - design.mean(axis=0)
     b = np.linalg.pinv(centred) @ (y - y.mean())
-    assert np.allclose(model.coefficients, b, rtol=1e-6, atol=1e-6)
-    assert model.intercept == pytest.approx(y.mean() - design.mean(axis=0) @ b)
-    pred = R.predict_linear(model, df, "id").orderBy("id").collect()
-    assert np.allclose([r.predicted for r in pred], model.intercept + design @ b)
+    found = {r["feature"]: r["coefficient"] for r in R.named_coefficients(model).collect()}
+    intercept = found.pop("(intercept)")
+    assert np.allclose([found[f] for f in ("x1", "x2", "c_p", "c_q", "c_r")], b, rtol=1e-6, atol=1e-6)
+    assert intercept == pytest.approx(y.mean() - design.mean(axis=0) @ b)
+    pred = R.predict_linear(model, df, "id", "y").orderBy("id").collect()
+    assert np.allclose([r.predicted for r in pred], intercept + design @ b)
 
 
 def test_price_model_runs_end_to_end(spark):
