@@ -17,9 +17,12 @@ PIVOT_SAMPLE = 2_000
 PIVOTS = 256
 BLOCK_VECTORS = 4_096
 BLOCK_QUERIES = 1_024
-#: Exactly compared in each block: this share of its vectors, and this many at least.
+#: Exactly compared in each block: this share of its vectors at least, and this many.
 RERANK_SHARE = 0.08
 RERANK_LEAST = 400
+#: Share of the true neighbours that should be among them, and queries by which that is judged.
+RECALL = 0.97
+TRIALS = 200
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -46,8 +49,28 @@ def pivot_ranks(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(ranks.T)
 
 
+def likely_products(files: np.ndarray, length: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """How large the inner products with one query should be, by its ``ranks`` of the pivots."""
+    footrule = np.abs(files - ranks[:, None]).sum(axis=0, dtype=np.int32)
+    # From 1 for equal ranks to about 0 for unrelated ones, as a cosine; long vectors score higher.
+    return length * (1 - footrule / max((len(files) ** 2 - 1) / 3, 1))
+
+
+def needed_share(sample: np.ndarray, pivots: np.ndarray, total: int, k: int) -> float:
+    """The share of vectors to compare for RECALL of the ``k`` nearest of ``total``, judged by the
+    nearest of a sample: as large a part of it as ``k`` is of the total."""
+    files, length = pivot_ranks(sample, pivots), np.linalg.norm(sample, axis=1)
+    near, depths = min(max(1, round(k * len(sample) / total)), len(sample) - 1), []
+    for own in range(min(TRIALS, len(sample)) if near else 0):
+        others = np.delete(np.arange(len(sample)), own)
+        best = others[np.argpartition(-(sample[others] @ sample[own]), near - 1)[:near]]
+        likely = likely_products(files, length, files[:, own])
+        depths += [np.count_nonzero(likely[others] >= likely[v]) / len(sample) for v in best]
+    return float(np.quantile(depths, RECALL)) if depths else 1.0
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, files: np.ndarray, query_ids: np.ndarray,
-                 queries: np.ndarray, query_ranks: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+                 queries: np.ndarray, query_ranks: np.ndarray, k: int, share: float) -> tuple[np.ndarray, ...]:
     """(query id, vector id, score) of each query's ``k`` best in one block of the index.
 
     Equal vectors are compared once, so that a very common one can't crowd out the rest.
@@ -57,14 +80,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, files: np.ndarray, query_
     members = np.argsort(group.ravel(), kind="stable")
     first = np.searchsorted(group.ravel()[members], np.arange(len(lead) + 1))
     posted, distinct = np.ascontiguousarray(files[:, lead]), vectors[lead]
-    length, unrelated = np.linalg.norm(distinct, axis=1), (len(files) ** 2 - 1) / 3
-    depth = min(len(lead), max(RERANK_LEAST, int(RERANK_SHARE * len(lead))))
+    length = np.linalg.norm(distinct, axis=1)
+    depth = min(len(lead), max(RERANK_LEAST, int(np.ceil(share * len(lead)))))
     out = []
     for query, vector, ranks in zip(query_ids, queries, query_ranks.T, strict=True):
-        footrule = np.abs(posted - ranks[:, None]).sum(axis=0, dtype=np.int32)
-        # From 1 for equal ranks to about 0 for unrelated ones, as a cosine; long vectors score higher.
-        likely = length * (1 - footrule / max(unrelated, 1))
-        near = np.argpartition(-likely, depth - 1)[:depth]
+        near = np.argpartition(-likely_products(posted, length, ranks), depth - 1)[:depth]
         # Summed row by row, as a matrix product rounds equal vectors differently by position.
         scores = (distinct[near] * vector).sum(axis=1)
         best = np.flatnonzero(scores >= np.partition(scores, -min(k + 1, depth))[-min(k + 1, depth)])
@@ -78,14 +98,15 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, files: np.ndarray, query_
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, compared: float | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row where ``is_query`` holds, the ``k`` other
     rows with the largest inner product that the index finds, ties to the smaller vec_id.
 
     ``vectors`` has vec_id, unique, and embedding; nothing else is read. Every usable vector
     is indexed (see :func:`usable_vectors`); the pivots come from a hashed sample of
     PIVOT_SAMPLE. Vectors and queries are packed in blocks of bounded size, and every block
-    of queries meets every block of the index.
+    of queries meets every block of the index. ``compared`` is the share of each block that is
+    compared exactly; 1 finds all true neighbours. Unless given, the sample decides.
     """
     usable = usable_vectors(vectors)
     total = usable.count()
@@ -93,9 +114,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("v").collect()
-    pivots = np.unique(np.array([r["v"] for r in sample]), axis=0)
+    sample = np.array([r["v"] for r in sample])
+    pivots = np.unique(sample, axis=0)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     pivots = pivots[np.random.default_rng(7).permutation(len(pivots))[:PIVOTS]]
+    share = max(RERANK_SHARE, needed_share(sample, pivots, total, k)) if compared is None else compared
     asked = usable.where(is_query)
     blocks, batches = 1 + total // BLOCK_VECTORS, 1 + asked.count() // BLOCK_QUERIES
 
@@ -118,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         if len(index) and len(queries):
-            found = search_block(*unpack(index), *unpack(queries), k)
+            found = search_block(*unpack(index), *unpack(queries), k, share)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found), strict=True)))
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))

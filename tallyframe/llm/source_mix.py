@@ -2,7 +2,7 @@
 
 Each source's texts are laid end to end and cut into blocks. The output is a row of
 numbered slots in shards. One pseudorandom permutation of all slots gives every source
-exactly its share of slots, so the counts per shard are a multinomial draw conditioned on
+exactly its share of slots, the last of which takes only the words still owed, so the counts per shard are a multinomial draw conditioned on
 the totals; within a source, slots walk through a pseudorandom permutation of its blocks,
 a new one for each pass. Permutations are computed from a slot's number alone, so any
 slot can be drawn, or drawn again after a failure, without the others.
@@ -84,9 +84,26 @@ def _word_offsets(docs: DataFrame) -> DataFrame:
             .withColumn("at", F.col("start") + F.col("inner")).drop("bucket", "docs", "start", "inner"))
 
 
-def _slots(spark: SparkSession, plan: list[tuple[int, int, int]], shard_blocks: int, seed: int) -> DataFrame:
-    """(shard, slot, part, block) for every output slot; plan: (part, its blocks, its slots)."""
-    parts, blocks, slots = np.array(plan, np.int64).reshape(-1, 3).T
+class Draw(NamedTuple):
+    """What the mix takes of a source: its number, its blocks, how often all of them, then how
+    many whole blocks more and how many words of one block after those."""
+
+    part: int
+    blocks: int
+    passes: int
+    more: int
+    cut: int
+
+
+def _draw(part: int, size: int, target: float, block_words: int) -> Draw:
+    passes, rest = divmod(round(target), size) if size else (0, 0)
+    return Draw(part, -(-size // block_words), passes, *divmod(rest, block_words))
+
+
+def _slots(spark: SparkSession, plan: list[Draw], block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """(shard, slot, part, block, most) for every output slot; most: words taken of the block."""
+    parts, blocks, passes, more, cut = np.array(plan, np.int64).reshape(-1, 5).T
+    slots = passes * blocks + more + (cut > 0)
     ends = np.cumsum(slots)
     total = int(slots.sum())
 
@@ -97,27 +114,33 @@ def _slots(spark: SparkSession, plan: list[tuple[int, int, int]], shard_blocks:
             k = np.searchsorted(ends, place, side="right")
             turn = place - (ends[k] - slots[k])
             key = seed + 1 + parts[k] * (MAX_REPEATS + 1) + turn // blocks[k]
+            # In an unfinished pass a source's last block, which may be short, has the last turn.
+            unfinished, at = turn // blocks[k] == passes[k], turn % blocks[k]
+            last = unfinished & (at == blocks[k] - 1)
+            block = permuted(np.where(last, 0, at), np.maximum(blocks[k] - unfinished, 1), key)
+            most = np.where((cut[k] > 0) & (turn == slots[k] - 1), cut[k], block_words)
             yield pd.DataFrame({"shard": slot // shard_blocks, "slot": slot, "part": parts[k],
-                                "block": permuted(turn % blocks[k], blocks[k], key)})
+                                "block": np.where(last, blocks[k] - 1, block), "most": most})
 
-    return spark.range(total).mapInPandas(draw, "shard bigint, slot bigint, part int, block bigint")
+    return spark.range(total).mapInPandas(draw, "shard bigint, slot bigint, part int, block bigint, most bigint")
 
 
 class Mix(NamedTuple):
     """documents: doc_id, size in words, source_size and target (both of the source).
     pieces: part, block, source, doc_id, at (place in the source), words, text.
-    slots: shard, slot, part, block. Slots and pieces join on part and block."""
+    slots: shard, slot, part, block, most (words taken of it). Slots and pieces join on part and block."""
 
     documents: DataFrame
     pieces: DataFrame
     slots: DataFrame
+    block_words: int
 
 
 def mix_sources(docs: DataFrame, block_words: int = 256, shard_blocks: int = 65_536, seed: int = 17) -> Mix:
     """Draw a mix of all sources to their target weights (see :func:`source_targets`).
 
     ``docs`` has doc_id, text and source; nothing else is read. A source gives its target
-    to within one and a half blocks and no block more than 3 times. Documents without
+    to the nearest word and no block more than 3 times; its last block is cut for that. Documents without
     words, nulls included, have no pieces. The list of sources with their sizes is held in
     memory; null is a source of its own. ``doc_id`` should be unique.
     """
@@ -128,10 +151,8 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shard_blocks: int = 65_
     for part, (source, target) in enumerate(source_targets(sizes).items()):
         size = sizes[source]
         rows.append((part, source, size, target))
-        blocks = -(-size // block_words)
-        passes, rest = divmod(target, size) if size else (0, 0)
-        if slots := int(passes) * blocks + min(blocks, round(rest / block_words)):
-            plan.append((part, blocks, slots))
+        if size:
+            plan.append(_draw(part, size, target, block_words))
     known = docs.sparkSession.createDataFrame(rows, "part int, name string, source_size bigint, target double")
     named = sized.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = _word_offsets(named)
@@ -147,14 +168,24 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shard_blocks: int = 65_
     met = F.sequence(F.floor(first / block_words), F.floor((last - 1) / block_words))
     return Mix(named.select("doc_id", "size", "source_size", "target"),
                full.select("part", "source", "doc_id", F.inline(F.transform(met, piece))),
-               _slots(docs.sparkSession, plan, shard_blocks, seed))
+               _slots(docs.sparkSession, plan, block_words, shard_blocks, seed), block_words)
 
 
 def _filled_slots(mix: Mix) -> DataFrame:
-    """(shard, slot, source, parts): every slot with the pieces of its block in order."""
+    """(shard, slot, source, parts): every slot with the pieces of its block in order, up to
+    the words it takes."""
     parts = F.array_sort(F.collect_list(F.struct("at", "doc_id", "words", "text")))
     blocks = mix.pieces.groupBy("part", "block").agg(F.first("source").alias("source"), parts.alias("parts"))
-    return mix.slots.join(blocks, ["part", "block"]).select("shard", "slot", "source", "parts")
+    most = F.col("most") + F.col("block") * mix.block_words
+
+    def cut(piece: Column) -> Column:
+        words = F.least(piece["words"], most - piece["at"])
+        return F.struct(piece["at"].alias("at"), piece["doc_id"].alias("doc_id"), words.alias("words"),
+                        F.array_join(F.slice(F.split(piece["text"], " "), F.lit(1), words.cast("int")), " ").alias("text"))
+
+    kept = F.transform(F.filter("parts", lambda piece: piece["at"] < most), cut)
+    return (mix.slots.join(blocks, ["part", "block"])
+            .select("shard", "slot", "source", F.when(F.col("most") < mix.block_words, kept).otherwise(F.col("parts")).alias("parts")))
 
 
 def taken_words(docs: DataFrame, **options: int) -> DataFrame:

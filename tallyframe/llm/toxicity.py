@@ -20,7 +20,9 @@ from tallyframe.llm.text_arrays import Chunk, runs, text_chunks
 
 #: About this many labelled texts at most are used to learn from.
 TRAINING_TEXTS = 20_000
+#: The lexicon's size and the share of toxic texts that each term must occur in, unless given.
 LEXICON_TERMS = 400
+LEAST_SHARE = 0.01
 STEM_LETTERS = (4, 5, 6)
 FUZZY_LETTERS = 5
 WINDOW_WORDS = 8
@@ -165,11 +167,13 @@ def context_features(docs: DataFrame, machine: Automaton) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, features array<double>")
 
 
-def learn_lexicon(texts: DataFrame) -> tuple[list[str], list[str]]:
+def learn_lexicon(texts: DataFrame, most_terms: int | None = LEXICON_TERMS,
+                  least_share: float = LEAST_SHARE) -> tuple[list[str], list[str]]:
     """(words, stems) that mark the toxic ones of ``texts`` (text, toxic).
 
-    A term must occur in 3 toxic texts and 1 % of them, and be at least 20 times commoner
-    there than in the others. Of nested stems the shortest that qualifies is kept.
+    A term must occur in 3 toxic texts and ``least_share`` of them, and be at least 20 times
+    commoner there than in the others. Of nested stems the shortest that qualifies is kept, then
+    the ``most_terms`` that are in most toxic texts; None keeps them all.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     terms = F.array_distinct(F.concat(words, *(
@@ -180,11 +184,11 @@ def learn_lexicon(texts: DataFrame) -> tuple[list[str], list[str]]:
     seen = (texts.select("toxic", F.explode(terms).alias("term")).groupBy("term")
             .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
     lift = ((F.col("bad") + 0.5) / (toxic + 1)) / ((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
-    best = (seen.where((F.col("bad") >= max(3, 0.01 * toxic)) & (lift >= 20))
-            .orderBy(F.desc("bad"), "term").limit(LEXICON_TERMS).collect())
+    # Their number is bounded by the texts that are learned from.
+    best = seen.where((F.col("bad") >= max(3, least_share * toxic)) & (lift >= 20)).orderBy(F.desc("bad"), "term").collect()
     found = {r["term"] for r in best}
     covered = lambda t: any(t[:n] + "*" in found for n in STEM_LETTERS if n < len(t.rstrip("*")))
-    kept = sorted(t for t in found if not covered(t))
+    kept = sorted([r["term"] for r in best if not covered(r["term"])][:most_terms])
     return [t for t in kept if t[-1] != "*"], [t[:-1] for t in kept if t[-1] == "*"]
 
 
@@ -202,12 +206,14 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None,
+                   most_terms: int | None = LEXICON_TERMS, least_share: float = LEAST_SHARE) -> DataFrame:
     """Per document: doc_id, score from 0 to 1, predicted (1 from a score of 0.7).
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0, 1 or null); other columns
     are not read. Learns from the labelled texts where ``train`` (a condition on doc_id)
-    holds, at most about TRAINING_TEXTS of them, picked by a hash of their id. Null and
+    holds, at most about TRAINING_TEXTS of them, picked by a hash of their id; the last two
+    arguments are those of :func:`learn_lexicon`. Null and
     empty texts get the score of a text without hits. Without toxic labels to learn from
     every score is that of the smoothed share of toxic texts.
     """
@@ -219,7 +225,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = No
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # The sample's size is bounded above, so that it can go to every executor.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    machine = build_automaton(*learn_lexicon(texts))
+    machine = build_automaton(*learn_lexicon(texts, most_terms, least_share))
     known = (context_features(texts, machine).join(F.broadcast(sample), "doc_id").select("features", "toxic").collect())
     weights = fit_weights(np.array([r["features"] for r in known]).reshape(-1, 5), np.array([r["toxic"] for r in known], float))
     total = F.lit(float(weights[-1]))

@@ -35,11 +35,20 @@ def test_mix_reaches_its_targets(spark, sourced):
     assert found.sort_values("doc_id").reset_index(drop=True).equals(again.sort_values("doc_id").reset_index(drop=True))
     assert len(found) == 202 and (found["taken"] <= 3 * found["size"]).all()
     for (target, _), group in found.groupby(["target", "source_size"]):
-        assert abs(group["taken"].sum() - target) <= 1.5 * 32 + 1
+        assert abs(group["taken"].sum() - target) <= 0.5
     assert source_mix.taken_words(sourced.limit(0)).count() == 0
     assert source_mix.taken_words(sourced.where("doc_id >= 300")).agg(F.sum("taken")).first()[0] == 0
 
 
+@pytest.mark.parametrize("words", [3, 32, 256])
+def test_small_sources_are_not_lost(spark, words):
+    """Three sources of 100 words weigh 1, 2 and 3."""
+    rows = [(k, " ".join("xyz"[k // 5] * 20), "abc"[k // 5]) for k in range(15)]
+    docs = spark.createDataFrame([(i, " ".join(t.split()[:20]), s) for i, t, s in rows], "doc_id long, text string, source string")
+    found = source_mix.taken_words(docs, block_words=words).toPandas()
+    assert found.groupby(found["doc_id"] // 5)["taken"].sum().tolist() == [50, 100, 150] and (found["taken"] <= 60).all()
+
+
 def test_taken_words_are_those_of_the_packed_text(spark, sourced):
     packed = Counter(int(w[1:].split("_")[0]) for r in source_mix.packed_blocks(sourced).collect() for w in r["text"].split(" "))
     taken = {r["doc_id"]: r["taken"] for r in source_mix.taken_words(sourced).collect()}
@@ -77,11 +86,27 @@ def test_vector_search_recall_and_ties(spark, monkeypatch):
         order = [v for v in np.lexsort((np.arange(2000), -np.round(scores, 9))) if v != query][:20]
         recall.append(len(set(order) & set(group["vec_id"])) / 20)
     assert np.mean(recall) >= 0.9
+    every = permutation_index.nearest_neighbours(table, F.col("vec_id") % 500 == 0, k=20, compared=1.0).toPandas()
+    for query, group in every.groupby("query_id"):
+        assert np.isclose(np.sort(group["score"]), np.sort(np.delete(vectors @ vectors[query], query))[-20:]).all()
     few = permutation_index.nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0, k=20)
     assert few.count() == 2
     assert permutation_index.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("length", [64, 256])
+def test_vector_search_compares_as_many_as_it_needs(spark, length):
+    """Vectors without clusters are the hardest; the longer they are, the more are compared."""
+    vectors = np.random.default_rng(length).normal(size=(4096, length))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = permutation_index.nearest_neighbours(table, F.col("vec_id") % 80 == 0, k=20).toPandas()
+    hits = []
+    for query, group in found.groupby("query_id"):
+        order = np.argsort(-(vectors @ vectors[query]))
+        hits.append(np.isin(order[order != query][:20], group["vec_id"]).sum())
+    assert np.mean(hits) / 20 >= 0.9
+
+
 def test_preferences_share_their_prompt(spark):
     """The conversations are made up for this test."""
     schema = "pair_id bigint, turn bigint, role string, text string, prompt string"
