@@ -66,6 +66,40 @@ the ratio 16/9 is 1.7778, not 1.3333
 article 12 (3) of law 45/2001
 id 4041894974 was seen 12 times
 it took 404 189 497 steps in 12.5 hours
+phone: [phone 312.555.0188] or by post
+call [phone 415.555.0123] before 6 pm
+fax [phone 030.5550.1987], room 4
+her number, [phone 646-555-0175], is new
+[phone 0171 555 0142] is my number
+tel: [phone (0221) 5550 177]
+ask under [phone 555 0142 20] for him
+the shop at [phone 415-555-0136] is closed
+she has [phone 718-555-0104] as her number
+fax. [phone 040-555-0177] or [phone 0341-555-0120]
+call [phone 555-0144-20] and wait
+he lived there in 1939-1945 and 1950-1955
+between 1871-1914 and 1918-1933 it grew
+the years 2001-2004, 2009-2011 and 2015 were dry
+models 1000-2000-3000 and 100-200-300 are sold out
+sizes 10-20-30 or 40-50-60 fit most
+ISBN 3-16-148410-X and ISBN 0-306-40615-2
+ISBN 978-0-306-40615-7, 240 pages
+see ISBN 978 3 16 148410 0 for more
+IBAN DE89 3704 0044 0532 0130 00 at the bank
+IBAN: GB29 NWBK 6016 1331 9268 19
+account FR14 2004 1010 0505 0001 3 is closed
+invoice 2023-10-000451 is due on 2023-11-30
+invoice no. 100-2023-0451 of 12.03.2023
+order no. 4500-118823-07 has 3 parts
+part number 12-3456-789 fits both
+case 2021/12345-67 was closed in 2022
+ticket 2024.118.0042 is open since 09:15
+from 2019-01-31 to 2020-12-31 and after
+on 01.02.2019, 03.04.2020 and 05.06.2021
+figures of 1.250.000 and 2.750.500 euros
+it has 123 456 789 rows and 12 345 678 keys
+release 10.4.2.1188 replaces 10.4.1.1102
+chapter 1.2.3.4 and section 10.11.12
 """.splitlines()
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
