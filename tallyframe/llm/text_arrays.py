@@ -72,7 +72,7 @@ _POWERS: dict[str, np.ndarray] = {}
 
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` powers of the hash base and of its inverse modulo 2**64."""
-    if len(_POWERS.get("up", ())) < count:
+    if len(_POWERS.get("up", ())) < max(count, 1):
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
             steps = np.full(max(count, CHUNK_BYTES + 1), base)
             steps[0] = 1

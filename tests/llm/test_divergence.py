@@ -23,7 +23,8 @@ def audited(rows, top):
     for lang, sources in groups.items():
         kept = [t for t, n in spread[lang].items() if n >= 3]
         whole = sum(sources.values(), Counter())
-        share = lambda c: {t: 1 + 10 ** 9 * (c[t] + 1) // (sum(c[u] for u in kept) + len(kept)) for t in kept}
+        total = lambda c: sum(c[t] for t in kept) + len(kept)
+        share = lambda c: {t: 1 + 10 ** 9 * (c[t] + 1) // n for n in [total(c)] for t in kept}
         usual, shares = share(whole), {s: share(c) for s, c in sources.items()}
         apart = lambda p, q: (p - q) ** 2 // q
         for s, p in shares.items():
