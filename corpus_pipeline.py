@@ -23,11 +23,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less the lines of passages that an earlier one has. A document of
     nothing else goes; one that had no text before stays."""
-    clean = line_dedup.drop_repeated_lines(docs).select("doc_id", F.col("text").alias("clean"), "n_lines", "n_removed")
-    return (docs.join(clean.where("doc_id is not null"), "doc_id", "left")
-            .where("n_removed is null or n_removed < n_lines or n_lines = 0")
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("clean").cast("bigint")).otherwise(F.col("n_chars")))
-            .withColumn("text", F.when(F.col("n_removed") > 0, F.col("clean")).otherwise(F.col("text"))).select(docs.columns))
+    kept = line_dedup.drop_repeated_lines(docs).where("doc_id is not null").select("doc_id", "text", "n_lines", "n_removed")
+    # Qualified names, as documents may have further columns of any name.
+    joined = (docs.alias("own").join(kept.alias("kept"), F.col("own.doc_id") == F.col("kept.doc_id"), "left")
+              .where("kept.n_removed is null or kept.n_removed < kept.n_lines or kept.n_lines = 0"))
+    new = {"text": F.col("kept.text"), "n_chars": F.length("kept.text").cast("bigint")}
+    return joined.select(*[F.when(F.col("kept.n_removed") > 0, new[c]).otherwise(F.col(f"own.{c}")).alias(c) if c in new
+                           else F.col(f"own.`{c}`") for c in docs.columns])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

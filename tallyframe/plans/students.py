@@ -51,7 +51,10 @@ def post_fields(reqs: DataFrame) -> DataFrame:
 
 
 def post_verdicts(reqs: DataFrame) -> DataFrame:
-    """POST requests with the date, an accepted flag and a rejection reason."""
+    """POST requests with the date, an accepted flag and a rejection reason. Requests that
+    :func:`stored_requests` has judged aren't read again."""
+    if "accepted" in reqs.columns:
+        return reqs.where(F.col("method") == "POST")
     p = post_fields(reqs).withColumn("enrollment_date", strict_iso_date(F.col("enrollment_text")))
     reason = (F.when(~F.col("parsed"), "body is not one complete JSON object")
               .when(F.col("name").isNull(), "name missing or not a string")
@@ -61,6 +64,14 @@ def post_verdicts(reqs: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
+def stored_requests(reqs: DataFrame, path: str) -> DataFrame:
+    """Each request once, with the verdict on its body, written to ``path`` and read back."""
+    once = unique_requests(reqs)
+    other = once.where(~F.col("method").eqNullSafe(F.lit("POST")))
+    post_verdicts(once).unionByName(other, allowMissingColumns=True).write.mode("overwrite").parquet(path)
+    return reqs.sparkSession.read.parquet(path)
+
+
 def delete_targets(reqs: DataFrame) -> DataFrame:
     """DELETE requests whose path names a student id: (request_id, received_at, target)."""
     d = reqs.where((F.col("method") == "DELETE") & F.col("path").rlike(DELETE_PATH))
@@ -113,7 +124,7 @@ def student_requests_apply(spark: SparkSession, folder: str, out_dir: str | None
     snapshot (never over the input), with the rejected requests and the highest key."""
     out_dir = out_dir or work_dir(spark, "student_requests_apply")
     table = students(spark, folder)
-    reqs = unique_requests(requests(spark, folder))
+    reqs = stored_requests(requests(spark, folder), f"{out_dir}/requests")
     start = max_key(table)
     new_table, added = apply_requests(table, reqs, start)
     rejected_requests(reqs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -128,7 +139,7 @@ def students_change_history(spark: SparkSession, folder: str, out_dir: str | Non
     added_at is null for those there from the start, removed_at for those still there."""
     out_dir = out_dir or work_dir(spark, "students_change_history")
     table = students(spark, folder)
-    reqs = unique_requests(requests(spark, folder))
+    reqs = stored_requests(requests(spark, folder), f"{out_dir}/requests")
     added = accepted_posts(reqs, max_key(table)).select(*STUDENT_COLS, F.struct("received_at", "request_id").alias("added"))
     ever = table.withColumn("added", F.lit(None).cast(added.schema["added"].dataType)).unionByName(added)
     deletes = delete_targets(reqs).select("target", F.struct("received_at", "request_id").alias("deleted"))

@@ -64,3 +64,9 @@ def test_high_water_mark_is_stored(spark, tmp_path):
     students.student_requests_apply(spark, odd_dir(), out)
     added = students.students_append_with_ids(spark, odd_dir(), str(tmp_path / "append")).collect()
     assert int(read_text(spark, f"{out}/high_water_mark")) == max(r.student_id for r in added)
+
+
+def test_only_whole_paths_name_a_student(spark):
+    paths = ["/api/students/12", "/api/students/12\n", "/api/students/x", "/api/students/-1", " /api/students/12", "/api/students/", "/api/students/99999999999999999999"]
+    reqs = spark.createDataFrame([(k, None, "DELETE", p) for k, p in enumerate(paths)], "request_id long, received_at timestamp, method string, path string")
+    assert {(r["request_id"], r["target"]) for r in students.delete_targets(reqs).collect()} == {(0, 12), (6, None)}
