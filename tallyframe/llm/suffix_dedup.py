@@ -14,7 +14,9 @@ short strings that can be sorted apart:
    first 50 symbols are equal windows, and the smallest doc_id among them is kept.
 
 Documents are dealt to blocks of about 8 MB. What a block sends about a passage is one
-string, however many of its documents hold it.
+string, however many of its documents hold it. A separator line in every document names one
+anchor with ever new text around it. The strings of such anchors are cut into pairs of
+neighbouring windows, which meet by the bytes that both have in common instead.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ SPAN = 50
 GRAM = 20
 WIDTH = SPAN - GRAM + 1
 BLOCK_BYTES = 8 << 20
+#: Strings with one anchor, over all blocks, from which on they are cut into pairs of windows.
+#: A bucket holds about twice as many.
+HOT_STRINGS = 50_000
 _PIECE = 1 << 19
 _POSITION = np.uint64(20)
 _LOW = np.uint64((1 << 20) - 1)
@@ -41,7 +46,7 @@ _LOW = np.uint64((1 << 20) - 1)
 def _strings(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     """Strings of a block's documents, some at a time: the bytes they are cut from, and for
     each string its row in the table, its place in the text, its first window, how many
-    windows it has, its anchor's place (all three in the bytes) and its anchor's hash."""
+    windows it has, its anchor's place (all three in the bytes), its anchor's hash and its own."""
     for chunk in text_chunks(table.column("text")):
         size = len(chunk.data)
         for at in range(0, max(size, 1), _PIECE):
@@ -50,7 +55,8 @@ def _strings(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
             if len(data) < SPAN:
                 continue
             starts = np.arange(len(data) - GRAM + 1)
-            hashes = span_hashes(prefix_hashes(data), starts, starts + GRAM)
+            prefixes = prefix_hashes(data)
+            hashes = span_hashes(prefixes, starts, starts + GRAM)
             best = sliding(np.minimum, (hashes & ~_LOW) | starts.astype(np.uint64), WIDTH)
             row = np.searchsorted(chunk.bounds - at, np.arange(len(best)), side="right") - 1
             whole = np.arange(len(best)) + SPAN <= (chunk.bounds - at)[row + 1]
@@ -61,7 +67,8 @@ def _strings(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
             first, count = first[whole[first]], count[whole[first]]
             own = row[first]
             yield (data, own + chunk.first, first + at - chunk.bounds[own], first, count,
-                   (best[first] & _LOW).astype(np.int64), best[first] >> _POSITION)
+                   (best[first] & _LOW).astype(np.int64), best[first] >> _POSITION,
+                   span_hashes(prefixes, first, first + count + SPAN - 1))
 
 
 def _parts(prints: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -74,17 +81,21 @@ def _parts(prints: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]
 
 
 def _anchor_lists(table: pa.Table, buckets: int) -> pa.Table:
-    """A block's distinct anchors by bucket; the lowest bit is set if two of its documents share one."""
-    found = [(s[6], s[1]) for s in _strings(table)]
+    """A block's distinct anchors by bucket, 6 bytes each: the hash, three bits for the number of
+    distinct strings it has here (as a power of 4), and one that is set if two documents share it."""
+    found = [(s[6] << _POSITION | s[7] >> np.uint64(44), s[1]) for s in _strings(table)]
     out = []
     if found:
-        prints, rows = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(prints, kind="stable")
-        prints, rows = prints[order], rows[order]
+        strings, rows = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(strings)
+        strings, rows = strings[order], rows[order]
+        prints = strings >> _POSITION
         heads = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[:len(prints)])
         if len(heads):
             shared = np.minimum.reduceat(rows, heads) != np.maximum.reduceat(rows, heads)
-            values = (prints[heads] << np.uint64(1)) | shared
+            distinct = np.add.reduceat(np.append(True, strings[1:] != strings[:-1]).astype(np.int64), heads)
+            power = np.searchsorted(4 ** np.arange(1, 8), distinct, side="right").astype(np.uint64)
+            values = prints[heads] << np.uint64(4) | power << np.uint64(1) | shared
             for bucket, part in _parts(prints[heads], buckets):
                 out.append((bucket, values[part].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()))
     block = table.column("block")[0].as_py()
@@ -92,8 +103,9 @@ def _anchor_lists(table: pa.Table, buckets: int) -> pa.Table:
                      "prints": pa.array([p for _, p in out], pa.binary())})
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """For each block, those of its anchors that more than one document has."""
+def _shared_anchors(table: pa.Table, hot: int) -> pa.Table:
+    """For each block, those of its anchors that more than one document has; the lowest bit is
+    set if about ``hot`` strings or more have the anchor."""
     lists = []
     for packed in table.column("prints"):
         raw = np.frombuffer(packed.as_py(), np.uint8).reshape(-1, 6)
@@ -101,14 +113,18 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     values = np.concatenate(lists)
     origin = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     order = np.argsort(values, kind="stable")
-    prints = values[order] >> np.uint64(1)
+    values = values[order]
+    prints = values >> np.uint64(4)
     heads = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
     size = np.diff(np.append(heads, len(prints)))
-    many = (size > 1) | (np.maximum.reduceat(values[order] & np.uint64(1), heads) > 0)
-    keep = order[np.repeat(many, size)]
+    many = (size > 1) | (np.maximum.reduceat(values & np.uint64(1), heads) > 0)
+    strings = np.add.reduceat(4 ** (values >> np.uint64(1) & np.uint64(7)).astype(np.int64), heads)
+    marked = prints << np.uint64(1) | np.repeat(strings >= hot, size)
+    keep = np.repeat(many, size)
+    origin, marked = origin[order[keep]], marked[keep]
     blocks, out = table.column("block").to_pylist(), []
-    for k in np.unique(origin[keep]):
-        out.append((blocks[k], (values[keep[origin[keep] == k]] >> np.uint64(1)).tobytes()))
+    for k in np.unique(origin):
+        out.append((blocks[k], marked[origin == k].tobytes()))
     return pa.table({"block": pa.array([b for b, _ in out], pa.int64()), "prints": pa.array([p for _, p in out], pa.binary())})
 
 
@@ -125,6 +141,37 @@ _OWNER = np.dtype([("doc", np.int64), ("at", np.int64)])
 _RUN = np.dtype([("doc", np.int64), ("from", np.int64), ("to", np.int64)])
 
 
+def _first_owners(part: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings belong to the smallest document that has them, and the runs the others lose."""
+    order = np.lexsort((owner["at"], owner["doc"]))
+    doc = owner["doc"][order]
+    _, lead, group = np.unique(part[order].view(f"V{_STRING.itemsize}"), return_index=True, return_inverse=True)
+    lost = doc != doc[lead][group]
+    gone = order[lost]
+    runs = np.zeros(len(gone), _RUN)
+    runs["doc"], runs["from"] = owner["doc"][gone], owner["at"][gone]
+    runs["to"] = runs["from"] + part["count"][gone] + SPAN - 1
+    return order[~lost], runs
+
+
+def _window_pairs(part: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings cut into pairs of neighbouring windows, the first at an even column, and for each
+    the hash of the bytes that both windows of such a pair have in common."""
+    begin = part["begin"].astype(np.int64)
+    end = begin + part["count"]
+    pairs = (end + 1) // 2 - begin // 2
+    of = np.repeat(np.arange(len(part)), pairs)
+    column = 2 * (begin[of] // 2 + np.arange(len(of)) - np.repeat(np.cumsum(pairs) - pairs, pairs))
+    first, last = np.maximum(begin[of], column), np.minimum(end[of], column + 2)
+    out, owners = part[of], owner[of]
+    out["begin"], out["count"] = first, last - first
+    owners["at"] += first - begin[of]
+    place = np.arange(WIDTH - 1 + SPAN)
+    out["text"][(place < first[:, None]) | (place >= (last + SPAN - 1)[:, None])] = 0
+    common = of * (WIDTH - 1 + SPAN) + column + 1
+    return out, owners, span_hashes(prefix_hashes(part["text"].ravel()), common, common + SPAN - 1)
+
+
 def _block_strings(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     """A block's strings with shared anchors, by bucket, each distinct one once with its
     smallest document. Its other documents lose the string whatever other blocks hold:
@@ -132,9 +179,10 @@ def _block_strings(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     out: list[tuple[int, bytes, bytes]] = []
     block = table.column("block")[0].as_py()
     if len(shared):
-        prints = np.sort(np.concatenate([np.frombuffer(p.as_py(), np.uint64) for p in shared.column("prints")]))
+        marked = np.sort(np.concatenate([np.frombuffer(p.as_py(), np.uint64) for p in shared.column("prints")]))
+        prints, hot = marked >> np.uint64(1), (marked & np.uint64(1)).astype(bool)
         strings, owners, anchors, ids = [], [], [], pc.fill_null(table["doc_id"], -1).to_numpy()
-        for data, row, at, first, count, anchor, value in _strings(table):
+        for data, row, at, first, count, anchor, value, _ in _strings(table):
             spot = np.minimum(np.searchsorted(prints, value), len(prints) - 1)
             use = np.flatnonzero(prints[spot] == value)
             part = np.zeros(len(use), _STRING)
@@ -143,20 +191,22 @@ def _block_strings(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
             part["count"] = count[use]
             owner = np.zeros(len(use), _OWNER)
             owner["doc"], owner["at"] = ids[row[use]], at[use]
-            strings.append(part), owners.append(owner), anchors.append(value[use])
+            strings.append(part), owners.append(owner), anchors.append(spot[use])
         if strings:
-            part, owner, value = (np.concatenate(x) for x in (strings, owners, anchors))
-            order = np.lexsort((owner["at"], owner["doc"]))
-            part, owner, value = part[order], owner[order], value[order]
-            _, lead, group = np.unique(part.view(f"V{_STRING.itemsize}"), return_index=True, return_inverse=True)
-            lost = owner["doc"] != owner["doc"][lead][group]
-            runs = np.zeros(int(lost.sum()), _RUN)
-            runs["doc"], runs["from"] = owner["doc"][lost], owner["at"][lost]
-            runs["to"] = runs["from"] + part["count"][lost] + SPAN - 1
+            part, owner, spot = (np.concatenate(x) for x in (strings, owners, anchors))
+            kept, runs = _first_owners(part, owner)
+            part, owner, spot = part[kept], owner[kept], spot[kept]
+            cut = hot[spot]
+            sent = [(part[~cut], owner[~cut], prints[spot[~cut]])]
+            if cut.any():
+                pairs, pair_owners, common = _window_pairs(part[cut], owner[cut])
+                kept, more = _first_owners(pairs, pair_owners)
+                sent.append((pairs[kept], pair_owners[kept], common[kept]))
+                runs = np.concatenate([runs, more])
             out.append((-1 - block, b"", _merged(runs).tobytes()))
-            kept = np.flatnonzero(~lost)
-            for bucket, some in _parts(value[kept], buckets):
-                out.append((bucket, part[kept[some]].tobytes(), owner[kept[some]].tobytes()))
+            for part, owner, value in sent:
+                for bucket, some in _parts(value, buckets):
+                    out.append((bucket, part[some].tobytes(), owner[some].tobytes()))
     return pa.table({"bucket": pa.array([b for b, _, _ in out], pa.int64()), "block": pa.array([block] * len(out), pa.int64()),
                      "strings": pa.array([s for _, s, _ in out], pa.binary()), "owners": pa.array([o for _, _, o in out], pa.binary())})
 
@@ -254,7 +304,8 @@ def remove_repeated_bytes(docs: DataFrame, digest: bool = False) -> DataFrame:
         return out
 
     anchors = by_block.applyInArrow(lambda t: _anchor_lists(known(t), blocks), "bucket bigint, block bigint, prints binary")
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, "block bigint, prints binary")
+    hot = HOT_STRINGS
+    shared = anchors.groupBy("bucket").applyInArrow(lambda t: _shared_anchors(t, hot), "block bigint, prints binary")
     strings = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         lambda t, s: _block_strings(known(t), s, blocks), "bucket bigint, block bigint, strings binary, owners binary")
     lost = strings.groupBy("bucket").applyInArrow(_lost_runs, "block bigint, runs binary")

@@ -48,9 +48,10 @@ def lost_bytes(rows):
     return out
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 2000, 300])
-def test_repeated_bytes_match_brute_force(spark, texts, monkeypatch, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "hot"), [(8 << 20, 50_000), (2000, 50_000), (300, 50_000), (2000, 1), (300, 8)])
+def test_repeated_bytes_match_brute_force(spark, texts, monkeypatch, block_bytes, hot):
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(suffix_dedup, "HOT_STRINGS", hot)
     expected = lost_bytes(texts)
     found = suffix_dedup.remove_repeated_bytes(frame(spark, texts)).collect()
     assert len(found) == len(texts)
@@ -72,11 +73,35 @@ def test_long_text_is_cut_into_pieces_without_loss(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_PIECE", 256)
     monkeypatch.setattr(suffix_dedup, "text_chunks", lambda column: suffix_dedup_chunks(column))
     table = suffix_dedup.pa.table({"text": [long]})
-    windows = {at + k for _, _, ats, _, counts, _, _ in suffix_dedup._strings(table)
+    windows = {at + k for _, _, ats, _, counts, *_ in suffix_dedup._strings(table)
                for at, n in zip(ats, counts, strict=True) for k in range(n)}
     assert windows == set(range(len(long) - 49))
 
 
+def bucket_bytes(tables, hot, buckets=16):
+    """Bytes of strings that each bucket receives from all blocks."""
+    pa = suffix_dedup.pa
+    lists = pa.concat_tables([suffix_dedup._anchor_lists(t, buckets) for t in tables])
+    shared = pa.concat_tables([suffix_dedup._shared_anchors(lists.filter(suffix_dedup.pc.equal(lists["bucket"], b)), hot)
+                               for b in range(buckets)])
+    sizes = np.zeros(buckets, int)
+    for k, table in enumerate(tables):
+        own = shared.filter(suffix_dedup.pc.equal(shared["block"], k))
+        for row in suffix_dedup._block_strings(table, own, buckets).to_pylist():
+            if row["bucket"] >= 0:
+                sizes[row["bucket"]] += len(row["strings"])
+    return sizes
+
+
+def test_a_separator_in_every_text_loads_no_bucket():
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefghij klmnop") for _ in range(n))
+    texts = [f"{noise(150)}\n{'*' * 40}\n{noise(150)}" for _ in range(4000)]
+    tables = [suffix_dedup.pa.table({"doc_id": list(range(k, 4000, 4)), "text": texts[k::4], "block": [k] * 1000}) for k in range(4)]
+    whole, cut = bucket_bytes(tables, 10**9), bucket_bytes(tables, 500)
+    assert whole.max() > 10 * np.median(whole) and cut.max() < 2 * np.median(cut)
+
+
 def suffix_dedup_chunks(column):
     from tallyframe.llm.text_arrays import text_chunks
     return text_chunks(column, 200)
