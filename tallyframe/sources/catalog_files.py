@@ -4,8 +4,11 @@ Each file (one row of ``(file_id, content)``) is decoded as UTF-8 when the whole
 valid UTF-8 and as Latin-1 otherwise, its byte-order mark dropped, and parsed as CSV
 with double-quote quoting. Columns are matched by header name, so files whose columns
 come in another order land in the same table. Files are spread over tasks by Spark and
-parsed with Arrow batches; a file is the unit of work because its encoding is decided
-by the whole file.
+parsed with Arrow batches.
+
+Files of a folder may be of any size: their encoding is judged by an aggregation over their
+lines, and a task reads a file as a stream. One file is read by one task, since only its start
+tells whether a line end is inside quotes.
 """
 
 from __future__ import annotations
@@ -13,9 +16,12 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +34,11 @@ CATALOG_COLUMNS = ["company_name", "model_name", "mobile_weight", "ram", "front_
                    "launched_price_dubai", "launched_year"]
 ROWS_SCHEMA = "file_id bigint, line bigint, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
 LONE_CR = re.compile(r"\r(?!\n)")
+#: Stands for a lone carriage return while records are read. No decoded text holds a surrogate.
+CR_MARK = "\ud800"
+#: Bytes of files that a task reads, and records that it returns at once.
+TASK_BYTES = 128 << 20
+BATCH_RECORDS = 4096
 UTF8_BOM = b"\xef\xbb\xbf"
 
 
@@ -47,30 +58,23 @@ def decode_file(content: bytes) -> str:
         return content.decode("latin-1")
 
 
-def parse_file(file_id: int, content: bytes) -> list[tuple]:
-    """Records of one file as (file_id, line, *catalogue columns); empty fields null."""
-    text = decode_file(content)
+def catalog_records(lines: Iterable[str]) -> Iterator[tuple]:
+    """Records of one file as (line, *catalogue columns), from its lines with their ends; empty
+    fields null."""
+    csv.field_size_limit(sys.maxsize)
     # Records end at LF or CRLF only; the reader would also end one at a lone CR.
-    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    records = csv.reader(io.StringIO(LONE_CR.sub(mark, text), newline=""))
-    header = next(records, None)
-    if header is None:
-        return []
-    where = {}
-    for i, name in enumerate(header):
-        col = header_to_column(name)
-        if col in CATALOG_COLUMNS and col not in where:
-            where[col] = i
-    out = []
+    records = csv.reader(LONE_CR.sub(CR_MARK, line) for line in lines)
+    where: dict[str, int] = {}
+    for i, name in enumerate(next(records, [])):
+        where.setdefault(header_to_column(name), i)
+    places = [where.get(c, sys.maxsize) for c in CATALOG_COLUMNS]
     for line, rec in enumerate(records, start=1):
-        values = []
-        for col in CATALOG_COLUMNS:
-            i = where.get(col)
-            v = rec[i] if i is not None and i < len(rec) else None
-            values.append(v.replace(mark, "\r") if v else None)
-        out.append((file_id, line, *values))
-    return out
+        yield line, *(rec[i].replace(CR_MARK, "\r") or None if i < len(rec) else None for i in places)
+
+
+def parse_file(file_id: int, content: bytes) -> list[tuple]:
+    """Records of one file as (file_id, line, *catalogue columns); empty fields null."""
+    return [(file_id, *r) for r in catalog_records(io.StringIO(decode_file(content), newline="\n"))]
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,6 +90,40 @@ def read_catalog_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     return files.select("file_id", "content").mapInPandas(_parse_batches, ROWS_SCHEMA)
 
 
+def _parse_streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for file, modified_at, utf8 in pdf[["file", "modified_at", "utf8"]].itertuples(index=False):
+            store, path = fs.FileSystem.from_uri(file)
+            with store.open_input_file(path) as stream:
+                if stream.read(len(UTF8_BOM)) != UTF8_BOM:
+                    stream.seek(0)
+                records = catalog_records(io.TextIOWrapper(stream, "utf-8" if utf8 else "latin-1", newline="\n"))
+                while some := list(islice(records, BATCH_RECORDS)):
+                    out = pd.DataFrame(some, columns=["line", *CATALOG_COLUMNS])
+                    out.insert(0, "file", file)
+                    out.insert(1, "modified_at", modified_at)
+                    yield out
+
+
+def read_catalog_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Records of every .csv file in a folder tree, keyed by (file, line), with the file's time of
+    change: file (its URI), modified_at, line and the catalogue columns.
+
+    The folder must be on storage that all executors reach and pyarrow opens. Spark's readers
+    skip names that begin with a dot or an underscore. Each file's URI, size and encoding are
+    kept in ``out_dir/files``; empty files are not listed.
+    """
+    out_dir = out_dir or work_dir(spark, "catalog_folder_read")
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    about = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"),
+             F.col("_metadata.file_modification_time").alias("modified_at")]
+    lines.groupBy(*about).agg(F.expr("bool_and(is_valid_utf8(value))").alias("utf8")).write.mode("overwrite").parquet(f"{out_dir}/files")
+    files = spark.read.parquet(f"{out_dir}/files")
+    tasks = max(files.agg(F.sum("bytes")).first()[0] or 0, 1) // TASK_BYTES + spark.sparkContext.defaultParallelism
+    schema = ROWS_SCHEMA.replace("file_id bigint", "file string, modified_at timestamp")
+    return files.repartition(tasks, "file").mapInPandas(_parse_streams, schema)
+
+
 def catalog_files_read(spark: SparkSession, folder: str) -> DataFrame:
     return read_catalog_files(spark, read_table(spark, folder, "catalog_files"))
 

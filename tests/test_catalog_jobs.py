@@ -35,6 +35,37 @@ def test_merge_keeps_each_phones_newest_record(spark, tmp_path, folder):
     assert spark.read.parquet(f"{tmp_path}/unnamed").count() == unnamed
 
 
+@FOLDERS
+def test_files_of_a_folder_give_the_same_rows_as_cells(spark, tmp_path, folder):
+    for r in spark.read.parquet(f"{folder}/catalog_files.parquet").dropDuplicates(["file_id"]).collect():
+        (tmp_path / f"{r['file_id']}.csv").write_bytes(r["content"] or b"")
+    found = catalog_files.read_catalog_folder(spark, str(tmp_path), f"{tmp_path}/out")
+    found = found.select(F.regexp_extract("file", r"(\d+)\.csv$", 1).cast("bigint"), "line", *catalog_files.CATALOG_COLUMNS)
+    wanted = catalog_files.catalog_files_read(spark, folder).distinct()
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, map(tuple, wanted.collect())))
+
+
+def test_folder_with_odd_files(spark, tmp_path):
+    many = "".join(f"m{k},Zoë\n" for k in range(9000))
+    texts = {"late latin.csv": f"Model Name,Company Name\n{many}".encode() + b"last,\xe9\n", "utf.CSV": f"Model Name,Company Name\n{many}".encode(),
+             "marked.csv": '\ufeffCompany Name,RAM\r\n"a\r\nb",\r\n\r\nc\rd,"8""GB"'.encode(), "empty.csv": b"", "header.csv": b"RAM", "notes.txt": b"RAM\n1"}
+    (tmp_path / "in/deep er").mkdir(parents=True)
+    for k, (name, content) in enumerate(texts.items()):
+        (tmp_path / "in" / ("deep er" if k % 2 else "") / name).write_bytes(content)
+    rows = catalog_files.read_catalog_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    found = defaultdict(dict)
+    for r in rows:
+        assert r["modified_at"] is not None
+        found[r["file"].rpartition("/")[2]][r["line"]] = (r["company_name"], r["model_name"], r["ram"])
+    assert set(found) == {"late%20latin.csv", "utf.CSV", "marked.csv"}
+    assert found["marked.csv"] == {1: ("a\r\nb", None, None), 2: (None, None, None), 3: ("c\rd", None, '8"GB')}
+    assert found["utf.CSV"] == {k + 1: ("Zoë", f"m{k}", None) for k in range(9000)}
+    # One byte near its end makes the whole file Latin-1.
+    assert found["late%20latin.csv"] == {k + 1: ("ZoÃ«", f"m{k}", None) for k in range(9000)} | {9001: ("é", "last", None)}
+    (tmp_path / "none").mkdir()
+    assert catalog_files.read_catalog_folder(spark, f"{tmp_path}/none", f"{tmp_path}/out2").count() == 0
+
+
 @FOLDERS
 def test_estimates_for_rows_without_a_price(spark, tmp_path, folder):
     got = {r["row_id"]: r for r in phones.phone_missing_price_estimates(spark, folder, str(tmp_path)).collect()}
