@@ -8,6 +8,7 @@ Arrow batches with numpy.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,10 +77,20 @@ def flip_flag(path_col: str, split_col: str, seed: int) -> F.Column:
     return (F.col(split_col) == "train") & (F.pmod(F.xxhash64(F.lit(seed), F.col(path_col)), F.lit(2)) == 0)
 
 
-def _preprocess_batches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    mean = np.array(CHANNEL_MEAN, dtype=np.float32)
-    std = np.array(CHANNEL_STD, dtype=np.float32)
+def _normalised(img: np.ndarray) -> np.ndarray:
+    """Channels-last values from 0 to 1, normalised per channel."""
+    return (img - np.array(CHANNEL_MEAN, np.float32)) / np.array(CHANNEL_STD, np.float32)
 
+
+def _compact(img: np.ndarray) -> bytes:
+    """The bytes that :func:`compact_pixel_array` reads, of channels-last values from 0 to 1."""
+    levels = _normalised(np.repeat(np.arange(256, dtype=np.float32)[:, None] / 255, 3, axis=1)).T
+    places = np.rint(img * 255).astype(np.uint8).transpose(2, 0, 1)
+    steps = np.diff(places, axis=1, prepend=np.uint8(0))
+    return zlib.compress(levels.astype("<f4").tobytes() + steps.tobytes(), 4)
+
+
+def _preprocess_batches(size: int, compact: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for start in range(0, len(pdf), IMAGES_AT_ONCE):
@@ -87,23 +98,26 @@ def _preprocess_batches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterato
                 for content, flip in zip(some["content"], some["flipped"]):
                     img = png.decode_rgb(bytes(content))
                     if img is not None:
-                        img = png.resize_bilinear(img, size, size)[:, ::-1 if flip else 1]
-                        img = ((np.clip(img, 0.0, 1.0) - mean) / std).transpose(2, 0, 1)
-                    pixels.append(None if img is None else np.ascontiguousarray(img, dtype="<f4").tobytes())
+                        img = np.clip(png.resize_bilinear(img, size, size)[:, ::-1 if flip else 1], 0.0, 1.0)
+                        img = _compact(img) if compact else _normalised(img).transpose(2, 0, 1).astype("<f4").tobytes()
+                    pixels.append(img)
                 yield some.drop(columns=["content"]).assign(pixels=pixels)
     return run
 
 
-def preprocess_images(placed: DataFrame, size: int = SIZE, flip_seed: int | None = 42) -> DataFrame:
+def preprocess_images(placed: DataFrame, size: int = SIZE, flip_seed: int | None = 42, compact: bool = False) -> DataFrame:
     """Decode the images of :func:`placed_images`, resize them to size x size (bilinear), flip
     about half of the training images (none without ``flip_seed``), scale to [0, 1] and normalise
     per channel. pixels holds the channel-first image as little-endian float32 bytes (3 * size *
     size values), which moves through Arrow as one buffer per image; files that do not decode are
-    left out."""
+    left out.
+
+    With ``compact``, for images that are kept, resized images have 8 bits a channel, as image
+    files do, and pixels is compressed; :func:`compact_pixel_array` reads it."""
     flipped = F.lit(False) if flip_seed is None else flip_flag("path", "split", flip_seed)
     rows = placed.select("image_id", "split", "class_name", "content", flipped.alias("flipped"))
     schema = "image_id bigint, split string, class_name string, flipped boolean, pixels binary"
-    return rows.mapInPandas(_preprocess_batches(size), schema).where(F.col("pixels").isNotNull())
+    return rows.mapInPandas(_preprocess_batches(size, compact), schema).where(F.col("pixels").isNotNull())
 
 
 def frozen_feature_network(size: int = SIZE, grid: int = 8, dims: int = 128, seed: int = 7):
@@ -125,6 +139,15 @@ def pixel_array(pixels: bytes, size: int = SIZE) -> np.ndarray:
     return np.frombuffer(pixels, dtype="<f4").reshape(3, size, size)
 
 
+def compact_pixel_array(pixels: bytes, size: int = SIZE) -> np.ndarray:
+    """The (3, size, size) float32 image held in a compact ``pixels`` value: zlib data of each
+    channel's 256 normalised values, then each pixel's place among them, less that of the pixel above."""
+    data = zlib.decompress(pixels)
+    levels = np.frombuffer(data, "<f4", 3 * 256).reshape(3, 256)
+    steps = np.frombuffer(data, np.uint8, offset=levels.nbytes).reshape(3, size, size)
+    return np.stack([of[place] for of, place in zip(levels, np.cumsum(steps, axis=1, dtype=np.uint8))])
+
+
 def embed_images(pre: DataFrame, make_model: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
                  batch_size: int = 32, size: int = SIZE) -> DataFrame:
     """Run a frozen network over every preprocessed image: one feature vector per image.

@@ -189,3 +189,21 @@ def test_preprocess_and_embed(spark):
         assert not (r.flipped and r.split == "val")
     feats = IM.embed_images(IM.preprocess_images(indexed, size=8), lambda: (lambda x: x[:, :4] * 2), size=8).collect()
     assert len(feats) == 8 and all(len(r.features) == 4 for r in feats)
+
+
+def test_kept_images_are_small_and_whole(spark, tmp_path):
+    # Made-up images: eight with smooth colours and one of noise.
+    y, x = np.mgrid[:40, :30]
+    smooth = np.stack([6 * y, 8 * x, 3 * (x + y)], axis=2).astype(np.uint8)
+    noise = np.random.default_rng(4).integers(0, 256, (300, 260, 3)).astype(np.uint8)
+    rows = [(i, f"{'train' if i % 2 else 'val'}/a/img_{i}.png", _png(p.shape[1], p.shape[0], p)) for i, p in enumerate([smooth] * 8 + [noise])]
+    files = spark.createDataFrame(rows, "image_id bigint, path string, content binary")
+    files.write.parquet(f"{tmp_path}/image_files.parquet")
+    kept = {r["image_id"]: r for r in images.image_preprocess(spark, str(tmp_path)).collect()}
+    exact = {r["image_id"]: r for r in IM.preprocess_images(IM.placed_images(files)).collect()}
+    assert set(kept) == set(exact) == set(range(9))
+    for i, r in kept.items():
+        found, want = IM.compact_pixel_array(r["pixels"]), IM.pixel_array(exact[i]["pixels"])
+        assert r["flipped"] == exact[i]["flipped"] and found.dtype == np.float32 and found.shape == want.shape
+        assert np.abs(found - want).max() <= 0.5001 / 255 / min(IM.CHANNEL_STD)
+        assert len(r["pixels"]) < len(exact[i]["pixels"]) / (10 if i < 8 else 3)
