@@ -309,6 +309,15 @@ def catalog_files_price_estimates(spark: SparkSession, folder: str, out_dir: str
 
 # --- the whole first-recipe job -----------------------------------------------------
 
+def _with_row_keys(exported: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records of catalogue files numbered by file and line, after the rows of ``stored``.
+    Ids of files and rows may be of any size."""
+    lines = exported.groupBy(F.lit(0).alias("item"), F.col("file_id").alias("value")).agg(F.max("line").alias("n"))
+    places = PR.ranked_values(lines).select(F.col("value").alias("file_id"), F.col("first").alias("_before"))
+    last = stored.agg(F.max(KEY)).first()[0] or 0
+    return exported.join(places, "file_id").withColumn(KEY, F.lit(last) + F.col("_before") + F.col("line")).drop("_before")
+
+
 def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Read the raw catalogue files into the catalogue table's rows, inspect, clean with
     recipe A, describe, and write every chart table. Returns the numeric summary of the
@@ -316,13 +325,12 @@ def phone_catalog_analysis_a(spark: SparkSession, folder: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "phone_catalog_analysis_a")
     raw = read_catalog_files(spark, read_table(spark, folder, "catalog_files"))
     raw.write.mode("overwrite").parquet(f"{out_dir}/raw")
-    # The files carry no row key and their year is text: number the rows by file and line,
-    # after the table's own rows, and type the year. Recipe A drops what both sides have.
+    # The files carry no row key and their year is text: number the rows and type the year.
+    # Recipe A drops what both sides have.
     stored = catalog(spark, folder)
-    exported = (spark.read.parquet(f"{out_dir}/raw")
-                .withColumn(KEY, (F.col("file_id") + 1) * F.lit(1 << 32) + F.col("line"))
-                .withColumn("launched_year", F.col("launched_year").try_cast("bigint")))
-    keyed = stored.unionByName(exported.select(stored.columns))
+    (_with_row_keys(spark.read.parquet(f"{out_dir}/raw"), stored)
+     .withColumn("launched_year", F.col("launched_year").try_cast("bigint")).write.mode("overwrite").parquet(f"{out_dir}/numbered"))
+    keyed = stored.unionByName(spark.read.parquet(f"{out_dir}/numbered").select(stored.columns))
     PR.first_rows(keyed, KEY).write.mode("overwrite").parquet(f"{out_dir}/first_rows")
     PR.profile_schema(keyed).write.mode("overwrite").parquet(f"{out_dir}/schema")
     PR.null_counts(keyed).write.mode("overwrite").parquet(f"{out_dir}/nulls")

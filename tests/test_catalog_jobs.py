@@ -197,3 +197,23 @@ def test_scatter_chart_keeps_every_occupied_cell(spark):
     assert every.count() == 5001 and len(some) <= 100 and {cell(r) for r in some} == {cell(r) for r in every.collect()}
     assert profiling.scatter_points(points.where("x is null"), "row_id", "x", "y", "hue", 9).collect() == []
     assert profiling.scatter_points(points.where("row_id = 7"), "row_id", "x", "y", "hue", 9).count() == 1
+
+
+def test_first_recipe_job_takes_ids_of_any_size(spark, tmp_path):
+    # Made-up files and a table of two phones, one of them in both.
+    columns = catalog_files.CATALOG_COLUMNS
+    header = ",".join(columns)
+
+    def line(model, weight):
+        return ",".join({"company_name": "A", "model_name": model, "mobile_weight": weight, "launched_year": "2020"}.get(c, "") for c in columns)
+
+    files = [(1 << 40, "\n".join([header, line("m1", "100g"), line("m3", "300g")])), (1 << 62, "\n".join([header, line("m4", "400g")]))]
+    spark.createDataFrame([(i, bytearray(text, "utf-8")) for i, text in files], "file_id bigint, content binary").write.parquet(f"{tmp_path}/catalog_files.parquet")
+    stored = spark.createDataFrame([(7 << 40, "m1", "100g"), (5, "m2", "200g")], "row_id bigint, model_name string, mobile_weight string")
+    known = {"company_name": F.lit("A"), "launched_year": F.lit(2020).cast("bigint")}
+    others = {c: known.get(c, F.lit(None).cast("string")) for c in columns if c not in stored.columns}
+    stored.withColumns(others).write.parquet(f"{tmp_path}/phone_catalog.parquet")
+    summary = {r["column_name"]: r for r in phones.phone_catalog_analysis_a(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert (summary["Weight"]["count"], summary["Weight"]["mean"]) == (4, 250.0)
+    clean = spark.read.parquet(f"{tmp_path}/out/clean").select("row_id", "model_name").collect()
+    assert sorted(map(tuple, clean)) == [(5, "m2"), (7 << 40, "m1"), ((7 << 40) + 2, "m3"), ((7 << 40) + 3, "m4")]
