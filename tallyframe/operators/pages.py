@@ -7,13 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.html_extract import NO_LINK, extract_page
 
 PARSED_SCHEMA = ("page_id bigint, position int, title string, link string, og_title string, blocks bigint")
+ARROW_SCHEMA = pa.schema([("page_id", pa.int64()), ("position", pa.int32()), ("title", pa.string()), ("link", pa.string()),
+                          ("og_title", pa.string()), ("blocks", pa.int64())])
+#: Pages whose rows are returned at once.
+PAGES_AT_ONCE = 256
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
@@ -25,16 +29,18 @@ def good_pages(pages: DataFrame) -> DataFrame:
 
 
 def _parse(block_tag: str, block_class: str, meta_property: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for pid, html in zip(pdf["page_id"], pdf["html"]):
-                page = extract_page(html, block_tag, block_class, meta_property)
-                rows.append((int(pid), None, page.title, None, page.og_title, len(page.blocks)))
-                for pos, b in enumerate(page.blocks):
-                    rows.append((int(pid), pos, b.title, b.link if b.link is not None else NO_LINK, None, None))
-            out = pd.DataFrame(rows, columns=["page_id", "position", "title", "link", "og_title", "blocks"])
-            yield out.astype({"page_id": "int64", "position": "Int32", "blocks": "Int64"})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                some, rows = batch.slice(start, PAGES_AT_ONCE), []
+                # Pages stay in the batch; only the one being parsed becomes a Python string.
+                for key, html in zip(some["page_id"], some["html"]):
+                    pid, page = key.as_py(), extract_page(html.as_py(), block_tag, block_class, meta_property)
+                    rows.append((pid, None, page.title, None, page.og_title, len(page.blocks)))
+                    for pos, b in enumerate(page.blocks):
+                        rows.append((pid, pos, b.title, b.link if b.link is not None else NO_LINK, None, None))
+                columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), ARROW_SCHEMA)]
+                yield pa.RecordBatch.from_arrays(columns, schema=ARROW_SCHEMA)
     return run
 
 
@@ -43,7 +49,7 @@ def parse_pages(pages: DataFrame, block_tag: str = "div", block_class: str = "po
     """One head row per page (position null: title, og_title, blocks) and one row per
     block (position, title, link)."""
     return (good_pages(pages).select("page_id", "html")
-            .mapInPandas(_parse(block_tag, block_class, meta_property), PARSED_SCHEMA))
+            .mapInArrow(_parse(block_tag, block_class, meta_property), PARSED_SCHEMA))
 
 
 def page_heads(parsed: DataFrame) -> DataFrame:
