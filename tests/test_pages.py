@@ -1,3 +1,6 @@
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -31,6 +34,26 @@ def test_blocks_nesting_links_and_decoys():
                    ("inner", "/in"), ("cut off", "/c")]
 
 
+def test_pages_are_parsed_a_few_at_a_time():
+    # Made-up pages of 20 KB each, with two headlines.
+    html = "<title>т</title>" + "<div class='post__title'><a href='/1'>a</a></div>" * 2 + "<p>" + "текст " * 2000
+    batch = pa.record_batch({"page_id": list(range(2000)), "html": pa.array([html] * 2000)})
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in PG._parse("div", "post__title", "og:title")(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 3 * 2000 and peak < batch.nbytes / 10
+
+
+def test_counts_of_many_pages_in_one_task(spark):
+    """More pages than are returned at once; every third has no headline."""
+    block = "<div class='post__title'>a</div>"
+    pages = spark.range(3000).coalesce(1).select(F.col("id").alias("page_id"), F.lit(200).alias("status"),
+                                                 F.repeat(F.lit(block), (F.col("id") % 3).cast("int")).alias("html"))
+    counts = PG.page_heads(PG.parse_pages(pages)).select("page_id", "blocks").collect()
+    assert sorted(map(tuple, counts)) == [(i, i % 3) for i in range(3000)]
+
+
 def test_counts_equal_block_rows(spark):
     folder = sf_dir("0.01")
     counts = {r.page_id: r.blocks for r in news_pages.page_block_counts(spark, folder).collect()}
