@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_STD = (0.229, 0.224, 0.225)
 
 
-#: Preprocessed images returned at once: about 20 MB at the usual size.
-IMAGES_AT_ONCE = 32
+#: Preprocessed images returned at once: about 5 MB at the usual size.
+IMAGES_AT_ONCE = 8
 
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,18 +91,18 @@ def _compact(img: np.ndarray) -> bytes:
     return zlib.compress(levels.astype("<f4").tobytes() + steps.tobytes(), 4)
 
 
-def _preprocess_batches(size: int, compact: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for start in range(0, len(pdf), IMAGES_AT_ONCE):
-                some, pixels = pdf.iloc[start:start + IMAGES_AT_ONCE], []
+def _preprocess_batches(size: int, compact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, IMAGES_AT_ONCE):
+                some, pixels = batch.slice(start, IMAGES_AT_ONCE), []
                 for content, flip in zip(some["content"], some["flipped"]):
-                    img = png.decode_rgb(bytes(content))
+                    img = png.decode_rgb(content.as_py())
                     if img is not None:
-                        img = np.clip(png.resize_bilinear(img, size, size)[:, ::-1 if flip else 1], 0.0, 1.0)
+                        img = np.clip(png.resize_bilinear(img, size, size)[:, ::-1 if flip.as_py() else 1], 0.0, 1.0)
                         img = _compact(img) if compact else _normalised(img).transpose(2, 0, 1).astype("<f4").tobytes()
                     pixels.append(img)
-                yield some.drop(columns=["content"]).assign(pixels=pixels)
+                yield some.set_column(some.num_columns - 1, "pixels", pa.array(pixels, pa.binary()))
     return run
 
 
@@ -115,9 +116,9 @@ def preprocess_images(placed: DataFrame, size: int = SIZE, flip_seed: int | None
     With ``compact``, for images that are kept, resized images have 8 bits a channel, as image
     files do, and pixels is compressed; :func:`compact_pixel_array` reads it."""
     flipped = F.lit(False) if flip_seed is None else flip_flag("path", "split", flip_seed)
-    rows = placed.select("image_id", "split", "class_name", "content", flipped.alias("flipped"))
+    rows = placed.select("image_id", "split", "class_name", flipped.alias("flipped"), "content")
     schema = "image_id bigint, split string, class_name string, flipped boolean, pixels binary"
-    return rows.mapInPandas(_preprocess_batches(size, compact), schema).where(F.col("pixels").isNotNull())
+    return rows.mapInArrow(_preprocess_batches(size, compact), schema).where(F.col("pixels").isNotNull())
 
 
 def frozen_feature_network(size: int = SIZE, grid: int = 8, dims: int = 128, seed: int = 7):
@@ -148,22 +149,25 @@ def compact_pixel_array(pixels: bytes, size: int = SIZE) -> np.ndarray:
     return np.stack([of[place] for of, place in zip(levels, np.cumsum(steps, axis=1, dtype=np.uint8))])
 
 
+def _embed_batches(make_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                   batch_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = make_model()
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_size):
+                some = batch.slice(start, batch_size)
+                x = np.stack([np.frombuffer(v.as_buffer(), dtype="<f4") for v in some["pixels"]])
+                features = pa.array(list(np.asarray(model(x), dtype=np.float32)), pa.list_(pa.float32()))
+                yield some.set_column(some.num_columns - 1, "features", features)
+    return run
+
+
 def embed_images(pre: DataFrame, make_model: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
                  batch_size: int = 32, size: int = SIZE) -> DataFrame:
     """Run a frozen network over every preprocessed image: one feature vector per image.
     ``make_model`` is called once per task and returns a function from an
     (n, 3 * size * size) float32 batch to (n, dims) features; images go through it in
     batches of ``batch_size``."""
-    make = make_model or (lambda: frozen_feature_network(size))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = make()
-        for pdf in batches:
-            feats = []
-            for start in range(0, len(pdf), batch_size):
-                chunk = pdf["pixels"].iloc[start:start + batch_size]
-                x = np.stack([np.frombuffer(bytes(v), dtype="<f4") for v in chunk])
-                feats.extend(list(np.asarray(model(x), dtype=np.float32)))
-            yield pdf.drop(columns="pixels").assign(features=feats)
-    return pre.select("image_id", "split", "class_name", "pixels").mapInPandas(
+    run = _embed_batches(make_model or (lambda: frozen_feature_network(size)), batch_size)
+    return pre.select("image_id", "split", "class_name", "pixels").mapInArrow(
         run, "image_id bigint, split string, class_name string, features array<float>")

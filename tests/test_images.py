@@ -1,7 +1,9 @@
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +209,14 @@ def test_kept_images_are_small_and_whole(spark, tmp_path):
         assert r["flipped"] == exact[i]["flipped"] and found.dtype == np.float32 and found.shape == want.shape
         assert np.abs(found - want).max() <= 0.5001 / 255 / min(IM.CHANNEL_STD)
         assert len(r["pixels"]) < len(exact[i]["pixels"]) / (10 if i < 8 else 3)
+
+
+def test_images_are_embedded_a_few_at_a_time():
+    pixels = np.random.default_rng(6).random((100, 3 * 224 * 224), np.float32)
+    batch = pa.record_batch({"image_id": list(range(100)), "pixels": pa.array([p.tobytes() for p in pixels], pa.binary())})
+    tracemalloc.start()
+    out = pa.Table.from_batches(IM._embed_batches(lambda: lambda x: x[:, :2], 8)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert out["image_id"].to_pylist() == list(range(100)) and peak < batch.nbytes / 5
+    assert np.array_equal(np.array(out["features"].to_pylist(), np.float32), pixels[:, :2])
