@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 MODEL_SCHEMA = "column_name string, level string, coefficient double"
 INTERCEPT = "(intercept)"
-#: Gradient, relative to its first one, at which a solution counts as exact, and steps per unknown.
+#: Gradient at which a solution counts as exact, relative to its first one or to the residual
+#: times the norm of A, whose rounding it can't get below; and steps per unknown.
 PRECISION = 1e-12
 STEPS = 1
 
@@ -38,11 +39,13 @@ def least_norm_solution(times: Callable[[np.ndarray], np.ndarray], transposed: C
     v, alpha = unit(transposed(u))
     x, step, diagonal = np.zeros(len(v)), v, alpha
     first = gradient = alpha * residual
+    norm = alpha
     for _ in range(int(STEPS * len(v)) + 100):
-        if gradient <= PRECISION * first:
+        if gradient <= PRECISION * max(first, norm * abs(residual)):
             break
         u, beta = unit(times(v) - alpha * u)
         v, alpha = unit(transposed(u) - beta * v)
+        norm = max(norm, alpha, beta)
         length = float(np.hypot(diagonal, beta))
         cosine, sine = diagonal / length, beta / length
         x = x + cosine * residual / length * step
